@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from tickwright.operators import (
     dedup, enrich, envelopes, extremes, quotes, reports, serving, store,
 )
+from tickwright.functions import sql as fsql
 from tickwright.plans import pipeline
 from tickwright.plans.pipeline import EnrichOptions
+from tickwright.session import job_dir
+from tickwright.sinks import writers
 from tickwright.sources import tables
 
 
@@ -410,3 +413,69 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and symbol: approximate median and 95th percentile of the history's prices."""
     return reports.approx_price_quantiles(price_history(spark, folder))
 
+
+
+# Publishing and SQL access
+
+
+def publish_raw(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write admitted frames whole, in msg_id order, to the raw topic folder.
+
+    Returns what was written. Writing again replaces the same set.
+    """
+    target = target or job_dir(spark, "publish_raw")
+    writers.write_topic(admitted_messages(spark, folder), target, ordered_by="msg_id")
+    return spark.read.parquet(target).select("msg_id", "value")
+
+
+def register_stage_views(spark: SparkSession, folder: str) -> list[str]:
+    """Register the pipeline's stages as temporary views, read by name from SQL."""
+    feed = Feed(spark, folder)
+    flat = feed.flat()
+    return fsql.register_views({
+        "raw_messages": feed.raw,
+        "decoded_frames": feed.decoded().drop("data"),
+        "flat_trades": flat,
+        "deduped_trades": dedup.dedup_latest(flat),
+        "clean_trades": pipeline.winners(flat),
+        "previous_closes": quotes.previous_close(feed.quotes),
+        "daily_stats": store.store_snapshot(feed.writes),
+        "enriched_trades": pipeline.enriched_trades(feed.raw, feed.quotes, feed.blocks),
+    })
+
+
+def sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Stages as named views; this query reads them back by name in SQL.
+
+    Per symbol: flat trades, distinct trades after dedup and the last
+    enriched change against the previous close.
+    """
+    register_stage_views(spark, folder)
+    return spark.sql("""
+        SELECT f.symbol, f.flat_trades, e.enriched_trades, e.max_change_percentage
+        FROM (SELECT symbol, count(*) AS flat_trades FROM flat_trades
+              WHERE symbol IS NOT NULL GROUP BY symbol) f
+        LEFT JOIN (SELECT symbol, count(*) AS enriched_trades,
+                          max(change_percentage) AS max_change_percentage
+                   FROM enriched_trades GROUP BY symbol) e
+        ON f.symbol = e.symbol
+    """)
+
+
+def sql_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """The pipeline's functions called from SQL over the clean trades and closes."""
+    fsql.register_sql_functions(spark)
+    feed = Feed(spark, folder)
+    fsql.register_views({
+        "clean_trades": pipeline.winners(feed.flat()).withColumn("day", pipeline.day_of("ts")),
+        "previous_closes": quotes.previous_close(feed.quotes),
+    })
+    return spark.sql("""
+        SELECT t.symbol, t.price, t.day, c.previous_close,
+               price_change(t.price, c.previous_close) AS price_change,
+               change_percentage(t.price, c.previous_close) AS change_percentage,
+               stat_key(t.day, t.symbol, 'pc') AS key,
+               stat_key_symbol(stat_key(t.day, t.symbol, 'pc')) AS key_symbol
+        FROM clean_trades t
+        JOIN previous_closes c ON c.day = t.day AND c.symbol = t.symbol
+    """)
