@@ -16,28 +16,29 @@ DEDUP_KEYS = ["symbol", "price", "volume"]
 FLAT_COLUMNS = ["msg_id", "pos", "symbol", "price", "volume", "trade_type", "ts"]
 
 
-def _winner_order(ts: str = "ts") -> Column:
+def _winner_order(ts: str = "ts") -> list[Column]:
     """Greater is better: a time beats no time, later beats earlier, then first arrival."""
-    return F.struct(
-        F.col(ts).isNotNull().alias("has_ts"),
-        F.coalesce(F.col(ts), F.lit(0).cast("long")).alias("ts"),
-        (-F.col("msg_id")).alias("first_msg"),
-        (-F.col("pos")).alias("first_pos"),
-    )
+    return [
+        F.col(ts).isNotNull().alias("_has_ts"),
+        F.coalesce(F.col(ts), F.lit(0)).alias("_ts"),
+        (-F.col("msg_id")).alias("_first_msg"),
+        (-F.col("pos")).alias("_first_pos"),
+    ]
 
 
 def keep_latest(trades: DataFrame, keys: list[str] | None = None,
                 columns: list[str] | None = None) -> DataFrame:
     """One row per key: the winning trade's columns.
 
-    An aggregate, so each task folds its own rows first and a hot key is
-    reduced before the shuffle.
+    The winner is the maximum of (order, payload) structs; the order fields
+    are unique per arrival, so the payload only rides along. It is an
+    aggregate, so each task folds its own rows first and a hot key is reduced
+    before the shuffle.
     """
     keys = keys or DEDUP_KEYS
     columns = columns or FLAT_COLUMNS
-    payload = F.struct(*[F.col(c) for c in columns])
-    won = (trades.groupBy(*keys)
-           .agg(F.max_by(payload, _winner_order()).alias("_w")))
+    ranked = F.struct(*_winner_order(), *[F.col(c).alias(c) for c in columns])
+    won = trades.groupBy(*keys).agg(F.max(ranked).alias("_w"))
     return won.select(*[F.col(f"_w.{c}").alias(c) for c in columns])
 
 
@@ -64,7 +65,8 @@ def handle_nulls(deduped: DataFrame) -> DataFrame:
             .withColumn("trade_type", F.coalesce(F.col("trade_type"), F.lit("UNKNOWN"))))
 
 
-def dedup_changelog(flat: DataFrame, blocks: ArrivalBlocks) -> DataFrame:
+def dedup_changelog(flat: DataFrame, blocks: ArrivalBlocks,
+                    columns: list[str] | None = None) -> DataFrame:
     """The updates keep-latest dedup emits over time, in arrival order.
 
     A trade is emitted when it is its key's first arrival, or when its time is
@@ -77,4 +79,4 @@ def dedup_changelog(flat: DataFrame, blocks: ArrivalBlocks) -> DataFrame:
         include_current=False, distinct_on=["msg_id", "pos"])
     emitted = (F.col("_earlier") == 0) | (
         F.col("ts").isNotNull() & (F.col("_best_ts").isNull() | (F.col("ts") > F.col("_best_ts"))))
-    return running.where(emitted).select(*FLAT_COLUMNS)
+    return running.where(emitted).select(*(columns or FLAT_COLUMNS))

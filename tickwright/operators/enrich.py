@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.columns import change, change_percent, utc_day_of_epoch_ms
-from tickwright.schemas import ENRICHED_COLUMNS
 
 
 def attach_previous_close(rows: DataFrame, closes: DataFrame) -> DataFrame:
@@ -37,12 +36,16 @@ def finish(rows: DataFrame, missing: float | None = 0.0, extra: list[str] | None
     def fill(c: str):
         return F.coalesce(F.col(c), F.lit(missing)) if missing is not None else F.col(c)
 
-    out = (rows.withColumn("high", fill("high")).withColumn("low", fill("low"))
-           .withColumn("previous_close", fill("previous_close"))
-           .withColumn("trade_type", F.coalesce(F.col("trade_type"), F.lit("UNKNOWN"))))
-    out = (out.withColumn("price_change", change("price", "previous_close"))
-           .withColumn("change_percentage", change_percent("price", "previous_close")))
-    return out.select(*(extra or []), *ENRICHED_COLUMNS)
+    filled = rows.select(
+        *(extra or []), "symbol", "price", "volume",
+        fill("high").alias("high"), fill("low").alias("low"),
+        fill("previous_close").alias("previous_close"),
+        F.coalesce(F.col("trade_type"), F.lit("UNKNOWN")).alias("trade_type"), "ts")
+    return filled.select(
+        *(extra or []), "symbol", "price", "volume", "high", "low", "previous_close",
+        change("price", "previous_close").alias("price_change"),
+        change_percent("price", "previous_close").alias("change_percentage"),
+        "trade_type", "ts")
 
 
 def with_day(rows: DataFrame) -> DataFrame:

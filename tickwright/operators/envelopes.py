@@ -54,17 +54,17 @@ def decode(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """
     env = F.from_json(F.col(value_col), schemas.ENVELOPE_TEXT)
     keys = F.json_object_keys(F.col(value_col))
-    out = raw.withColumn("_env", env)
+    parsed = raw.select("*", env.alias("_env"))
     type_known = F.col("_env.type").isNotNull()
-    out = out.withColumn("_keys", F.when(~type_known, keys))
+    listed = parsed.select("*", F.when(~type_known, keys).alias("_keys"))
     corrupt = ~type_known & F.col("_keys").isNull()
     has_type = type_known | F.coalesce(F.array_contains("_keys", "type"), F.lit(False))
-    return (out
-            .withColumn("corrupt", corrupt)
-            .withColumn("type", F.when(~corrupt, F.col("_env.type")))
-            .withColumn("data", F.when(~corrupt, F.col("_env.data")))
-            .withColumn("has_type", has_type)
-            .drop("_env", "_keys"))
+    return listed.select(
+        *raw.columns,
+        corrupt.alias("corrupt"),
+        F.when(~corrupt, F.col("_env.type")).alias("type"),
+        F.when(~corrupt, F.col("_env.data")).alias("data"),
+        has_type.alias("has_type"))
 
 
 def admission_reason(decoded: DataFrame) -> Column:

@@ -121,24 +121,28 @@ def running_extremes_for(probes: DataFrame, flat: DataFrame, blocks: ArrivalBloc
     return _null_unless_known(_running_from_events(frame_price_events(flat), timed, blocks))
 
 
-def running_extremes(flat: DataFrame, blocks: ArrivalBlocks) -> DataFrame:
-    """Every flat trade with its symbol's high and low so far that UTC day.
+def with_running_extremes(flat: DataFrame, blocks: ArrivalBlocks,
+                          distinct_on: list[str] | None = None) -> DataFrame:
+    """Flat trades with ``day`` and their symbol's running high and low that day.
 
     Counts all trades of its own frame and of earlier frames, including
     trades later dropped for a null volume. Trades with a null symbol or time
-    get null values. Landed copies are removed in the same shuffle.
+    get null values. Landed copies change no value; ``distinct_on`` removes
+    them in the same shuffle.
     """
-    timed = (flat.select("msg_id", "pos", "symbol", "price", "ts")
-             .withColumn("day", utc_day_of_epoch_ms("ts")))
+    timed = flat.withColumn("day", utc_day_of_epoch_ms("ts"))
     running = running_by_arrival(
         timed, ["symbol", "day"], ["msg_id"], blocks,
         [Running("high", "max", "price"), Running("low", "min", "price")],
-        include_current=True, ties_included=True, distinct_on=["msg_id", "pos"])
-    known = F.col("symbol").isNotNull() & F.col("day").isNotNull()
-    return running.select(
-        "msg_id", "pos", "symbol", "day",
-        F.when(known, F.col("high")).alias("high"),
-        F.when(known, F.col("low")).alias("low"))
+        include_current=True, ties_included=True, distinct_on=distinct_on)
+    return _null_unless_known(running)
+
+
+def running_extremes(flat: DataFrame, blocks: ArrivalBlocks) -> DataFrame:
+    """Every flat trade, once, with its symbol's high and low so far that UTC day."""
+    trades = flat.select("msg_id", "pos", "symbol", "price", "ts")
+    return (with_running_extremes(trades, blocks, distinct_on=["msg_id", "pos"])
+            .select("msg_id", "pos", "symbol", "day", "high", "low"))
 
 
 def running_extremes_literal_for(probes: DataFrame, summary: DataFrame,

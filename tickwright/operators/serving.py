@@ -26,8 +26,9 @@ def latest_per_symbol(enriched: DataFrame) -> DataFrame:
     An aggregate: each task keeps its own latest row per symbol before the
     shuffle, so a hot symbol costs one row per task.
     """
-    row = F.struct(*[F.col(c) for c in ENRICHED_COLUMNS])
-    return (enriched.groupBy("symbol").agg(F.max_by(row, _arrival()).alias("_r"))
+    row = F.struct(F.col("msg_id").alias("_msg_id"), F.col("pos").alias("_pos"),
+                   *[F.col(c) for c in ENRICHED_COLUMNS])
+    return (enriched.groupBy("symbol").agg(F.max(row).alias("_r"))
             .select(*[F.col(f"_r.{c}").alias(c) for c in ENRICHED_COLUMNS]))
 
 

@@ -57,31 +57,41 @@ def blocks_for(raw: DataFrame, frames_per_block: int | None = None) -> ArrivalBl
     return arrival_blocks(raw)
 
 
-def winners(flat: DataFrame) -> DataFrame:
-    """Keep-latest winners with symbol, price and volume present, type filled."""
+def winners(flat: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Keep-latest winners with symbol, price and volume present, type filled.
+
+    ``columns`` are carried from the winning trade (the flat columns by
+    default).
+    """
     present = flat.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()
                          & F.col("volume").isNotNull())
-    return dedup.handle_nulls(dedup.keep_latest(present))
+    return dedup.handle_nulls(dedup.keep_latest(present, columns=columns))
+
+
+def _enrich_rows(rows: DataFrame, quote_rows: DataFrame, options: EnrichOptions) -> DataFrame:
+    """Rows with day, high and low: previous close, fills and changes."""
+    closes = quotes.previous_close(quote_rows)
+    if options.float32:
+        closes = closes.withColumn("previous_close", F.col("previous_close").cast("float"))
+    joined = enrich.attach_previous_close(rows, closes)
+    if options.float32:
+        return _finish_float32(joined)
+    return enrich.finish(joined, missing=options.missing, extra=["msg_id", "pos"])
 
 
 def enrich_trades(rows: DataFrame, flat: DataFrame, quote_rows: DataFrame,
                   blocks: ArrivalBlocks, options: EnrichOptions = EnrichOptions()) -> DataFrame:
     """Enrich chosen trades (msg_id, pos, symbol, price, volume, trade_type, ts).
 
-    Returns msg_id, pos and the ten enriched columns.
+    Their running extremes are looked up among ``flat``'s frames. Returns
+    msg_id, pos and the ten enriched columns.
     """
     if options.extremes == "literal":
         summary = envelopes.envelope_summary(flat)
         with_ext = extremes.running_extremes_literal_for(rows, summary, blocks)
     else:
         with_ext = extremes.running_extremes_for(rows, flat, blocks)
-    closes = quotes.previous_close(quote_rows)
-    if options.float32:
-        closes = closes.withColumn("previous_close", F.col("previous_close").cast("float"))
-    joined = enrich.attach_previous_close(with_ext, closes)
-    if options.float32:
-        return _finish_float32(joined)
-    return enrich.finish(joined, missing=options.missing, extra=["msg_id", "pos"])
+    return _enrich_rows(with_ext, quote_rows, options)
 
 
 def _finish_float32(rows: DataFrame) -> DataFrame:
@@ -107,12 +117,20 @@ def enriched_with_arrival(raw: DataFrame, quote_rows: DataFrame, blocks: Arrival
     ``symbols`` (a one-column DataFrame of symbols) restricts the whole job
     to those symbols; every step groups by symbol, so filtering first gives
     the same rows as filtering the result.
+
+    With the default extremes the frames are decoded once: every trade gets
+    its running extremes in one arrival-ordered pass, and the dedup then
+    carries them with the winning trade.
     """
     flat = flat_trades(raw, options.float32)
     if symbols is not None:
         flat = flat.join(symbols.select(F.col(symbols.columns[0]).alias("symbol")),
                          on="symbol", how="left_semi")
-    return enrich_trades(winners(flat), flat, quote_rows, blocks, options)
+    if options.extremes == "literal":
+        return enrich_trades(winners(flat), flat, quote_rows, blocks, options)
+    running = extremes.with_running_extremes(flat, blocks)
+    kept = winners(running, columns=dedup.FLAT_COLUMNS + ["day", "high", "low"])
+    return _enrich_rows(kept, quote_rows, options)
 
 
 def enriched_trades(raw: DataFrame, quote_rows: DataFrame, blocks: ArrivalBlocks,
@@ -124,12 +142,22 @@ def enriched_trades(raw: DataFrame, quote_rows: DataFrame, blocks: ArrivalBlocks
 
 def enriched_changelog(raw: DataFrame, quote_rows: DataFrame, blocks: ArrivalBlocks,
                        options: EnrichOptions = EnrichOptions()) -> DataFrame:
-    """Every update keep-latest dedup emits, null-filtered and enriched."""
+    """Every update keep-latest dedup emits, null-filtered and enriched.
+
+    One decode: running extremes for every trade, then the update log over
+    them, keeping the values of each emitted trade.
+    """
     flat = flat_trades(raw, options.float32)
-    log = dedup.dedup_changelog(flat, blocks)
+    if options.extremes == "literal":
+        log = dedup.dedup_changelog(flat, blocks)
+        present = log.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()
+                            & F.col("volume").isNotNull())
+        return enrich_trades(present, flat, quote_rows, blocks, options)
+    running = extremes.with_running_extremes(flat, blocks)
+    log = dedup.dedup_changelog(running, blocks, columns=dedup.FLAT_COLUMNS + ["day", "high", "low"])
     present = log.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()
                         & F.col("volume").isNotNull())
-    return enrich_trades(present, flat, quote_rows, blocks, options)
+    return _enrich_rows(present, quote_rows, options)
 
 
 def day_of(ts_col: str = "ts"):

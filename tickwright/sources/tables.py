@@ -32,11 +32,12 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     JSON decoding is the costly step of every feed job and runs where the
     scan's splits are; a small table stored as one row group would otherwise
     be decoded by a single task. Large landed tables have plenty of splits
-    and are left as they are.
+    and are left as they are. Rows are spread by msg_id, so landed copies of
+    a frame stay together.
     """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, "msg_id")
     return df
 
 
