@@ -1,4 +1 @@
-SELECT day, symbol, max(price) AS high, min(price) AS low, count(*) AS trades
-FROM flat_days
-WHERE symbol IS NOT NULL AND price IS NOT NULL AND ts IS NOT NULL
-GROUP BY day, symbol
+SELECT day, symbol, high, low, trades FROM extremes_daily

@@ -1,12 +1,2 @@
-, summary AS (
-    SELECT msg_id,
-           arg_min(symbol, pos) FILTER (WHERE pos = 0) AS first_symbol,
-           max(price) AS max_price,
-           arg_min(ts, pos) FILTER (WHERE pos = 0) AS first_ts
-    FROM flat GROUP BY msg_id
-)
-SELECT DATE '1970-01-01' + CAST(floor(first_ts / 86400000.0) AS INTEGER) AS day,
-       first_symbol AS symbol, max(max_price) AS high, min(max_price) AS low, count(*) AS frames
-FROM summary
-WHERE first_symbol IS NOT NULL AND first_ts IS NOT NULL AND max_price IS NOT NULL
-GROUP BY ALL
+SELECT day, symbol, max(credit) AS high, min(credit) AS low, count(*) AS frames
+FROM credits GROUP BY ALL

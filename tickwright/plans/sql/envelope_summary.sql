@@ -1,6 +1 @@
-SELECT msg_id,
-       arg_min(symbol, pos) FILTER (WHERE pos = 0) AS first_symbol,
-       max(price) AS max_price,
-       CAST(count(*) AS INTEGER) AS trades,
-       arg_min(ts, pos) FILTER (WHERE pos = 0) AS first_ts
-FROM flat GROUP BY msg_id
+SELECT msg_id, first_symbol, max_price, trades, first_ts FROM summary

@@ -1,15 +1,3 @@
-, events AS (
-    SELECT symbol, day, msg_id, max(price) AS hi, min(price) AS lo
-    FROM flat_days WHERE symbol IS NOT NULL AND day IS NOT NULL AND price IS NOT NULL
-    GROUP BY ALL
-),
-running AS (
-    SELECT symbol, day, msg_id,
-           max(hi) OVER w AS high, min(lo) OVER w AS low
-    FROM events
-    WINDOW w AS (PARTITION BY symbol, day ORDER BY msg_id
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-)
 SELECT f.msg_id, f.pos, f.symbol, f.day, r.high, r.low
 FROM flat_days f
 ASOF LEFT JOIN running r ON f.symbol = r.symbol AND f.day = r.day AND f.msg_id >= r.msg_id

@@ -1,19 +1 @@
-, parsed AS (
-    SELECT write_seq, d AS day,
-           regexp_extract(key, '^([0-9]{8})-(.+)-(high|low|pc)$', 2) AS symbol,
-           regexp_extract(key, '^([0-9]{8})-(.+)-(high|low|pc)$', 3) AS field,
-           CASE WHEN regexp_full_match(trim(value, E' \t\r\n'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                THEN TRY_CAST(trim(value, E' \t\r\n') AS DOUBLE) END AS number
-    FROM (SELECT *, TRY_CAST(try_strptime(substr(key, 1, 8), '%Y%m%d') AS DATE) AS d FROM store_writes)
-    WHERE regexp_full_match(key, '([0-9]{8})-(.+)-(high|low|pc)') AND d IS NOT NULL
-),
-latest AS (
-    SELECT day, symbol, field, arg_max_null(number, write_seq) AS number FROM parsed GROUP BY ALL
-)
-SELECT day, symbol,
-       max(number) FILTER (WHERE field = 'high') AS high,
-       max(number) FILTER (WHERE field = 'low') AS low,
-       max(number) FILTER (WHERE field = 'pc') AS previous_close
-FROM (SELECT DISTINCT day, symbol FROM parsed) k
-LEFT JOIN latest USING (day, symbol)
-GROUP BY day, symbol
+SELECT day, symbol, high, low, previous_close FROM snapshot
