@@ -119,3 +119,52 @@ def approx_price_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFr
     return (history.groupBy("day", "symbol")
             .agg(F.count("*").alias("n"), q.alias("_q"))
             .select("day", "symbol", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
+
+
+def daily_bars(flat: DataFrame) -> DataFrame:
+    """Daily open/high/low/close bars per symbol with volume and VWAP.
+
+    Built on distinct trades (symbol, price, volume, time), so a trade
+    repeated inside a frame or in a later frame counts once. Open and close
+    are the prices of the earliest and latest trade by time, ties broken by
+    arrival. Aggregates only: a hot symbol is folded in every task first.
+    """
+    trades = (flat.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()
+                         & F.col("volume").isNotNull() & F.col("ts").isNotNull())
+              .groupBy("symbol", "price", "volume", "ts")
+              .agg(F.min(F.struct("msg_id", "pos")).alias("_first")))
+    first = F.struct(F.col("ts"), F.col("_first.msg_id"), F.col("_first.pos"), F.col("price"))
+    last = F.struct(F.col("ts"), (-F.col("_first.msg_id")).alias("m"),
+                    (-F.col("_first.pos")).alias("p"), F.col("price"))
+    return (trades.groupBy(utc_day_of_epoch_ms("ts").alias("day"), "symbol")
+            .agg(F.min(first)["price"].alias("open"), F.max("price").alias("high"),
+                 F.min("price").alias("low"), F.max(last)["price"].alias("close"),
+                 F.sum("volume").alias("volume"),
+                 (F.sum(F.col("price") * F.col("volume")) / F.sum("volume")).alias("vwap"),
+                 F.count("*").alias("trades")))
+
+
+# Receive delays that the lag report counts beyond, in milliseconds.
+LAG_MINUTE_MS = 60_000
+LAG_HOUR_MS = 3_600_000
+LAG_DAY_MS = 86_400_000
+
+
+def feed_lag_report(flat_with_received: DataFrame) -> DataFrame:
+    """Per receive day: frames with timed trades and how late they arrived.
+
+    A frame's lag is its receive time minus the newest trade time it holds;
+    counts of frames later than a minute, an hour and a day, and the largest
+    lag, show late deliveries that shift daily statistics.
+    """
+    per_frame = (flat_with_received.where(F.col("ts").isNotNull())
+                 .groupBy("msg_id")
+                 .agg(F.max("ts").alias("newest"), F.max("received_at").alias("received_at")))
+    lag = F.unix_millis(F.col("received_at")) - F.col("newest")
+    return (per_frame.select(utc_day_of_timestamp("received_at").alias("day"), lag.alias("lag"))
+            .groupBy("day")
+            .agg(F.count("*").alias("frames"),
+                 F.count_if(F.col("lag") > LAG_MINUTE_MS).alias("late_minute"),
+                 F.count_if(F.col("lag") > LAG_HOUR_MS).alias("late_hour"),
+                 F.count_if(F.col("lag") > LAG_DAY_MS).alias("late_day"),
+                 F.max("lag").alias("max_lag_ms")))

@@ -479,3 +479,18 @@ def sql_functions(spark: SparkSession, folder: str) -> DataFrame:
         FROM clean_trades t
         JOIN previous_closes c ON c.day = t.day AND c.symbol = t.symbol
     """)
+
+
+# Market-data and feed-health reports
+
+
+def daily_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily OHLC bars, volume and VWAP per symbol over distinct trades."""
+    return reports.daily_bars(Feed(spark, folder).flat())
+
+
+def feed_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per receive day: frames with timed trades and how many arrived late."""
+    feed = Feed(spark, folder)
+    received = feed.raw.select("msg_id", "received_at")
+    return reports.feed_lag_report(feed.flat().join(received, on="msg_id"))
