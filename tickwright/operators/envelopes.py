@@ -103,19 +103,21 @@ def drop_heartbeats(decoded: DataFrame) -> DataFrame:
     return decoded.where(~F.col("type").eqNullSafe(F.lit(PING)))
 
 
-def flatten(decoded: DataFrame, admitted_only: bool = True) -> DataFrame:
+def flatten(decoded: DataFrame, admitted_only: bool = True,
+            keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per trade element of each admitted frame, with its position.
 
     Null or empty data gives no rows; a null element gives a row whose trade
     fields are null. ``trade_type`` is the frame's type. Admission is applied
     inside the unnest rather than as a filter, so the JSON text is parsed
-    once per frame.
+    once per frame. ``keep`` names frame columns (such as received_at) to
+    carry onto every trade.
     """
     data = F.col("data")
     if admitted_only:
         data = F.when(admission_reason(decoded).isNull(), data)
     exploded = decoded.select(
-        "msg_id", F.col("type").alias("trade_type"), F.posexplode(data).alias("pos", "e"))
+        "msg_id", *keep, F.col("type").alias("trade_type"), F.posexplode(data).alias("pos", "e"))
     e = F.col("e")
     return exploded.select(
         "msg_id",
@@ -125,6 +127,7 @@ def flatten(decoded: DataFrame, admitted_only: bool = True) -> DataFrame:
         json_number(e["v"]).alias("volume"),
         "trade_type",
         json_epoch_ms(e["t"]).alias("ts"),
+        *keep,
     )
 
 

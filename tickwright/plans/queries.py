@@ -199,10 +199,8 @@ def daily_extremes_zoned(spark: SparkSession, folder: str,
 
 def daily_extremes_ingest_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily high and low bucketed by the day the frame was received."""
-    feed = Feed(spark, folder)
-    flat = feed.flat()
-    received = feed.raw.select("msg_id", "received_at").dropDuplicates(["msg_id"])
-    return extremes.daily_extremes_by_receive_day(flat.join(received, on="msg_id"))
+    flat = envelopes.flatten(envelopes.decode(Feed(spark, folder).raw), keep=("received_at",))
+    return extremes.daily_extremes_by_receive_day(flat)
 
 
 def daily_extremes_literal(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,6 +489,5 @@ def daily_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per receive day: frames with timed trades and how many arrived late."""
-    feed = Feed(spark, folder)
-    received = feed.raw.select("msg_id", "received_at")
-    return reports.feed_lag_report(feed.flat().join(received, on="msg_id"))
+    flat = envelopes.flatten(envelopes.decode(Feed(spark, folder).raw), keep=("received_at",))
+    return reports.feed_lag_report(flat)
