@@ -107,3 +107,24 @@ def test_sql_functions_and_views(spark, sf0001):
     views = queries.sql_views(spark, sf0001).toPandas()
     assert views["flat_trades"].sum() > 0
     assert spark.sql("SELECT count(*) FROM enriched_trades").first()[0] > 0
+
+
+def test_store_writes_touch_only_new_days_and_rerun_safely(spark, sf0001, tmp_path):
+    path = str(tmp_path / "store")
+    first = queries.write_stats_upsert(spark, sf0001, path).toPandas()
+    assert_frames_equal(first, queries.stats_upsert(spark, sf0001).toPandas())
+    again = queries.write_stats_upsert(spark, sf0001, path).toPandas()
+    assert_frames_equal(again, first)
+
+
+def test_previous_close_load_writes_one_day(spark, sf0001, tmp_path):
+    path = str(tmp_path / "store")
+    day = queries.Feed(spark, sf0001).quotes.agg(F.max("day")).first()[0]
+    before = queries.store_snapshot(spark, sf0001).toPandas()
+    rows = queries.write_previous_close_load(spark, sf0001, path, day).toPandas()
+    assert_frames_equal(rows, queries.previous_close_load(spark, sf0001, day).toPandas())
+    after = spark.read.parquet(path).where(F.col("day") != F.lit(day)).select(
+        "day", "symbol", "high", "low", "previous_close").toPandas()
+    assert_frames_equal(after, before[before["day"] != day].reset_index(drop=True))
+    rerun = queries.write_previous_close_load(spark, sf0001, path, day).toPandas()
+    assert_frames_equal(rerun, rows)

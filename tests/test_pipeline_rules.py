@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from tests.frames import frame, raw_df, trade
+from tickwright.functions.columns import epoch_to_timestamp, utc_day_of_epoch
 from tickwright.operators import dedup, enrich, envelopes, extremes, quotes, store
 from tickwright.operators.scan import arrival_blocks
 from tickwright.plans import pipeline
@@ -144,3 +145,13 @@ def test_enrichment_change_and_missing_close(spark):
     assert got["B"].trade_type == "UNKNOWN"
     kept = {r.symbol: r for r in enrich.finish(rows, missing=None).collect()}
     assert kept["B"].previous_close is None and kept["B"].price_change is None
+
+
+def test_epoch_units(spark):
+    df = spark.createDataFrame([(1770076799,), (1770076800,)], "t long")
+    got = df.select(utc_day_of_epoch("t", "s").alias("d"),
+                    epoch_to_timestamp("t", "s").alias("at")).collect()
+    assert [r.d for r in got] == [date(2026, 2, 2), date(2026, 2, 3)]
+    assert got[1].at == datetime(2026, 2, 3, 0, 0)
+    as_ms = df.select(utc_day_of_epoch("t").alias("d")).collect()
+    assert as_ms[0].d == date(1970, 1, 21)

@@ -66,6 +66,27 @@ def epoch_ms_to_timestamp(ts: Column | str) -> Column:
     return F.when(ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
+UNIT_MS = {"ms": 1, "s": 1000}
+
+
+def epoch_to_ms(ts: Column | str, unit: str = "ms") -> Column:
+    """Epoch time in the given unit ('ms' or 's') as epoch milliseconds."""
+    if unit not in UNIT_MS:
+        raise ValueError(f"unit must be one of {sorted(UNIT_MS)}")
+    ms = _col(ts).try_cast("long")
+    return ms if unit == "ms" else F.try_multiply(ms, F.lit(UNIT_MS[unit]))
+
+
+def epoch_to_timestamp(ts: Column | str, unit: str = "ms") -> Column:
+    """Epoch time in seconds or milliseconds as an instant."""
+    return epoch_ms_to_timestamp(epoch_to_ms(ts, unit))
+
+
+def utc_day_of_epoch(ts: Column | str, unit: str = "ms") -> Column:
+    """UTC date of an epoch time in seconds or milliseconds."""
+    return utc_day_of_epoch_ms(epoch_to_ms(ts, unit))
+
+
 def utc_day_of_timestamp(ts: Column | str) -> Column:
     """UTC calendar date of an instant, independent of the session zone."""
     micros = F.unix_micros(_col(ts))

@@ -21,7 +21,7 @@ from tickwright.functions import sql as fsql
 from tickwright.plans import pipeline
 from tickwright.plans.pipeline import EnrichOptions
 from tickwright.session import job_dir
-from tickwright.sinks import writers
+from tickwright.sinks import stats_store, writers
 from tickwright.sources import tables
 
 
@@ -264,6 +264,36 @@ def stats_upsert(spark: SparkSession, folder: str) -> DataFrame:
                               quotes.previous_close(feed.quotes))
 
 
+def write_stats_upsert(spark: SparkSession, folder: str, store_path: str) -> DataFrame:
+    """Merge this run's daily extremes and previous closes into the stored table.
+
+    The store at ``store_path`` (day-partitioned Parquet) starts from the
+    key-value write log when it does not exist yet; only days with new values
+    are rewritten, and running the job again leaves the store as it is.
+    Returns the stored table.
+    """
+    feed = Feed(spark, folder)
+    stats_store.init_store(spark, feed.writes, store_path)
+    stats_store.merge_into_store(spark, store_path,
+                                 extremes.daily_extremes(feed.flat()).drop("trades"),
+                                 quotes.previous_close(feed.quotes))
+    return stats_store.read_store(spark, store_path)
+
+
+def write_previous_close_load(spark: SparkSession, folder: str, store_path: str,
+                              day: date | str) -> DataFrame:
+    """The daily load: write run day ``day``'s good closes into the stored table.
+
+    Other days are untouched and a rerun for the same day changes nothing.
+    Returns the store's rows for that day.
+    """
+    feed = Feed(spark, folder)
+    stats_store.init_store(spark, feed.writes, store_path)
+    closes = quotes.previous_close(feed.quotes).where(F.col("day") == F.lit(day).cast("date"))
+    stats_store.merge_into_store(spark, store_path, closes=closes)
+    return stats_store.read_store(spark, store_path).where(F.col("day") == F.lit(day).cast("date"))
+
+
 def stats_to_kv(spark: SparkSession, folder: str) -> DataFrame:
     """The merged statistics in the key-value layout."""
     return store.stats_to_kv(stats_upsert(spark, folder))

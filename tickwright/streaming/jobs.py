@@ -36,7 +36,7 @@ from tickwright.operators import dedup, enrich, envelopes, extremes, quotes, ser
 from tickwright.operators.scan import Running, arrival_blocks, running_by_arrival
 from tickwright.schemas import ENRICHED_COLUMNS
 from tickwright.session import job_dir
-from tickwright.sinks import writers
+from tickwright.sinks import stats_store, writers
 from tickwright.sources import stream as sources
 from tickwright.sources import tables
 from tickwright.streaming.state import EXTREMES_OUT, EXTREMES_STATE, running_extremes_state
@@ -159,46 +159,11 @@ def stream_flatten(spark: SparkSession, folder: str, work_dir: str | None = None
 # Feed ingest: publish, quarantine and the daily high/low store
 
 
-def init_store(spark: SparkSession, writes: DataFrame, path: str) -> None:
-    """Write the typed statistics store, partitioned by day, unless it exists."""
-    if not writers.path_exists(spark, path):
-        writers.write_partitioned(store.store_snapshot(writes), path, ["day"])
-
-
-def merge_into_store(spark: SparkSession, path: str, extremes_rows: DataFrame | None = None,
-                     closes: DataFrame | None = None) -> None:
-    """Merge new daily highs/lows and closes into the day-partitioned store.
-
-    Only days with new values are read and rewritten. The merge takes the
-    larger high and smaller low, so merging the same values twice changes
-    nothing.
-    """
-    new_days = None
-    for part in (extremes_rows, closes):
-        if part is not None:
-            days = part.select("day").distinct()
-            new_days = days if new_days is None else new_days.unionByName(days).distinct()
-    if new_days is None:
-        return
-    touched = [r["day"] for r in new_days.collect()]
-    if not touched:
-        return
-    stored = spark.read.parquet(path).where(F.col("day").isin(touched))
-    empty_ext = stored.select("day", "symbol", "high", "low").limit(0)
-    empty_pc = stored.select("day", "symbol", "previous_close").limit(0)
-    merged = store.stats_upsert(
-        stored, extremes_rows if extremes_rows is not None else empty_ext,
-        closes if closes is not None else empty_pc)
-    frozen = merged.checkpoint(eager=True)
-    writers.write_partitioned(frozen.select("symbol", "high", "low", "previous_close", "day"),
-                              path, ["day"])
-
-
 def run_feed_ingest(spark: SparkSession, source: str, writes: DataFrame, root: str,
                     max_files: int | None = None, continuous: bool = False) -> StreamingQuery:
     """The feed job: admit frames, publish them, quarantine rejects, keep daily highs/lows."""
     store_path = os.path.join(root, "store")
-    init_store(spark, writes, store_path)
+    stats_store.init_store(spark, writes, store_path)
     frames = sources.unique_frames(_raw(spark, source, max_files), COPY_WINDOW)
     decoded = envelopes.with_admission(envelopes.decode(frames))
     published = os.path.join(root, "raw_topic")
@@ -211,7 +176,8 @@ def run_feed_ingest(spark: SparkSession, source: str, writes: DataFrame, root: s
         _write_batch(batch.where(~F.col("admitted"))
                      .select("msg_id", "received_at", "value", "reason"), dead_letter, batch_id)
         trades = envelopes.flatten(batch)
-        merge_into_store(spark, store_path, extremes.daily_extremes(trades).drop("trades"))
+        stats_store.merge_into_store(spark, store_path,
+                                     extremes.daily_extremes(trades).drop("trades"))
         batch.unpersist()
 
     writer = (decoded.writeStream.foreachBatch(write)
