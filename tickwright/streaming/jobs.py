@@ -42,7 +42,12 @@ from tickwright.sources import tables
 from tickwright.streaming.state import EXTREMES_OUT, EXTREMES_STATE, running_extremes_state
 
 
-COPY_WINDOW = "7 days"
+# Receive-time window within which landed copies of a frame are recognised.
+# Frames arrive in msg_id order with non-decreasing receive times, so a copy
+# arriving later than this carries a receive time behind the watermark and is
+# dropped as late; only copies are ever that old, so the window only bounds
+# the state.
+COPY_WINDOW = "10 minutes"
 
 
 def _start(writer, continuous: bool) -> StreamingQuery:
