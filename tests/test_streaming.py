@@ -142,3 +142,15 @@ def test_bounded_dedup_matches_brute_force(spark, sf0001, landed):
     want = brute_force_bounded(flat, delay)
     want["ts"] = want["ts"].astype("int64")
     assert_frames_equal(got, want.reset_index(drop=True))
+
+
+def test_copy_landed_later_is_dropped(spark, sf0001, landed):
+    """A frame landed again in a later file (same msg_id and receive time) counts once."""
+    extra = tempfile.mkdtemp(prefix="copies-", dir="/tmp")
+    copy_path = os.path.join(extra, "part-999.parquet")
+    pq.write_table(pq.read_table(landed[0]).slice(0, 50), copy_path)
+    stamp = time.time()
+    os.utime(copy_path, (stamp, stamp))
+    root = run_in_two_steps(landed + [copy_path], lambda s, r: jobs.run_flatten(spark, s, r, max_files=1))
+    got = spark.read.parquet(os.path.join(root, "trades")).drop("batch_id").toPandas()
+    assert_frames_equal(got, queries.flatten(spark, sf0001).toPandas())
