@@ -128,3 +128,19 @@ def test_previous_close_load_writes_one_day(spark, sf0001, tmp_path):
     assert_frames_equal(after, before[before["day"] != day].reset_index(drop=True))
     rerun = queries.write_previous_close_load(spark, sf0001, path, day).toPandas()
     assert_frames_equal(rerun, rows)
+
+
+def test_history_append_is_rerun_safe(spark, sf0001, tmp_path):
+    path = str(tmp_path / "history")
+    first = queries.write_price_history(spark, sf0001, path).toPandas()
+    assert_frames_equal(first, queries.price_history(spark, sf0001).toPandas())
+    again = queries.write_price_history(spark, sf0001, path).toPandas()
+    assert len(again) == len(first)
+
+
+def test_keyed_table_publish_is_whole_and_rerun_safe(spark, sf0001, tmp_path):
+    base = str(tmp_path / "keyed")
+    first = queries.publish_upsert(spark, sf0001, base).toPandas()
+    assert_frames_equal(first, queries.upsert_sink(spark, sf0001).toPandas())
+    again = queries.publish_upsert(spark, sf0001, base).toPandas()
+    assert_frames_equal(again, first)

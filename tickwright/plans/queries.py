@@ -399,6 +399,23 @@ def upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
     return serving.upsert_keyed(feed.board, latest)
 
 
+def publish_upsert(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    """Merge the latest rows into the keyed table kept at ``base`` and publish it.
+
+    The table starts from the landed board. Each merge is written as a new
+    complete snapshot that readers pick up only once it is committed, so no
+    reader sees half a merge; merging the same input again gives the same
+    table. Returns the published table.
+    """
+    current = writers.read_latest_snapshot(spark, base)
+    if current is None:
+        current = Feed(spark, folder).board
+    merged = serving.upsert_keyed(current, latest_per_symbol(spark, folder))
+    versions = [int(d.split("=")[1]) for d in writers.list_dirs(spark, base) if d.startswith("v=")]
+    path = writers.publish_snapshot(merged.checkpoint(eager=True), base, max(versions, default=0) + 1)
+    return spark.read.parquet(path)
+
+
 def replay_from_offset(spark: SparkSession, folder: str, start: int | None = None) -> DataFrame:
     """The keyed table rebuilt from the raw topic read from msg_id ``start`` on.
 
@@ -426,6 +443,20 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
     return serving.price_history(enriched_changelog(spark, folder))
 
 
+def write_price_history(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Append this input's price history to the day-partitioned history at ``path``.
+
+    Rows are stored under (day, run) partitions, the run named by the input's
+    highest msg_id, so running again over the same input replaces its own rows
+    and adds none. Returns the whole stored history.
+    """
+    feed = Feed(spark, folder)
+    run = feed.raw.agg(F.max("msg_id")).first()[0]
+    history = serving.price_history(pipeline.enriched_changelog(feed.raw, feed.quotes, feed.blocks))
+    writers.write_partitioned(history.withColumn("run", F.lit(run).cast("long")), path, ["day", "run"])
+    return spark.read.parquet(path).select("__time", "day", "symbol", "price")
+
+
 def price_series(spark: SparkSession, folder: str,
                  symbols: Sequence[str] = ("ORVN",)) -> DataFrame:
     """Price over time for chosen symbols, one column per symbol."""
