@@ -64,8 +64,11 @@ def frame_credits(summary: DataFrame) -> DataFrame:
 
 
 def daily_extremes_literal(summary: DataFrame) -> DataFrame:
-    """The producer's literal daily high and low from frame credits."""
-    credits = frame_credits(summary).dropDuplicates(["msg_id"])
+    """The producer's literal daily high and low from frame credits.
+
+    ``summary`` has one row per frame, so every credit counts once.
+    """
+    credits = frame_credits(summary)
     return (credits.groupBy("day", "symbol")
             .agg(F.max("credit").alias("high"), F.min("credit").alias("low"),
                  F.count("*").alias("frames")))

@@ -40,16 +40,18 @@ def unlisted_symbols(flat: DataFrame, listings: DataFrame) -> DataFrame:
     return counts.join(listings.select("symbol"), on="symbol", how="left_anti")
 
 
-def dedup_collapse_report(flat: DataFrame, deduped: DataFrame) -> DataFrame:
-    """Per symbol (null its own row): flat trades, kept by dedup, folded away."""
-    flat_n = (flat.dropDuplicates(["msg_id", "pos"]).groupBy("symbol")
-              .agg(F.count("*").alias("flat_trades")))
-    kept_n = deduped.groupBy("symbol").agg(F.count("*").alias("kept"))
-    joined = flat_n.alias("f").join(
-        kept_n.alias("k"), F.col("f.symbol").eqNullSafe(F.col("k.symbol")), "left")
-    kept = F.coalesce(F.col("k.kept"), F.lit(0)).cast("long")
-    return joined.select(F.col("f.symbol").alias("symbol"), F.col("f.flat_trades"),
-                         kept.alias("kept"), (F.col("f.flat_trades") - kept).alias("folded"))
+def dedup_collapse_report(flat: DataFrame) -> DataFrame:
+    """Per symbol (null its own row): flat trades, kept by dedup, folded away.
+
+    Dedup keeps one trade per (symbol, price, volume), so the kept count is
+    the number of such keys; one pass over the trades gives both counts.
+    """
+    per_key = (flat.dropDuplicates(["msg_id", "pos"])
+               .groupBy("symbol", "price", "volume").agg(F.count("*").alias("n")))
+    return (per_key.groupBy("symbol")
+            .agg(F.sum("n").alias("flat_trades"), F.count("*").alias("kept"))
+            .select("symbol", "flat_trades", "kept",
+                    (F.col("flat_trades") - F.col("kept")).alias("folded")))
 
 
 def out_of_order_trades(flat: DataFrame, blocks: ArrivalBlocks) -> DataFrame:

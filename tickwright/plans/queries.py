@@ -162,8 +162,7 @@ def dedup_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_collapse_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol: flat trades, trades kept by dedup, and how many it folded away."""
-    flat = Feed(spark, folder).flat()
-    return reports.dedup_collapse_report(flat, dedup.dedup_latest(flat))
+    return reports.dedup_collapse_report(Feed(spark, folder).flat())
 
 
 def out_of_order_trades(spark: SparkSession, folder: str) -> DataFrame:
