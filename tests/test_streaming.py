@@ -93,9 +93,9 @@ def test_main_job_keyed_table(spark, sf0001, landed):
     keyed = writers.read_latest_snapshot(spark, os.path.join(root, "keyed"))
     got = keyed.select(*[c for c in queries.upsert_sink(spark, sf0001).columns]).toPandas()
     assert_frames_equal(got, queries.upsert_sink(spark, sf0001).toPandas())
-    gauges = writers.read_latest_snapshot(spark, os.path.join(root, "gauges")).toPandas()
-    want = queries.upsert_sink(spark, sf0001)
-    assert len(gauges) == 2 * want.count()
+    gauges = writers.read_latest_snapshot(spark, os.path.join(root, "gauges"))
+    assert_frames_equal(gauges.select("metric", "symbol", "value").toPandas(),
+                        queries.symbol_gauges(spark, sf0001).toPandas())
 
 
 def test_feed_ingest_store_and_topic(spark, sf0001, landed):

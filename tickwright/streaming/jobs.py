@@ -365,6 +365,7 @@ def run_enriched(spark: SparkSession, source: str, quotes_path: str, board: Data
                   & F.col("volume").isNotNull()))
     winners = dedup.keep_latest(log, columns=[f.name for f in EXTREMES_OUT.fields])
     keyed_base = os.path.join(root, "keyed")
+    latest_base = os.path.join(root, "latest")
     records_path = os.path.join(root, "records")
     history_path = os.path.join(root, "history")
     gauges_base = os.path.join(root, "gauges")
@@ -375,19 +376,18 @@ def run_enriched(spark: SparkSession, source: str, quotes_path: str, board: Data
                                 extra=["msg_id", "pos"]).persist()
         _write_batch(serving.upsert_records(updates), records_path, batch_id)
         _write_batch(serving.price_history(updates), history_path, batch_id, ["day"])
-        previous = writers.read_latest_snapshot(spark, keyed_base)
-        if previous is None:
-            previous = board.select(*ENRICHED_COLUMNS).withColumn(
-                "msg_id", F.lit(None).cast("long")).withColumn("pos", F.lit(None).cast("int"))
-        else:
-            previous = previous.select(*ENRICHED_COLUMNS, "msg_id", "pos")
-        row = F.struct(*[F.col(c) for c in ENRICHED_COLUMNS + ["msg_id", "pos"]])
-        merged = (previous.unionByName(updates.select(*ENRICHED_COLUMNS, "msg_id", "pos"))
-                  .groupBy("symbol").agg(F.max_by(row, _arrival_order()).alias("_r"))
+        cols = ENRICHED_COLUMNS + ["msg_id", "pos"]
+        previous = writers.read_latest_snapshot(spark, latest_base)
+        fresh = updates.select(*cols)
+        pool = fresh if previous is None else previous.select(*cols).unionByName(fresh)
+        row = F.struct(*[F.col(c) for c in cols])
+        latest = (pool.groupBy("symbol").agg(F.max_by(row, _arrival_order()).alias("_r"))
                   .select("_r.*"))
-        snapshot = writers.publish_snapshot(merged, keyed_base, batch_id)
-        table = spark.read.parquet(snapshot)
-        writers.publish_snapshot(serving.symbol_gauges(table), gauges_base, batch_id)
+        latest_path = writers.publish_snapshot(latest.checkpoint(eager=True), latest_base, batch_id)
+        latest = spark.read.parquet(latest_path)
+        keyed = serving.upsert_keyed(board, latest)
+        writers.publish_snapshot(keyed, keyed_base, batch_id)
+        writers.publish_snapshot(serving.symbol_gauges(latest), gauges_base, batch_id)
         updates.unpersist()
 
     writer = (winners.writeStream.outputMode("update").foreachBatch(write)
@@ -418,7 +418,7 @@ def stream_gauges(spark: SparkSession, folder: str, work_dir: str | None = None)
     root = _run_main(spark, folder, "stream_gauges", work_dir)
     table = writers.read_latest_snapshot(spark, os.path.join(root, "gauges"))
     if table is None:
-        table = serving.symbol_gauges(tables.read_latest_board(spark, folder))
+        return spark.createDataFrame([], "metric string, symbol string, value double")
     return table.select("metric", "symbol", "value")
 
 
