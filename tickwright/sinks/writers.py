@@ -59,6 +59,18 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
      .partitionBy(*partition_cols).parquet(path))
 
 
+def snapshot_path(base: str, version: int) -> str:
+    return os.path.join(base, f"v={version:012d}")
+
+
+def read_snapshot(spark: SparkSession, base: str, version: int) -> DataFrame | None:
+    """Snapshot ``version`` if it was committed, else None."""
+    path = snapshot_path(base, version)
+    if version < 0 or not path_exists(spark, os.path.join(path, SUCCESS)):
+        return None
+    return spark.read.parquet(path)
+
+
 def publish_snapshot(df: DataFrame, base: str, version: int) -> str:
     """Write a complete snapshot of a keyed table as version ``version``.
 
@@ -66,7 +78,7 @@ def publish_snapshot(df: DataFrame, base: str, version: int) -> str:
     has committed it (its success marker exists). Writing the same version
     again replaces it with the same content.
     """
-    target = os.path.join(base, f"v={version:012d}")
+    target = snapshot_path(base, version)
     df.write.mode("overwrite").parquet(target)
     return target
 

@@ -298,10 +298,11 @@ def run_dedup_bounded(spark: SparkSession, source: str, root: str, delay_ms: int
     table_path = os.path.join(root, "winners")
 
     def prior_newest(batch_id: int):
-        if not writers.path_exists(spark, newest_path):
+        """The newest time after the previous batch (batch ids run without gaps)."""
+        path = os.path.join(newest_path, f"batch_id={batch_id - 1}")
+        if batch_id == 0 or not writers.path_exists(spark, path):
             return None
-        row = (spark.read.parquet(newest_path).where(F.col("batch_id") < batch_id)
-               .orderBy(F.col("batch_id").desc()).select("newest").first())
+        row = spark.read.schema("newest long").parquet(path).first()
         return None if row is None else row["newest"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -377,7 +378,10 @@ def run_enriched(spark: SparkSession, source: str, quotes_path: str, board: Data
         _write_batch(serving.upsert_records(updates), records_path, batch_id)
         _write_batch(serving.price_history(updates), history_path, batch_id, ["day"])
         cols = ENRICHED_COLUMNS + ["msg_id", "pos"]
-        previous = writers.read_latest_snapshot(spark, latest_base)
+        # Micro-batch ids run without gaps, so the state before this batch is
+        # the previous batch's snapshot; reading it directly keeps each batch
+        # independent of how many came before.
+        previous = writers.read_snapshot(spark, latest_base, batch_id - 1)
         fresh = updates.select(*cols)
         pool = fresh if previous is None else previous.select(*cols).unionByName(fresh)
         row = F.struct(*[F.col(c) for c in cols])
