@@ -41,3 +41,15 @@ def test_small_arrival_blocks_change_nothing(spark, sf001, name):
     }[name]
     want = duck(sf001).execute(sql.statement(name)).df()
     assert_frames_equal(build().toPandas(), want)
+
+
+@pytest.mark.parametrize("name", ["enriched_trades", "daily_extremes", "feed_quality_report",
+                                  "store_snapshot", "daily_bars"])
+def test_results_do_not_depend_on_session_zone(spark, sf0001, name):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = getattr(queries, name)(spark, sf0001).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert_frames_equal(got, duck(sf0001).execute(sql.statement(name)).df())

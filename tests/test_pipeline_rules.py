@@ -155,3 +155,14 @@ def test_epoch_units(spark):
     assert got[1].at == datetime(2026, 2, 3, 0, 0)
     as_ms = df.select(utc_day_of_epoch("t").alias("d")).collect()
     assert as_ms[0].d == date(1970, 1, 21)
+
+
+def test_snapshot_time_is_utc_whatever_the_session_zone(spark):
+    w = writes_df(spark, [("20260203-A-pc", "1"), ("20260203-A-pc", "2")])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = store.store_snapshot(w, "2026-02-03T10:00:30").first().previous_close
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == 1.0

@@ -8,7 +8,7 @@ statistics and written back, or exported in the key-value layout.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +29,27 @@ def store_compact(writes: DataFrame) -> DataFrame:
             .select("key", "_w.value", "_w.write_seq", "_w.written_at"))
 
 
+def epoch_micros(at: datetime | str) -> int:
+    """Microseconds since the epoch; a time without a zone is taken as UTC."""
+    when = datetime.fromisoformat(at) if isinstance(at, str) else at
+    if when.tzinfo is None:
+        when = when.replace(tzinfo=timezone.utc)
+    delta = when - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
 def store_snapshot(writes: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
     """The store as it stood at ``as_of`` (default: after all writes), typed.
 
-    Invalid keys are ignored. Per (day, symbol, field) the latest write holds;
+    ``as_of`` without a zone is UTC, whatever the session's zone. Invalid
+    keys are ignored. Per (day, symbol, field) the latest write holds;
     a value that is not a decimal number reads as null. One row per (day,
     symbol) with any valid write.
     """
     parts = parse_stat_key("key")
     rows = writes
     if as_of is not None:
-        rows = rows.where(F.col("written_at") <= F.lit(as_of).cast("timestamp"))
+        rows = rows.where(F.unix_micros("written_at") <= F.lit(epoch_micros(as_of)))
     typed = (rows.select("write_seq", parts["day"].alias("day"), parts["symbol"].alias("symbol"),
                          parts["field"].alias("field"), number_text("value").alias("number"))
              .where(F.col("day").isNotNull()))
