@@ -83,9 +83,22 @@ def _read_batches(spark: SparkSession, path: str, schema_from: DataFrame | None
 
 
 def _raw(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    """The raw stream: ``kafka://host:port[,host:port]/topic`` or a landed path.
+
+    For Kafka, ``max_files`` caps the records per micro-batch instead.
+    """
+    if source.startswith("kafka://"):
+        servers, _, topic = source[len("kafka://"):].partition("/")
+        return sources.raw_kafka_stream(spark, servers, topic, max_offsets_per_trigger=max_files)
     return sources.raw_file_stream(spark, source, max_files)
 
 
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Block until every query of a continuously running job has stopped."""
+    for query in queries:
+        query.awaitTermination()
+
+
 # Raw scan
 
 
