@@ -154,3 +154,20 @@ def test_copy_landed_later_is_dropped(spark, sf0001, landed):
     root = run_in_two_steps(landed + [copy_path], lambda s, r: jobs.run_flatten(spark, s, r, max_files=1))
     got = spark.read.parquet(os.path.join(root, "trades")).drop("batch_id").toPandas()
     assert_frames_equal(got, queries.flatten(spark, sf0001).toPandas())
+
+
+def test_continuous_job_keeps_running_until_stopped(spark, sf0001, landed):
+    source = tempfile.mkdtemp(prefix="source-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="job-", dir="/tmp")
+    for path in landed:
+        shutil.copy2(path, source)
+    query = jobs.run_quarantine(spark, source, root, continuous=True)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    got = spark.read.parquet(os.path.join(root, "dead_letter")).toPandas()
+    want = (queries.admit_envelopes(spark, sf0001).where(~F.col("admitted"))
+            .select("msg_id", "received_at", "value", "reason").toPandas())
+    assert_frames_equal(got, want)
