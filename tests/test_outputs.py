@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.compare import assert_frames_equal
+from tickwright.functions.sql import register_user_function
 from tickwright.operators import store
 from tickwright.plans import queries
 
@@ -144,3 +145,9 @@ def test_keyed_table_publish_is_whole_and_rerun_safe(spark, sf0001, tmp_path):
     assert_frames_equal(first, queries.upsert_sink(spark, sf0001).toPandas())
     again = queries.publish_upsert(spark, sf0001, base).toPandas()
     assert_frames_equal(again, first)
+
+
+def test_user_sql_function(spark):
+    register_user_function(spark, "spread_bps", lambda hi, lo: None if not lo else (hi - lo) / lo * 1e4,
+                           "double")
+    assert spark.sql("SELECT spread_bps(101.0D, 100.0D) AS v").first().v == 100.0

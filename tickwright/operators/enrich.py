@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.columns import change, change_percent, utc_day_of_epoch_ms
+from tickwright.functions.columns import change, change_percent
 
 
 def attach_previous_close(rows: DataFrame, closes: DataFrame) -> DataFrame:
@@ -46,7 +46,3 @@ def finish(rows: DataFrame, missing: float | None = 0.0, extra: list[str] | None
         change("price", "previous_close").alias("price_change"),
         change_percent("price", "previous_close").alias("change_percentage"),
         "trade_type", "ts")
-
-
-def with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", utc_day_of_epoch_ms("ts"))

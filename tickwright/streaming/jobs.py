@@ -74,14 +74,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, extra: list[str] | Non
     writers.write_partitioned(out, path, (extra or []) + ["batch_id"])
 
 
-def _read_batches(spark: SparkSession, path: str, schema_from: DataFrame | None = None) -> DataFrame:
-    if not writers.path_exists(spark, path):
-        if schema_from is None:
-            raise FileNotFoundError(path)
-        return schema_from.limit(0)
-    return spark.read.parquet(path)
-
-
 def _raw(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     """The raw stream: ``kafka://host:port[,host:port]/topic`` or a landed path.
 
