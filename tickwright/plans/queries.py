@@ -55,8 +55,10 @@ class Feed:
 
     @property
     def blocks(self):
+        """Arrival blocks sized from the landed msg_ids (one pass over that column)."""
         if self._blocks is None:
-            self._blocks = pipeline.blocks_for(self.raw)
+            landed = tables.read_table(self.spark, self.folder, tables.RAW_MESSAGES)
+            self._blocks = pipeline.blocks_for(landed.select("msg_id"))
         return self._blocks
 
     def decoded(self) -> DataFrame:
