@@ -10,6 +10,8 @@ from tests.compare import assert_frames_equal
 from tickwright.functions.sql import register_user_function
 from tickwright.operators import store
 from tickwright.plans import queries
+from tickwright.session import size_shuffles
+from tickwright.sinks.writers import content_bytes
 
 
 def test_approx_distinct_within_bounds(spark, sf001):
@@ -151,3 +153,14 @@ def test_user_sql_function(spark):
     register_user_function(spark, "spread_bps", lambda hi, lo: None if not lo else (hi - lo) / lo * 1e4,
                            "double")
     assert spark.sql("SELECT spread_bps(101.0D, 100.0D) AS v").first().v == 100.0
+
+
+def test_shuffle_sizing_follows_input(spark, sf0001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        small = size_shuffles(spark, content_bytes(spark, sf0001))
+        assert small == spark.sparkContext.defaultParallelism
+        assert size_shuffles(spark, 100 * 1024 ** 4) == 100_000
+        assert 100 < size_shuffles(spark, 10 * 1024 ** 3) < 1_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

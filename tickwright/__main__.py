@@ -14,7 +14,8 @@ import argparse
 import inspect
 
 from tickwright.plans import queries
-from tickwright.session import build_session
+from tickwright.session import build_session, size_shuffles
+from tickwright.sinks.writers import content_bytes
 from tickwright.streaming import jobs
 
 
@@ -47,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     if not (args.folder and args.output):
         parser.error("JOB needs FOLDER and OUTPUT")
     spark = build_session(f"tickwright-{args.job}", master=args.master)
+    size_shuffles(spark, content_bytes(spark, args.folder))
     result = jobs_by_name[args.job](spark, args.folder)
     result.write.mode("overwrite").format(args.format).save(args.output)
     spark.stop()

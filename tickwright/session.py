@@ -65,3 +65,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int, expansion: float = 3.0,
+                  partition_bytes: int = PARTITION_BYTES, max_partitions: int = 100_000) -> int:
+    """Set the shuffle partition count for a job reading ``input_bytes``.
+
+    Decoded trades take more room than the compressed landed frames
+    (``expansion``); partitions of about ``partition_bytes`` fit executor
+    memory, and adaptive execution coalesces them when they come out
+    smaller. Never fewer partitions than cores; beyond ``max_partitions``
+    partitions grow instead (and spill), which keeps shuffle bookkeeping on
+    the driver bounded. Returns the count.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = int(input_bytes * expansion // partition_bytes) + 1
+    count = min(max(cores, wanted), max(cores, max_partitions))
+    spark.conf.set("spark.sql.shuffle.partitions", str(count))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
+    return count

@@ -30,6 +30,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def content_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (a listing, no data read)."""
+    fs, hpath = _fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
