@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.columns import utc_day_of_epoch_ms, utc_day_of_timestamp
+from tickwright.functions.columns import (
+    epoch_ms_to_timestamp, utc_day_of_epoch_ms, utc_day_of_timestamp,
+)
 from tickwright.operators.scan import ArrivalBlocks, Running, running_by_arrival
 
 
@@ -123,6 +125,25 @@ def approx_price_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFr
             .select("day", "symbol", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
 
 
+def _distinct_timed_trades(flat: DataFrame) -> DataFrame:
+    """Distinct complete trades (symbol, price, volume, time) with their first arrival."""
+    return (flat.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()
+                       & F.col("volume").isNotNull() & F.col("ts").isNotNull())
+            .groupBy("symbol", "price", "volume", "ts")
+            .agg(F.min(F.struct("msg_id", "pos")).alias("_first")))
+
+
+def _bar_aggregates() -> list:
+    first = F.struct(F.col("ts"), F.col("_first.msg_id"), F.col("_first.pos"), F.col("price"))
+    last = F.struct(F.col("ts"), (-F.col("_first.msg_id")).alias("m"),
+                    (-F.col("_first.pos")).alias("p"), F.col("price"))
+    return [F.min(first)["price"].alias("open"), F.max("price").alias("high"),
+            F.min("price").alias("low"), F.max(last)["price"].alias("close"),
+            F.sum("volume").alias("volume"),
+            F.try_divide(F.sum(F.col("price") * F.col("volume")), F.sum("volume")).alias("vwap"),
+            F.count("*").alias("trades")]
+
+
 def daily_bars(flat: DataFrame) -> DataFrame:
     """Daily open/high/low/close bars per symbol with volume and VWAP.
 
@@ -131,19 +152,21 @@ def daily_bars(flat: DataFrame) -> DataFrame:
     are the prices of the earliest and latest trade by time, ties broken by
     arrival. Aggregates only: a hot symbol is folded in every task first.
     """
-    trades = (flat.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()
-                         & F.col("volume").isNotNull() & F.col("ts").isNotNull())
-              .groupBy("symbol", "price", "volume", "ts")
-              .agg(F.min(F.struct("msg_id", "pos")).alias("_first")))
-    first = F.struct(F.col("ts"), F.col("_first.msg_id"), F.col("_first.pos"), F.col("price"))
-    last = F.struct(F.col("ts"), (-F.col("_first.msg_id")).alias("m"),
-                    (-F.col("_first.pos")).alias("p"), F.col("price"))
-    return (trades.groupBy(utc_day_of_epoch_ms("ts").alias("day"), "symbol")
-            .agg(F.min(first)["price"].alias("open"), F.max("price").alias("high"),
-                 F.min("price").alias("low"), F.max(last)["price"].alias("close"),
-                 F.sum("volume").alias("volume"),
-                 (F.sum(F.col("price") * F.col("volume")) / F.sum("volume")).alias("vwap"),
-                 F.count("*").alias("trades")))
+    return (_distinct_timed_trades(flat)
+            .groupBy(utc_day_of_epoch_ms("ts").alias("day"), "symbol")
+            .agg(*_bar_aggregates()))
+
+
+def interval_bars(flat: DataFrame, interval_ms: int = 60_000) -> DataFrame:
+    """Open/high/low/close bars per symbol over fixed intervals of trade time.
+
+    ``bar_start`` is the interval's start (epoch intervals of ``interval_ms``,
+    aligned to the epoch in UTC); otherwise as ``daily_bars``.
+    """
+    start = F.col("ts") - F.pmod(F.col("ts"), F.lit(interval_ms))
+    return (_distinct_timed_trades(flat)
+            .groupBy(epoch_ms_to_timestamp(start).alias("bar_start"), "symbol")
+            .agg(*_bar_aggregates()))
 
 
 # Receive delays that the lag report counts beyond, in milliseconds.

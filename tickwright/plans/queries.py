@@ -549,6 +549,11 @@ def daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_bars(Feed(spark, folder).flat())
 
 
+def minute_bars(spark: SparkSession, folder: str, interval_ms: int = 60_000) -> DataFrame:
+    """One-minute OHLC bars, volume and VWAP per symbol over distinct trades."""
+    return reports.interval_bars(Feed(spark, folder).flat(), interval_ms)
+
+
 def feed_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per receive day: frames with timed trades and how many arrived late."""
     flat = envelopes.flatten(envelopes.decode(Feed(spark, folder).raw), keep=("received_at",))

@@ -8,5 +8,6 @@ SELECT DATE '1970-01-01' + CAST(floor(ts / 86400000.0) AS INTEGER) AS day, symbo
        arg_min(price, struct_pack(t := ts, m := first_arrival.m, p := first_arrival.p)) AS open,
        max(price) AS high, min(price) AS low,
        arg_max(price, struct_pack(t := ts, m := -first_arrival.m, p := -first_arrival.p)) AS close,
-       sum(volume) AS volume, sum(price * volume) / sum(volume) AS vwap, count(*) AS trades
+       sum(volume) AS volume,
+       CASE WHEN sum(volume) <> 0 THEN sum(price * volume) / sum(volume) END AS vwap, count(*) AS trades
 FROM distinct_trades GROUP BY ALL
