@@ -45,7 +45,7 @@ class ArrivalBlocks:
         col = F.col(msg_id) if isinstance(msg_id, str) else msg_id
         if self.count <= 1:
             return F.lit(0).cast("long")
-        return F.floor((col - F.lit(self.low)) / F.lit(self.width)).cast("long")
+        return F.floor(F.try_subtract(col, F.lit(self.low)) / F.lit(self.width)).cast("long")
 
 
 def arrival_blocks(frames: DataFrame, frames_per_block: int = DEFAULT_FRAMES_PER_BLOCK,
