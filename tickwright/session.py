@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -87,3 +88,32 @@ def size_shuffles(spark: SparkSession, input_bytes: int, expansion: float = 3.0,
     spark.conf.set("spark.sql.shuffle.partitions", str(count))
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
     return count
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    Needed only where Python runs in tasks (the streaming state function).
+    The package is zipped once per application into the checkpoint root, a
+    folder every executor can read, and added with ``addPyFile``; a package
+    installed on the executors makes this a harmless repeat.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tickwright-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "tickwright"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    target = os.path.join(checkpoint_root(spark), f"tickwright-{uuid.uuid4().hex[:8]}.zip")
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    dest = jvm.org.apache.hadoop.fs.Path(target)
+    dest.getFileSystem(conf).copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(archive), dest)
+    shutil.rmtree(staging)
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)

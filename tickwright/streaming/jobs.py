@@ -35,7 +35,7 @@ from tickwright.functions.columns import utc_day_of_epoch_ms
 from tickwright.operators import dedup, enrich, envelopes, extremes, quotes, serving, store
 from tickwright.operators.scan import Running, arrival_blocks, running_by_arrival
 from tickwright.schemas import ENRICHED_COLUMNS
-from tickwright.session import job_dir
+from tickwright.session import job_dir, ship_package
 from tickwright.sinks import stats_store, writers
 from tickwright.sources import stream as sources
 from tickwright.sources import tables
@@ -212,6 +212,7 @@ def trades_with_extremes(flat: DataFrame) -> DataFrame:
     Trades with a symbol and a time go through the state function keyed by
     (day, symbol); the others carry null extremes.
     """
+    ship_package(flat.sparkSession)
     timed = flat.withColumn("day", utc_day_of_epoch_ms("ts"))
     keyed = timed.where(F.col("symbol").isNotNull() & F.col("day").isNotNull())
     other = (timed.where(F.col("symbol").isNull() | F.col("day").isNull())
