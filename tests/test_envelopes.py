@@ -1,3 +1,6 @@
+"""Frame decoding and admission on hand-written frames (made up for the tests,
+including the deliberately malformed texts)."""
+
 from tests.frames import frame, raw_df, trade
 from tickwright.operators import envelopes
 
