@@ -71,6 +71,15 @@ def job_dir(spark: SparkSession, name: str) -> str:
 PARTITION_BYTES = 128 * 1024 * 1024
 
 
+def shuffle_partitions_for(spark: SparkSession, input_bytes: int, expansion: float = 3.0,
+                           partition_bytes: int = PARTITION_BYTES,
+                           max_partitions: int = 100_000) -> int:
+    """Partitions of about ``partition_bytes`` for ``input_bytes`` of landed data."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = int(input_bytes * expansion // partition_bytes) + 1
+    return min(max(cores, wanted), max(cores, max_partitions))
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int, expansion: float = 3.0,
                   partition_bytes: int = PARTITION_BYTES, max_partitions: int = 100_000) -> int:
     """Set the shuffle partition count for a job reading ``input_bytes``.
@@ -82,9 +91,7 @@ def size_shuffles(spark: SparkSession, input_bytes: int, expansion: float = 3.0,
     partitions grow instead (and spill), which keeps shuffle bookkeeping on
     the driver bounded. Returns the count.
     """
-    cores = spark.sparkContext.defaultParallelism
-    wanted = int(input_bytes * expansion // partition_bytes) + 1
-    count = min(max(cores, wanted), max(cores, max_partitions))
+    count = shuffle_partitions_for(spark, input_bytes, expansion, partition_bytes, max_partitions)
     spark.conf.set("spark.sql.shuffle.partitions", str(count))
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
     return count

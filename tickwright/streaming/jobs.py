@@ -35,7 +35,7 @@ from tickwright.functions.columns import utc_day_of_epoch_ms
 from tickwright.operators import dedup, enrich, envelopes, extremes, quotes, serving, store
 from tickwright.operators.scan import Running, arrival_blocks, running_by_arrival
 from tickwright.schemas import ENRICHED_COLUMNS
-from tickwright.session import job_dir, ship_package
+from tickwright.session import job_dir, ship_package, shuffle_partitions_for
 from tickwright.sinks import stats_store, writers
 from tickwright.sources import stream as sources
 from tickwright.sources import tables
@@ -50,10 +50,24 @@ from tickwright.streaming.state import EXTREMES_OUT, EXTREMES_STATE, running_ext
 COPY_WINDOW = "10 minutes"
 
 
-def _start(writer, continuous: bool) -> StreamingQuery:
-    if continuous:
-        return writer.trigger(processingTime="10 seconds").start()
-    return writer.trigger(availableNow=True).start()
+def _start(writer, continuous: bool, spark: SparkSession | None = None,
+           partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``partitions`` sets its shuffle and state partitions.
+
+    A stream takes the session's settings when it starts and fixes its state
+    partitions in its checkpoint, so the session setting is only changed
+    around the start.
+    """
+    trigger = ({"processingTime": "10 seconds"} if continuous else {"availableNow": True})
+    wanted = partitions
+    if spark is None or not wanted:
+        return writer.trigger(**trigger).start()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    try:
+        return writer.trigger(**trigger).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def _finish(query: StreamingQuery, continuous: bool) -> StreamingQuery:
@@ -68,6 +82,15 @@ def _root(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return work_dir or job_dir(spark, name)
 
 
+def _raw_path(folder: str) -> str:
+    return tables.table_path(folder, tables.RAW_MESSAGES)
+
+
+def _partitions(spark: SparkSession, folder: str) -> int:
+    """Shuffle and state partitions sized to the landed raw table."""
+    return shuffle_partitions_for(spark, writers.content_bytes(spark, _raw_path(folder)))
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int, extra: list[str] | None = None) -> None:
     """Write one micro-batch's rows under batch_id=<id>, replacing a re-run's."""
     out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -95,18 +118,19 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 
 def run_raw_scan(spark: SparkSession, source: str, root: str, max_files: int | None = None,
-                 continuous: bool = False) -> StreamingQuery:
+                 continuous: bool = False,
+                 partitions: int | None = None) -> StreamingQuery:
     """Stream the raw topic as landed (copies included) into a Parquet folder."""
     writer = (_raw(spark, source, max_files).writeStream.format("parquet")
               .option("checkpointLocation", os.path.join(root, "checkpoint"))
               .option("path", os.path.join(root, "scan")))
-    return _finish(_start(writer, continuous), continuous)
+    return _finish(_start(writer, continuous, spark, partitions), continuous)
 
 
 def raw_scan(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """The raw topic read as a stream from the earliest record: every stored row."""
     root = _root(spark, "raw_scan", work_dir)
-    run_raw_scan(spark, tables.table_path(folder, tables.RAW_MESSAGES), root)
+    run_raw_scan(spark, _raw_path(folder), root, partitions=_partitions(spark, folder))
     return spark.read.parquet(os.path.join(root, "scan")).select("msg_id", "received_at", "value")
 
 
@@ -114,7 +138,8 @@ def raw_scan(spark: SparkSession, folder: str, work_dir: str | None = None) -> D
 
 
 def run_quarantine(spark: SparkSession, source: str, root: str, max_files: int | None = None,
-                   continuous: bool = False) -> StreamingQuery:
+                   continuous: bool = False,
+                   partitions: int | None = None) -> StreamingQuery:
     """Route rejected frames, with their reason, to a dead-letter folder."""
     frames = sources.unique_frames(_raw(spark, source, max_files), COPY_WINDOW)
     rejected = (envelopes.with_admission(envelopes.decode(frames))
@@ -123,13 +148,13 @@ def run_quarantine(spark: SparkSession, source: str, root: str, max_files: int |
     writer = (rejected.writeStream.format("parquet")
               .option("checkpointLocation", os.path.join(root, "checkpoint"))
               .option("path", os.path.join(root, "dead_letter")))
-    return _finish(_start(writer, continuous), continuous)
+    return _finish(_start(writer, continuous, spark, partitions), continuous)
 
 
 def stream_quarantine(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """The dead-letter store after streaming the whole raw topic."""
     root = _root(spark, "stream_quarantine", work_dir)
-    run_quarantine(spark, tables.table_path(folder, tables.RAW_MESSAGES), root)
+    run_quarantine(spark, _raw_path(folder), root, partitions=_partitions(spark, folder))
     return spark.read.parquet(os.path.join(root, "dead_letter")).select(
         "msg_id", "received_at", "value", "reason")
 
@@ -138,7 +163,8 @@ def stream_quarantine(spark: SparkSession, folder: str, work_dir: str | None = N
 
 
 def run_flatten(spark: SparkSession, source: str, root: str, max_files: int | None = None,
-                continuous: bool = False) -> StreamingQuery:
+                continuous: bool = False,
+                partitions: int | None = None) -> StreamingQuery:
     """Raw frames to flat trades, appended as rows and as one JSON message each."""
     frames = sources.unique_frames(_raw(spark, source, max_files), COPY_WINDOW)
     flat = envelopes.flatten(envelopes.decode(frames))
@@ -155,13 +181,13 @@ def run_flatten(spark: SparkSession, source: str, root: str, max_files: int | No
 
     writer = (flat.writeStream.foreachBatch(write)
               .option("checkpointLocation", os.path.join(root, "checkpoint")))
-    return _finish(_start(writer, continuous), continuous)
+    return _finish(_start(writer, continuous, spark, partitions), continuous)
 
 
 def stream_flatten(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Flat trades appended by the flatten-only streaming job."""
     root = _root(spark, "stream_flatten", work_dir)
-    run_flatten(spark, tables.table_path(folder, tables.RAW_MESSAGES), root)
+    run_flatten(spark, _raw_path(folder), root, partitions=_partitions(spark, folder))
     return spark.read.parquet(os.path.join(root, "trades")).select(
         "msg_id", "pos", "symbol", "price", "volume", "trade_type", "ts")
 
@@ -170,7 +196,8 @@ def stream_flatten(spark: SparkSession, folder: str, work_dir: str | None = None
 
 
 def run_feed_ingest(spark: SparkSession, source: str, writes: DataFrame, root: str,
-                    max_files: int | None = None, continuous: bool = False) -> StreamingQuery:
+                    max_files: int | None = None, continuous: bool = False,
+                    partitions: int | None = None) -> StreamingQuery:
     """The feed job: admit frames, publish them, quarantine rejects, keep daily highs/lows."""
     store_path = os.path.join(root, "store")
     stats_store.init_store(spark, writes, store_path)
@@ -180,26 +207,27 @@ def run_feed_ingest(spark: SparkSession, source: str, writes: DataFrame, root: s
     dead_letter = os.path.join(root, "dead_letter")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         batch.persist()
         admitted = batch.where(F.col("admitted"))
         _write_batch(admitted.select("msg_id", "value").orderBy("msg_id"), published, batch_id)
         _write_batch(batch.where(~F.col("admitted"))
                      .select("msg_id", "received_at", "value", "reason"), dead_letter, batch_id)
         trades = envelopes.flatten(batch)
-        stats_store.merge_into_store(spark, store_path,
+        stats_store.merge_into_store(session, store_path,
                                      extremes.daily_extremes(trades).drop("trades"))
         batch.unpersist()
 
     writer = (decoded.writeStream.foreachBatch(write)
               .option("checkpointLocation", os.path.join(root, "checkpoint")))
-    return _finish(_start(writer, continuous), continuous)
+    return _finish(_start(writer, continuous, spark, partitions), continuous)
 
 
 def feed_ingest(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Frames published by the feed job: msg_id and the text exactly as received."""
     root = _root(spark, "feed_ingest", work_dir)
-    run_feed_ingest(spark, tables.table_path(folder, tables.RAW_MESSAGES),
-                    tables.read_store_writes(spark, folder), root)
+    run_feed_ingest(spark, _raw_path(folder), tables.read_store_writes(spark, folder), root,
+                    partitions=_partitions(spark, folder))
     return spark.read.parquet(os.path.join(root, "raw_topic")).select("msg_id", "value")
 
 
@@ -224,20 +252,21 @@ def trades_with_extremes(flat: DataFrame) -> DataFrame:
 
 
 def run_extremes(spark: SparkSession, source: str, root: str, max_files: int | None = None,
-                 continuous: bool = False) -> StreamingQuery:
+                 continuous: bool = False,
+                 partitions: int | None = None) -> StreamingQuery:
     """Append every trade with its running daily high and low to a trade log."""
     frames = sources.unique_frames(_raw(spark, source, max_files), COPY_WINDOW)
     log = trades_with_extremes(envelopes.flatten(envelopes.decode(frames)))
     writer = (log.writeStream.format("parquet")
               .option("checkpointLocation", os.path.join(root, "checkpoint_extremes"))
               .option("path", os.path.join(root, "trade_log")))
-    return _finish(_start(writer, continuous), continuous)
+    return _finish(_start(writer, continuous, spark, partitions), continuous)
 
 
 def stream_extremes(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Daily high, low and trade count per symbol, from the streamed trade log."""
     root = _root(spark, "stream_extremes", work_dir)
-    run_extremes(spark, tables.table_path(folder, tables.RAW_MESSAGES), root)
+    run_extremes(spark, _raw_path(folder), root, partitions=_partitions(spark, folder))
     log = spark.read.parquet(os.path.join(root, "trade_log"))
     return (log.where(F.col("symbol").isNotNull() & F.col("day").isNotNull()
                       & F.col("price").isNotNull())
@@ -255,7 +284,8 @@ def latest_per_key_stream(flat: DataFrame) -> DataFrame:
 
 
 def run_dedup(spark: SparkSession, source: str, root: str, max_files: int | None = None,
-              continuous: bool = False) -> StreamingQuery:
+              continuous: bool = False,
+              partitions: int | None = None) -> StreamingQuery:
     frames = _raw(spark, source, max_files)
     flat = envelopes.flatten(envelopes.decode(frames))
     winners = latest_per_key_stream(flat)
@@ -266,7 +296,7 @@ def run_dedup(spark: SparkSession, source: str, root: str, max_files: int | None
 
     writer = (winners.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", os.path.join(root, "checkpoint")))
-    return _finish(_start(writer, continuous), continuous)
+    return _finish(_start(writer, continuous, spark, partitions), continuous)
 
 
 def final_per_key(updates: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -279,7 +309,7 @@ def final_per_key(updates: DataFrame, keys: list[str], columns: list[str]) -> Da
 def stream_dedup(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """The final dedup state after streaming the whole raw topic."""
     root = _root(spark, "stream_dedup", work_dir)
-    run_dedup(spark, tables.table_path(folder, tables.RAW_MESSAGES), root)
+    run_dedup(spark, _raw_path(folder), root, partitions=_partitions(spark, folder))
     updates = spark.read.parquet(os.path.join(root, "updates"))
     cols = ["symbol", "price", "volume", "trade_type", "ts", "msg_id", "pos"]
     return final_per_key(updates, dedup.DEDUP_KEYS, cols)
@@ -289,7 +319,8 @@ def stream_dedup(spark: SparkSession, folder: str, work_dir: str | None = None)
 
 
 def run_dedup_bounded(spark: SparkSession, source: str, root: str, delay_ms: int = 86_400_000,
-                      max_files: int | None = None, continuous: bool = False) -> StreamingQuery:
+                      max_files: int | None = None, continuous: bool = False,
+                      partitions: int | None = None) -> StreamingQuery:
     """Keep-latest dedup keyed by UTC day, dropping trades too far behind the stream.
 
     A trade is late when its time is more than ``delay_ms`` below the newest
@@ -303,17 +334,18 @@ def run_dedup_bounded(spark: SparkSession, source: str, root: str, delay_ms: int
     newest_path = os.path.join(root, "newest")
     table_path = os.path.join(root, "winners")
 
-    def prior_newest(batch_id: int):
+    def prior_newest(session: SparkSession, batch_id: int):
         """The newest time after the previous batch (batch ids run without gaps)."""
         path = os.path.join(newest_path, f"batch_id={batch_id - 1}")
-        if batch_id == 0 or not writers.path_exists(spark, path):
+        if batch_id == 0 or not writers.path_exists(session, path):
             return None
-        row = spark.read.schema("newest long").parquet(path).first()
+        row = session.read.schema("newest long").parquet(path).first()
         return None if row is None else row["newest"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         batch.persist()
-        before = prior_newest(batch_id)
+        before = prior_newest(session, batch_id)
         per_frame = batch.groupBy("msg_id").agg(F.max("ts").alias("frame_newest"))
         blocks = arrival_blocks(per_frame)
         earlier = running_by_arrival(per_frame, [], ["msg_id"], blocks,
@@ -327,27 +359,28 @@ def run_dedup_bounded(spark: SparkSession, source: str, root: str, delay_ms: int
         fresh = dedup.keep_latest(kept, ["day"] + dedup.DEDUP_KEYS, cols)
         days = [r["day"] for r in fresh.select("day").distinct().collect()]
         if days:
-            if writers.path_exists(spark, table_path):
-                old = spark.read.parquet(table_path).where(F.col("day").isin(days)).select(*cols)
+            if writers.path_exists(session, table_path):
+                old = session.read.parquet(table_path).where(F.col("day").isin(days)).select(*cols)
                 fresh = dedup.keep_latest(old.unionByName(fresh), ["day"] + dedup.DEDUP_KEYS, cols)
             frozen = fresh.checkpoint(eager=True)
             writers.write_partitioned(frozen.select(*cols[1:], "day"), table_path, ["day"])
         newest = batch.agg(F.max("ts")).first()[0]
         if before is not None and (newest is None or before > newest):
             newest = before
-        _write_batch(spark.createDataFrame([(newest,)], "newest long"), newest_path, batch_id)
+        _write_batch(session.createDataFrame([(newest,)], "newest long"), newest_path, batch_id)
         batch.unpersist()
 
     writer = (flat.writeStream.foreachBatch(write)
               .option("checkpointLocation", os.path.join(root, "checkpoint")))
-    return _finish(_start(writer, continuous), continuous)
+    return _finish(_start(writer, continuous, spark, partitions), continuous)
 
 
 def stream_dedup_bounded(spark: SparkSession, folder: str, work_dir: str | None = None,
                          delay_ms: int = 86_400_000) -> DataFrame:
     """Day-keyed keep-latest dedup with late trades dropped (delay one day)."""
     root = _root(spark, "stream_dedup_bounded", work_dir)
-    run_dedup_bounded(spark, tables.table_path(folder, tables.RAW_MESSAGES), root, delay_ms)
+    run_dedup_bounded(spark, _raw_path(folder), root, delay_ms,
+                      partitions=_partitions(spark, folder))
     return spark.read.parquet(os.path.join(root, "winners")).select(
         "day", "symbol", "price", "volume", "trade_type", "ts", "msg_id", "pos")
 
@@ -360,13 +393,14 @@ def _arrival_order():
 
 
 def run_enriched(spark: SparkSession, source: str, quotes_path: str, board: DataFrame, root: str,
-                 max_files: int | None = None, continuous: bool = False) -> list[StreamingQuery]:
+                 max_files: int | None = None, continuous: bool = False,
+                 partitions: int | None = None) -> list[StreamingQuery]:
     """Start both queries of the main job; without ``continuous`` run them to the end.
 
     The previous closes are re-read in every batch, so each day's load is
     seen as soon as it lands.
     """
-    first = run_extremes(spark, source, root, max_files, continuous)
+    first = run_extremes(spark, source, root, max_files, continuous, partitions)
     log = (spark.readStream.schema(EXTREMES_OUT).parquet(os.path.join(root, "trade_log"))
            .where(F.col("symbol").isNotNull() & F.col("price").isNotNull()
                   & F.col("volume").isNotNull()))
@@ -378,7 +412,8 @@ def run_enriched(spark: SparkSession, source: str, quotes_path: str, board: Data
     gauges_base = os.path.join(root, "gauges")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        closes = quotes.previous_close(spark.read.parquet(quotes_path))
+        session = batch.sparkSession
+        closes = quotes.previous_close(session.read.parquet(quotes_path))
         updates = enrich.finish(enrich.attach_previous_close(batch, closes),
                                 extra=["msg_id", "pos"]).persist()
         _write_batch(serving.upsert_records(updates), records_path, batch_id)
@@ -387,14 +422,14 @@ def run_enriched(spark: SparkSession, source: str, quotes_path: str, board: Data
         # Micro-batch ids run without gaps, so the state before this batch is
         # the previous batch's snapshot; reading it directly keeps each batch
         # independent of how many came before.
-        previous = writers.read_snapshot(spark, latest_base, batch_id - 1)
+        previous = writers.read_snapshot(session, latest_base, batch_id - 1)
         fresh = updates.select(*cols)
         pool = fresh if previous is None else previous.select(*cols).unionByName(fresh)
         row = F.struct(*[F.col(c) for c in cols])
         latest = (pool.groupBy("symbol").agg(F.max_by(row, _arrival_order()).alias("_r"))
                   .select("_r.*"))
         latest_path = writers.publish_snapshot(latest.checkpoint(eager=True), latest_base, batch_id)
-        latest = spark.read.parquet(latest_path)
+        latest = session.read.parquet(latest_path)
         keyed = serving.upsert_keyed(board, latest)
         writers.publish_snapshot(keyed, keyed_base, batch_id)
         writers.publish_snapshot(serving.symbol_gauges(latest), gauges_base, batch_id)
@@ -402,15 +437,15 @@ def run_enriched(spark: SparkSession, source: str, quotes_path: str, board: Data
 
     writer = (winners.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", os.path.join(root, "checkpoint_enrich")))
-    second = _finish(_start(writer, continuous), continuous)
+    second = _finish(_start(writer, continuous, spark, partitions), continuous)
     return [first, second]
 
 
 def _run_main(spark: SparkSession, folder: str, name: str, work_dir: str | None) -> str:
     root = _root(spark, name, work_dir)
-    run_enriched(spark, tables.table_path(folder, tables.RAW_MESSAGES),
-                 tables.table_path(folder, tables.QUOTE_RESPONSES),
-                 tables.read_latest_board(spark, folder), root)
+    run_enriched(spark, _raw_path(folder), tables.table_path(folder, tables.QUOTE_RESPONSES),
+                 tables.read_latest_board(spark, folder), root,
+                 partitions=_partitions(spark, folder))
     return root
 
 
