@@ -89,20 +89,21 @@ def missing_previous_close(enriched_nulls: DataFrame, listings: DataFrame) -> Da
 EXACT_BELOW = 2_000
 
 
-def approx_distinct_trades(flat: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_trades(flat: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Per UTC day, an estimated count of distinct (symbol, price, volume).
 
-    A HyperLogLog++ sketch per day (relative standard deviation ``rsd``,
-    merged across tasks), with days estimated under a few thousand counted
-    exactly. ``trades`` is the exact number of trades.
+    A HyperLogLog sketch per day over a 64-bit hash of the key (2^16 buckets,
+    relative standard error about 0.4%), merged across tasks; days estimated
+    under a few thousand are counted exactly, so small days are exact
+    whatever the sketch's error. ``trades`` is the exact number of trades.
     """
     rows = (flat.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()
                        & F.col("volume").isNotNull() & F.col("ts").isNotNull())
             .select("msg_id", "pos", "symbol", "price", "volume",
                     utc_day_of_epoch_ms("ts").alias("day")))
-    key = F.struct("symbol", "price", "volume")
+    key = F.xxhash64("symbol", "price", "volume")
     counted = (rows.dropDuplicates(["msg_id", "pos"]).groupBy("day")
-               .agg(F.approx_count_distinct(key, rsd).alias("estimate"),
+               .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).alias("estimate"),
                     F.count("*").alias("trades")))
     small = counted.where(F.col("estimate") < EXACT_BELOW).select("day")
     exact = (rows.join(small, on="day", how="left_semi")
