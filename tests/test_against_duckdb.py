@@ -53,3 +53,14 @@ def test_results_do_not_depend_on_session_zone(spark, sf0001, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert_frames_equal(got, duck(sf0001).execute(sql.statement(name)).df())
+
+
+def test_replay_from_a_middle_offset(spark, sf001):
+    con = duck(sf001)
+    start = con.execute("SELECT quantile_disc(msg_id, 0.5) FROM raw_messages").fetchone()[0]
+    path = f"{sf001}/raw_messages.parquet"
+    con.execute(f"CREATE OR REPLACE VIEW raw_messages AS SELECT * FROM read_parquet('{path}') "
+                f"WHERE msg_id >= {start}")
+    want = con.execute(sql.statement("latest_per_symbol")).df()
+    got = queries.replay_from_offset(spark, sf001, start=start).toPandas()
+    assert_frames_equal(got, want)
