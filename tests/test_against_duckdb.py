@@ -1,5 +1,7 @@
 """Each job with a DuckDB statement of its result is compared with it."""
 
+from datetime import timezone
+
 import pytest
 
 from tests.compare import assert_frames_equal, duck
@@ -64,3 +66,26 @@ def test_replay_from_a_middle_offset(spark, sf001):
     want = con.execute(sql.statement("latest_per_symbol")).df()
     got = queries.replay_from_offset(spark, sf001, start=start).toPandas()
     assert_frames_equal(got, want)
+
+
+def test_snapshot_as_of_a_past_time(spark, sf001):
+    con = duck(sf001)
+    as_of = con.execute("SELECT quantile_disc(written_at, 0.5) FROM store_writes").fetchone()[0]
+    stamp = as_of.astimezone(timezone.utc).replace(tzinfo=None)
+    path = f"{sf001}/store_writes.parquet"
+    con.execute(f"CREATE OR REPLACE VIEW store_writes AS SELECT * FROM read_parquet('{path}') "
+                f"WHERE written_at <= TIMESTAMPTZ '{stamp.isoformat()}+00'")
+    for name in ("store_snapshot", "enrich_from_snapshot"):
+        want = con.execute(sql.statement(name)).df()
+        got = getattr(queries, name)(spark, sf001, as_of=stamp.isoformat()).toPandas()
+        assert_frames_equal(got, want)
+
+
+def test_close_load_for_a_chosen_day(spark, sf001):
+    con = duck(sf001)
+    day = con.execute("SELECT min(day) + 5 FROM quote_responses").fetchone()[0]
+    statement = sql.statement("previous_close_load").replace(
+        "SELECT max(day) AS d FROM quote_responses", f"SELECT DATE '{day.isoformat()}' AS d")
+    want = con.execute(statement).df()
+    got = queries.previous_close_load(spark, sf001, day=day).toPandas()
+    assert_frames_equal(got, want)
