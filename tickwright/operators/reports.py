@@ -170,6 +170,23 @@ def interval_bars(flat: DataFrame, interval_ms: int = 60_000) -> DataFrame:
             .agg(*_bar_aggregates()))
 
 
+def volume_at_price(flat: DataFrame) -> DataFrame:
+    """Per UTC day, symbol and traded price: volume, trades and share of the day.
+
+    The volume profile of each symbol's day over distinct trades; the share
+    is the price level's part of the symbol's volume that day (null when the
+    day's volume is 0). Two aggregates and a join on (day, symbol) of the
+    small per-day totals.
+    """
+    levels = (_distinct_timed_trades(flat)
+              .groupBy(utc_day_of_epoch_ms("ts").alias("day"), "symbol", "price")
+              .agg(F.sum("volume").alias("volume"), F.count("*").alias("trades")))
+    totals = levels.groupBy("day", "symbol").agg(F.sum("volume").alias("_day_volume"))
+    return (levels.join(totals, on=["day", "symbol"])
+            .select("day", "symbol", "price", "volume", "trades",
+                    F.try_divide(F.col("volume"), F.col("_day_volume")).alias("share")))
+
+
 # Receive delays that the lag report counts beyond, in milliseconds.
 LAG_MINUTE_MS = 60_000
 LAG_HOUR_MS = 3_600_000

@@ -554,6 +554,11 @@ def minute_bars(spark: SparkSession, folder: str, interval_ms: int = 60_000) ->
     return reports.interval_bars(Feed(spark, folder).flat(), interval_ms)
 
 
+def volume_at_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, symbol and traded price: volume, trades and share of the day's volume."""
+    return reports.volume_at_price(Feed(spark, folder).flat())
+
+
 def feed_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per receive day: frames with timed trades and how many arrived late."""
     flat = envelopes.flatten(envelopes.decode(Feed(spark, folder).raw), keep=("received_at",))
