@@ -7,7 +7,8 @@ one order of all n-grams. The order used here puts rare n-grams first, so most
 texts have no shared n-gram in their prefix and leave the join at once.
 
 1. Texts with equal sets are one node. All later steps see nodes only.
-2. N-grams are counted over all nodes. Sets of up to ``SHORT`` n-grams are
+2. N-grams are counted over all nodes; copies of a text count once for each
+   task that reads some. Sets of up to ``SHORT`` n-grams are
    counted whole. Longer ones by the quarter of the n-grams whose hash ends in
    two zero bits, which come first in the order and hold more than a prefix;
    the uncounted rest follows by hash. Nodes near the limit take part in both.
@@ -74,21 +75,24 @@ def _entries(length: int, percent: int):
         schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int64()), ("kind", pa.int32()),
                             ("measured", pa.list_(pa.int64())), ("n_measured", pa.int32()), ("spare", pa.list_(pa.int64()))]
                            + [(b, pa.int64()) for b in _PARITY])
+        seen = set()
         for batch in w.blocks(batches):
             data, bounds = w.text_bytes(batch.column(1))
             hashes, first = w.hashed_words(data, bounds, w.SPACED)
             out = {name: [] for name in schema.names}
             for i, doc in enumerate(batch.column(0).to_pylist()):
                 grams = w.shingles(hashes[first[i]:first[i + 1]], length)
-                n = len(grams)
-                bits = _parity(grams)
+                n, node = len(grams), _fingerprint(grams).astype(np.int64)
+                bits, again = _parity(grams), doc is None or node in seen
+                if not again:
+                    seen.add(node)
                 kinds = [k for k, fits in ((0, n <= SHORT), (1, 100 * n >= percent * (SHORT + 1))) if fits]
                 for kind in kinds:
                     counted = grams if kind == 0 else grams[(grams & np.uint64(3)) == 0]
                     missing = max(0, int(prefix_length(n, percent)) - len(counted)) if kind else 0
                     spare = grams[(grams & np.uint64(3)) != 0][:missing] if missing else grams[:0]
                     salt = np.uint64(kind * 0x5851F42D4C957F2D)
-                    row = (doc, _fingerprint(grams).astype(np.int64), n, kind, (counted ^ salt).view(np.int64), len(counted),
+                    row = (doc, node, n, kind, None if again else (counted ^ salt).view(np.int64), len(counted),
                            (spare ^ salt).view(np.int64), *bits)
                     for name, value in zip(schema.names, row, strict=True):
                         out[name].append(value)
@@ -163,11 +167,11 @@ def _differing() -> Column:
 
 def _prefixes(entries: DataFrame, percent: int) -> DataFrame:
     """The n-grams in each node's prefix that other nodes have too, with their places in it."""
-    heads = entries.groupBy("node", "kind").agg(F.min_by(F.struct("n", "measured", "n_measured", "spare", *_PARITY), "n").alias("e")).select("node", "kind", "e.*")
-    grams = heads.select("node", "kind", F.explode("measured").alias("gram"))
+    heads = entries.select("node", "kind", "n", "n_measured", "spare", *_PARITY).dropDuplicates(["node", "kind"])
+    grams = entries.select("node", "kind", F.explode("measured").alias("gram"))
     counts = grams.groupBy("gram").agg(F.count("*").alias("nodes")).where("nodes > 1")
     shared = (grams.join(counts, "gram").groupBy("node", "kind")
-              .agg(F.sort_array(F.collect_list(F.struct("nodes", "gram"))).alias("shared")))
+              .agg(F.sort_array(F.collect_set(F.struct("nodes", "gram"))).alias("shared")))
     size = (F.col("n") - F.ceil(F.lit(percent) * F.col("n") / 100) + 1).cast("int")
     alone = F.col("n_measured") - F.coalesce(F.size("shared"), F.lit(0))
     left = F.greatest(size - alone, F.lit(0))
@@ -210,7 +214,7 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     entries = stored(texts.mapInArrow(_entries(length, percent), _ENTRY), "shingles")
     filled = entries.where("n > 0 and doc_id is not null")
-    ties = components(_candidates(_prefixes(filled, percent), percent))
+    ties = components(_candidates(stored(_prefixes(filled, percent), "prefixes"), percent))
 
     heads = filled.groupBy("node").agg(F.max("n").alias("n"), F.min("doc_id").alias("doc_id"))
     held = ties.join(heads, "node")
