@@ -101,7 +101,8 @@ def _surrogate(entity: Column, key: Column, attempt: Column) -> Column:
         host = F.concat(F.lit("@mail"), F.regexp_extract(value, r"@\D*(\d*)", 1), F.lit(".example.org"))
         access = F.when(value.startswith("akia"), F.concat(F.lit("akia"), _like(F.substring(value, 5, 16), digest))).otherwise(F.substring(digest, 1, 40))
         return (F.when(kind == "email", F.concat(_like(F.substring_index(value, "@", 1), digest), host)).when(kind == "key", access)
-                .when(kind == "address", octets).when(kind == "person", _person(value, key, attempt)).otherwise(_like(value, digest)))
+                .when(kind == "address", octets).when(kind == "person", _person(value, key, attempt))
+                .when(kind == "phone", F.concat(F.substring(value, 1, 1), _like(F.substring(value, F.lit(2), F.length(value)), digest))).otherwise(_like(value, digest)))
 
     return _let(_digest(key, kind, value, attempt.cast("string")), made)
 
