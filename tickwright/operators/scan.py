@@ -11,9 +11,9 @@ task. Here arrival order is cut into blocks of consecutive ``msg_id`` values:
 
 No task ever holds more than one block of one key, and the summary has one
 row per (key, block) present. With a single block the plan reduces to the
-plain window. With several, the rows feed both the window and the summary;
-they are first written once as a table under the checkpoint root, so the
-costly steps before (such as JSON decoding) run once.
+plain window. With several, the summary is read off the window's output, so
+both share one shuffle and the costly steps before (such as JSON decoding) run
+once.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.session import job_dir
-
 KEY = "_key"
 BLOCK = "_block"
 
@@ -77,14 +75,6 @@ class Running:
 _AGG = {"max": F.max, "min": F.min, "count": F.count}
 
 
-def written(df: DataFrame) -> DataFrame:
-    """Write rows once as a Parquet table under the checkpoint root and read them back."""
-    spark = df.sparkSession
-    path = job_dir(spark, "arrival-blocks")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _block_value(a: Running) -> Column:
     """Aggregate of a whole block from its rows' running values and own values."""
     running, own = F.col(a.name), F.col(a.column)
@@ -122,8 +112,6 @@ def running_by_arrival(df: DataFrame, keys: list[str], order: list[str],
     key_struct = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     data = df.withColumn(KEY, key_struct).withColumn(BLOCK, blocks.block(msg_id))
     parts = [KEY, BLOCK] if blocks.count > 1 else [KEY]
-    if blocks.count > 1:
-        data = written(data)
     if distinct_on:
         # One shuffle serves both the copy removal and the window below.
         data = data.repartition(*parts).dropDuplicates(parts + distinct_on)
