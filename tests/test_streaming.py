@@ -171,3 +171,19 @@ def test_continuous_job_keeps_running_until_stopped(spark, sf0001, landed):
     want = (queries.admit_envelopes(spark, sf0001).where(~F.col("admitted"))
             .select("msg_id", "received_at", "value", "reason").toPandas())
     assert_frames_equal(got, want)
+
+
+def test_late_frames_stay_and_late_copies_go(spark, tmp_path):
+    """Made-up frames: one received an hour behind the newest, and a copy landed after newer frames."""
+    source, root = str(tmp_path / "source"), str(tmp_path / "job")
+    row = lambda i, at: {"msg_id": i, "received_at": pd.Timestamp(at), "value": '{"type":"trade","data":[{"s":"A","p":%d,"v":1,"t":1770000000000}]}' % i}
+    os.mkdir(source)
+    for k, rows in enumerate([[row(1, "2026-02-02 10:00"), row(2, "2026-02-02 12:00")], [row(3, "2026-02-02 13:00")], [row(4, "2026-02-02 11:00"), row(1, "2026-02-02 10:00")]]):
+        frame = pd.DataFrame(rows).astype({"received_at": "datetime64[us]"})
+        frame["received_at"] = frame["received_at"].dt.tz_localize("UTC")
+        frame.to_parquet(f"{source}/{k}.parquet")
+        os.utime(f"{source}/{k}.parquet", (time.time() - 1000 + k,) * 2)
+    jobs.run_flatten(spark, source, root, max_files=1)
+    assert sorted(r.msg_id for r in spark.read.parquet(os.path.join(root, "trades")).collect()) == [1, 2, 3, 4]
+    jobs.run_extremes(spark, source, root + "2", max_files=1)
+    assert sorted(r.msg_id for r in spark.read.parquet(os.path.join(root + "2", "trade_log")).collect()) == [1, 2, 3, 4]

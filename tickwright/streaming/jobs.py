@@ -42,14 +42,6 @@ from tickwright.sources import tables
 from tickwright.streaming.state import EXTREMES_OUT, EXTREMES_STATE, running_extremes_state
 
 
-# Receive-time window within which landed copies of a frame are recognised.
-# Frames arrive in msg_id order with non-decreasing receive times, so a copy
-# arriving later than this carries a receive time behind the watermark and is
-# dropped as late; only copies are ever that old, so the window only bounds
-# the state.
-COPY_WINDOW = "10 minutes"
-
-
 def _start(writer, continuous: bool, spark: SparkSession | None = None,
            partitions: int | None = None) -> StreamingQuery:
     """Start a query; ``partitions`` sets its shuffle and state partitions.
@@ -141,7 +133,7 @@ def run_quarantine(spark: SparkSession, source: str, root: str, max_files: int |
                    continuous: bool = False,
                    partitions: int | None = None) -> StreamingQuery:
     """Route rejected frames, with their reason, to a dead-letter folder."""
-    frames = sources.unique_frames(_raw(spark, source, max_files), COPY_WINDOW)
+    frames = sources.unique_frames(_raw(spark, source, max_files))
     rejected = (envelopes.with_admission(envelopes.decode(frames))
                 .where(~F.col("admitted"))
                 .select("msg_id", "received_at", "value", "reason"))
@@ -166,7 +158,7 @@ def run_flatten(spark: SparkSession, source: str, root: str, max_files: int | No
                 continuous: bool = False,
                 partitions: int | None = None) -> StreamingQuery:
     """Raw frames to flat trades, appended as rows and as one JSON message each."""
-    frames = sources.unique_frames(_raw(spark, source, max_files), COPY_WINDOW)
+    frames = sources.unique_frames(_raw(spark, source, max_files))
     flat = envelopes.flatten(envelopes.decode(frames))
     trades_path = os.path.join(root, "trades")
     messages_path = os.path.join(root, "messages")
@@ -201,7 +193,7 @@ def run_feed_ingest(spark: SparkSession, source: str, writes: DataFrame, root: s
     """The feed job: admit frames, publish them, quarantine rejects, keep daily highs/lows."""
     store_path = os.path.join(root, "store")
     stats_store.init_store(spark, writes, store_path)
-    frames = sources.unique_frames(_raw(spark, source, max_files), COPY_WINDOW)
+    frames = sources.unique_frames(_raw(spark, source, max_files))
     decoded = envelopes.with_admission(envelopes.decode(frames))
     published = os.path.join(root, "raw_topic")
     dead_letter = os.path.join(root, "dead_letter")
@@ -255,7 +247,7 @@ def run_extremes(spark: SparkSession, source: str, root: str, max_files: int | N
                  continuous: bool = False,
                  partitions: int | None = None) -> StreamingQuery:
     """Append every trade with its running daily high and low to a trade log."""
-    frames = sources.unique_frames(_raw(spark, source, max_files), COPY_WINDOW)
+    frames = sources.unique_frames(_raw(spark, source, max_files))
     log = trades_with_extremes(envelopes.flatten(envelopes.decode(frames)))
     writer = (log.writeStream.format("parquet")
               .option("checkpointLocation", os.path.join(root, "checkpoint_extremes"))
