@@ -81,3 +81,16 @@ def test_envelope_summary_credits_first_symbol(spark):
         "META", 633.88, 2, 10)
     assert (got[110].first_symbol, got[110].max_price, got[110].trades) == (None, 5.0, 2)
     assert (got[120].first_symbol, got[120].max_price) == ("B", None)
+
+
+def test_strings_and_trailing_text_are_told_apart(spark):
+    """Made-up frames: members that aren't strings, single quotes, and text after the object."""
+    rows = ['{"type":5,"data":[{"s":"A","p":1,"v":1,"t":1}]}', '{"type":"trade","data":[{"s":123,"p":1},{"s":{"x":1},"p":2},{"s":"B","p":3}]}',
+            "{'type':'trade'}", '{"type":"trade"} junk', '{"type":"trade"}{"type":"ping"}', ' {"type":"trade"}\n', '{"type":"trade","data":5}']
+    raw = spark.createDataFrame(list(enumerate(rows)), "msg_id bigint, value string")
+    found = {r.msg_id: r for r in envelopes.decode(raw).select("msg_id", "type", "corrupt", "has_type").collect()}
+    assert [found[i].type for i in range(7)] == [None, "trade", None, None, None, "trade", "trade"]
+    assert [found[i].corrupt for i in range(7)] == [False, False, True, True, True, False, False]
+    assert found[0].has_type
+    flat = envelopes.flat_trades(raw).orderBy("msg_id", "pos").collect()
+    assert [(r.msg_id, r.symbol, r.price) for r in flat] == [(0, "A", 1.0), (1, None, 1.0), (1, None, 2.0), (1, "B", 3.0)]

@@ -22,11 +22,20 @@ NO_DATA = "no_data"
 BAD_TRADE = "bad_trade"
 
 
+# JSON strings have double quotes.
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def _string(v: Column) -> Column:
+    """A JSON member's text if it is a string, else null."""
+    return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
+
+
 def _typed_trade(e: Column) -> Column:
     """A trade element read as text, as a typed struct (null stays null)."""
     return F.when(e.isNotNull(), F.struct(
         json_number(e["p"]).alias("p"),
-        e["s"].alias("s"),
+        _string(e["s"]).alias("s"),
         json_epoch_ms(e["t"]).alias("t"),
         json_number(e["v"]).alias("v"),
     ))
@@ -46,23 +55,26 @@ def decode(raw: DataFrame, value_col: str = "value") -> DataFrame:
 
     Adds ``type`` (the type member when it is a string), ``data`` (the trade
     array when data is an array, elements null when not objects), ``corrupt``
-    (the text is null, empty, not JSON or not a JSON object) and
+    (the text is null, empty, not one JSON object or followed by other text) and
     ``has_type`` (the object has a type member, even a null one). Trade
     fields stay text until ``flatten`` types them.
-    The JSON text is parsed once; the member list is read only for frames
-    whose type came out null, to tell a null type from a missing one.
+    The member list is read only for frames whose type came out null, to tell
+    a null type from a missing one. What follows an object shows when its
+    text is counted as the only element of an array.
     """
-    env = F.from_json(F.col(value_col), schemas.ENVELOPE_TEXT)
-    keys = F.json_object_keys(F.col(value_col))
-    parsed = raw.select("*", env.alias("_env"))
-    type_known = F.col("_env.type").isNotNull()
+    value = F.col(value_col)
+    env = F.from_json(value, schemas.ENVELOPE_TEXT, STRICT)
+    keys = F.map_keys(F.from_json(value, "map<string,string>", STRICT))
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+    parsed = raw.select("*", env.alias("_env"), _string(env["type"]).alias("_type"), alone.alias("_alone"))
+    type_known = F.col("_type").isNotNull()
     listed = parsed.select("*", F.when(~type_known, keys).alias("_keys"))
-    corrupt = ~type_known & F.col("_keys").isNull()
+    corrupt = ~F.col("_alone") | ~type_known & F.col("_keys").isNull()
     has_type = type_known | F.coalesce(F.array_contains("_keys", "type"), F.lit(False))
     return listed.select(
         *raw.columns,
         corrupt.alias("corrupt"),
-        F.when(~corrupt, F.col("_env.type")).alias("type"),
+        F.when(~corrupt, F.col("_type")).alias("type"),
         F.when(~corrupt, F.col("_env.data")).alias("data"),
         has_type.alias("has_type"))
 
@@ -122,7 +134,7 @@ def flatten(decoded: DataFrame, admitted_only: bool = True,
     return exploded.select(
         "msg_id",
         F.col("pos").cast("int").alias("pos"),
-        e["s"].alias("symbol"),
+        _string(e["s"]).alias("symbol"),
         json_number(e["p"]).alias("price"),
         json_number(e["v"]).alias("volume"),
         "trade_type",

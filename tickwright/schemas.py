@@ -15,15 +15,15 @@ RAW_MESSAGES = T.StructType([
 # The envelope as it is read from the JSON text. Trade fields are taken as
 # text first so that a quoted number, a fractional time or a number written
 # with an exponent can still be read; functions.columns turns them into typed
-# values.
+# values. Members that must be strings are taken as variants, which know.
 ENVELOPE_TEXT = T.StructType([
     T.StructField("data", T.ArrayType(T.StructType([
         T.StructField("p", T.StringType()),
-        T.StructField("s", T.StringType()),
+        T.StructField("s", T.VariantType()),
         T.StructField("t", T.StringType()),
         T.StructField("v", T.StringType()),
     ])), True),
-    T.StructField("type", T.StringType(), True),
+    T.StructField("type", T.VariantType(), True),
 ])
 
 # Typed view of the same envelope: a price that is not a JSON number reads as
