@@ -164,3 +164,15 @@ def test_shuffle_sizing_follows_input(spark, sf0001):
         assert 100 < size_shuffles(spark, 10 * 1024 ** 3) < 1_000
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_history_takes_only_new_arrivals_once_the_input_has_grown(spark, sf0001, tmp_path):
+    """The feed landed in two steps gives the history of the whole feed."""
+    feed, path = queries.Feed(spark, sf0001), str(tmp_path / "history")
+    middle = feed.raw.approxQuantile("msg_id", [0.5], 0.01)[0]
+    for name, rows in (("raw_messages", feed.raw.where(F.col("msg_id") <= middle)), ("quote_responses", feed.quotes)):
+        rows.write.parquet(str(tmp_path / "half" / f"{name}.parquet"))
+    half = queries.write_price_history(spark, str(tmp_path / "half"), path).count()
+    whole = queries.write_price_history(spark, sf0001, path).toPandas()
+    assert half < len(whole)
+    assert_frames_equal(whole, queries.price_history(spark, sf0001).toPandas())

@@ -118,8 +118,8 @@ def stat_key(day: Column | str, symbol: Column | str, field: Column | str) -> Co
 
 
 # A store key: eight digits, a dash, the symbol (which may hold dashes), a
-# dash and the field name.
-STAT_KEY_PATTERN = r"^([0-9]{8})-(.+)-(high|low|pc)$"
+# dash and the field name, with nothing after it, not even a line break.
+STAT_KEY_PATTERN = r"^([0-9]{8})-(.+)-(high|low|pc)(?!.)"
 
 
 def parse_stat_key(key: Column | str) -> dict[str, Column]:

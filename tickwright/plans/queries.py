@@ -134,6 +134,20 @@ def append_sink(spark: SparkSession, folder: str) -> DataFrame:
     return flat.select("msg_id", "pos", value.alias("value"))
 
 
+def write_append_sink(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the messages of :func:`append_sink` to a topic folder, and return what it holds."""
+    target = target or job_dir(spark, "messages")
+    writers.write_topic(append_sink(spark, folder), target)
+    return spark.read.parquet(target)
+
+
+def write_enriched_trades(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the enriched table, and return what was written."""
+    path = path or job_dir(spark, "enriched")
+    enriched_trades(spark, folder).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def watchlist(spark: SparkSession, folder: str) -> DataFrame:
     """Flat trades of watched symbols only."""
     feed = Feed(spark, folder)
@@ -265,15 +279,17 @@ def stats_upsert(spark: SparkSession, folder: str) -> DataFrame:
                               quotes.previous_close(feed.quotes))
 
 
-def write_stats_upsert(spark: SparkSession, folder: str, store_path: str) -> DataFrame:
+def write_stats_upsert(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Merge this run's daily extremes and previous closes into the stored table.
 
-    The store at ``store_path`` (day-partitioned Parquet) starts from the
+    The store at ``store_path`` (day-partitioned Parquet; by default a new
+    folder under the checkpoint root, as for all writers here) starts from the
     key-value write log when it does not exist yet; only days with new values
     are rewritten, and running the job again leaves the store as it is.
     Returns the stored table.
     """
     feed = Feed(spark, folder)
+    store_path = store_path or job_dir(spark, "store")
     stats_store.init_store(spark, feed.writes, store_path)
     stats_store.merge_into_store(spark, store_path,
                                  extremes.daily_extremes(feed.flat()).drop("trades"),
@@ -281,14 +297,18 @@ def write_stats_upsert(spark: SparkSession, folder: str, store_path: str) -> Dat
     return stats_store.read_store(spark, store_path)
 
 
-def write_previous_close_load(spark: SparkSession, folder: str, store_path: str,
-                              day: date | str) -> DataFrame:
+def write_previous_close_load(spark: SparkSession, folder: str, store_path: str | None = None,
+                              day: date | str | None = None) -> DataFrame:
     """The daily load: write run day ``day``'s good closes into the stored table.
 
     Other days are untouched and a rerun for the same day changes nothing.
-    Returns the store's rows for that day.
+    Without a day, the latest one in the quote responses is loaded. Returns
+    the store's rows for that day.
     """
     feed = Feed(spark, folder)
+    store_path = store_path or job_dir(spark, "store")
+    if day is None:
+        day = feed.quotes.agg(F.max("day")).first()[0]
     stats_store.init_store(spark, feed.writes, store_path)
     closes = quotes.previous_close(feed.quotes).where(F.col("day") == F.lit(day).cast("date"))
     stats_store.merge_into_store(spark, store_path, closes=closes)
@@ -400,7 +420,7 @@ def upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
     return serving.upsert_keyed(feed.board, latest)
 
 
-def publish_upsert(spark: SparkSession, folder: str, base: str) -> DataFrame:
+def publish_upsert(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Merge the latest rows into the keyed table kept at ``base`` and publish it.
 
     The table starts from the landed board. Each merge is written as a new
@@ -408,12 +428,13 @@ def publish_upsert(spark: SparkSession, folder: str, base: str) -> DataFrame:
     reader sees half a merge; merging the same input again gives the same
     table. Returns the published table.
     """
+    base = base or job_dir(spark, "keyed")
     current = writers.read_latest_snapshot(spark, base)
     if current is None:
         current = Feed(spark, folder).board
     merged = serving.upsert_keyed(current, latest_per_symbol(spark, folder))
     versions = [int(d.split("=")[1]) for d in writers.list_dirs(spark, base) if d.startswith("v=")]
-    path = writers.publish_snapshot(merged.checkpoint(eager=True), base, max(versions, default=0) + 1)
+    path = writers.publish_snapshot(merged, base, max(versions, default=0) + 1)
     return spark.read.parquet(path)
 
 
@@ -444,16 +465,22 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
     return serving.price_history(enriched_changelog(spark, folder))
 
 
-def write_price_history(spark: SparkSession, folder: str, path: str) -> DataFrame:
+def write_price_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Append this input's price history to the day-partitioned history at ``path``.
 
     Rows are stored under (day, run) partitions, the run named by the input's
-    highest msg_id, so running again over the same input replaces its own rows
-    and adds none. Returns the whole stored history.
+    highest msg_id. Only updates that arrived after the last stored run are
+    added: none by a rerun over the same input, the new ones once it has
+    grown. Returns the whole stored history.
     """
     feed = Feed(spark, folder)
     run = feed.raw.agg(F.max("msg_id")).first()[0]
-    history = serving.price_history(pipeline.enriched_changelog(feed.raw, feed.quotes, feed.blocks))
+    path = path or job_dir(spark, "history")
+    changes = pipeline.enriched_changelog(feed.raw, feed.quotes, feed.blocks)
+    if writers.list_dirs(spark, path):
+        done = spark.read.parquet(path).agg(F.max("run")).first()[0]
+        changes = changes.where(F.col("msg_id") > F.lit(done))
+    history = serving.price_history(changes)
     writers.write_partitioned(history.withColumn("run", F.lit(run).cast("long")), path, ["day", "run"])
     return spark.read.parquet(path).select("__time", "day", "symbol", "price")
 
