@@ -47,7 +47,7 @@ def _tail(text: str, window: int) -> int:
     return max((m.start() for m in _SURE.finditer(text)), default=0)
 
 
-def _head(text: str, window: int) -> int:
+def _head(text: str) -> int:
     """Where the first sure split of a text lies, or its end."""
     found = _SURE.search(text, 1)
     return found.start() if found else len(text)
@@ -59,7 +59,7 @@ def encode(encode_part, text: str, part: int = PART, window: int = WINDOW) -> li
         return encode_part(text)
     middle = len(text) // 2
     left, right = text[:middle], text[middle:]
-    cut, end = _tail(left, window), _head(right, window)
+    cut, end = _tail(left, window), _head(right)
     before, after = encode(encode_part, left, part, window), encode(encode_part, right, part, window)
     before = before[:len(before) - len(encode_part(left[cut:]))]
     return before + encode_part(left[cut:] + right[:end]) + after[len(encode_part(right[:end])):]
