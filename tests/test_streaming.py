@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_frames_equal
-from tickwright.operators import dedup, extremes, store
+from tickwright.operators import extremes, store
 from tickwright.plans import pipeline, queries
 from tickwright.sinks import writers
+from tickwright.sources import stream as sources
 from tickwright.sources import tables
 from tickwright.streaming import jobs
 
@@ -70,12 +71,27 @@ def test_quarantine(spark, sf0001, landed):
     assert_frames_equal(got, want)
 
 
-def test_dedup_final_state(spark, sf0001, landed):
+def test_dedup_updates_and_final_state(spark, sf0001, landed):
     root = run_in_two_steps(landed, lambda s, r: jobs.run_dedup(spark, s, r, max_files=1))
     updates = spark.read.parquet(os.path.join(root, "updates"))
-    cols = ["symbol", "price", "volume", "trade_type", "ts", "msg_id", "pos"]
-    got = jobs.final_per_key(updates, dedup.DEDUP_KEYS, cols).toPandas()
-    assert_frames_equal(got, queries.dedup_latest(spark, sf0001).toPandas())
+    assert_frames_equal(jobs.final_per_key(updates).toPandas(), queries.dedup_latest(spark, sf0001).toPandas())
+    want = queries.dedup_changelog(spark, sf0001)
+    assert_frames_equal(updates.select(want.columns).toPandas(), want.toPandas())
+
+
+def test_new_extremes(spark, sf0001, landed):
+    root = run_in_two_steps(landed, lambda s, r: jobs.run_new_extremes(spark, s, r, max_files=1))
+    got = spark.read.parquet(os.path.join(root, "new_extremes")).toPandas()
+    trades = (queries.flatten(spark, sf0001).withColumn("day", pipeline.day_of("ts"))
+              .select("msg_id", "day", "symbol", "price").dropna().toPandas().sort_values("msg_id"))
+    want, high, low = [], {}, {}
+    for (msg_id, day, symbol), prices in trades.groupby(["msg_id", "day", "symbol"])["price"]:
+        for field, kept, value, beats in (("high", high, prices.max(), float.__gt__), ("low", low, prices.min(), float.__lt__)):
+            before = kept.get((day, symbol))
+            if before is None or beats(float(value), before):
+                want.append((msg_id, day, symbol, field, value, before))
+                kept[day, symbol] = float(value)
+    assert_frames_equal(got, pd.DataFrame(want, columns=list(got.columns)))
 
 
 def test_extremes_per_trade_and_final(spark, sf0001, landed):
@@ -85,7 +101,7 @@ def test_extremes_per_trade_and_final(spark, sf0001, landed):
     assert_frames_equal(got, queries.running_extremes(spark, sf0001).toPandas())
 
 
-def test_main_job_keyed_table(spark, sf0001, landed):
+def test_main_job_outputs(spark, sf0001, landed):
     quotes_path = tables.table_path(sf0001, tables.QUOTE_RESPONSES)
     board = tables.read_latest_board(spark, sf0001)
     root = run_in_two_steps(landed, lambda s, r: jobs.run_enriched(
@@ -96,6 +112,40 @@ def test_main_job_keyed_table(spark, sf0001, landed):
     gauges = writers.read_latest_snapshot(spark, os.path.join(root, "gauges"))
     assert_frames_equal(gauges.select("metric", "symbol", "value").toPandas(),
                         queries.symbol_gauges(spark, sf0001).toPandas())
+    history = spark.read.parquet(os.path.join(root, "history"))
+    assert_frames_equal(history.select("__time", "day", "symbol", "price").toPandas(),
+                        queries.price_history(spark, sf0001).toPandas())
+    records = spark.read.parquet(os.path.join(root, "records"))
+    assert_frames_equal(records.select("msg_id", "pos", "record_key", "record_value").toPandas(),
+                        queries.upsert_records(spark, sf0001).toPandas())
+
+
+def test_main_job_from_the_latest_position(spark, sf0001, landed):
+    """Frames received before the first start count for nothing, also after a restart."""
+    started = "2026-02-12T00:00:00"
+    raw = tables.read_raw_messages(spark, sf0001)
+    later = raw.where(F.unix_micros("received_at") >= store.epoch_micros(started))
+    quote_rows = tables.read_quote_responses(spark, sf0001)
+    want = pipeline.enriched_changelog(later, quote_rows, pipeline.blocks_for(later))
+    quotes_path = tables.table_path(sf0001, tables.QUOTE_RESPONSES)
+    board = tables.read_latest_board(spark, sf0001)
+    root = run_in_two_steps(landed, lambda s, r: jobs.run_enriched(
+        spark, s, quotes_path, board, r, max_files=1, started=started))
+    got = jobs.read_records(spark.read.parquet(os.path.join(root, "records")))
+    assert_frames_equal(got.toPandas(), want.select(got.columns).toPandas())
+
+
+def test_kafka_options_and_arrival_order(spark):
+    """Made-up records of two partitions with equal offsets."""
+    assert sources.kafka_options("host:1", "raw")["startingOffsets"] == "earliest"
+    assert sources.kafka_options("host:1", "raw", "1970-01-01T00:00:05")["startingTimestamp"] == "5000"
+    records = spark.sql("""SELECT * FROM VALUES
+        (0, 7L, timestamp_millis(1000), encode('a', 'utf-8')), (1, 7L, timestamp_millis(1000), encode('b', 'utf-8')),
+        (1, 8L, timestamp_millis(1000), encode('c', 'utf-8')), (0, 8L, timestamp_millis(2000), encode('d', 'utf-8'))
+        AS r(partition, offset, timestamp, value)""")
+    rows = sources.frames_of_records(records).orderBy("msg_id").collect()
+    assert [r["value"] for r in rows] == list("abcd")
+    assert len({r["msg_id"] for r in rows}) == 4
 
 
 def test_feed_ingest_store_and_topic(spark, sf0001, landed):

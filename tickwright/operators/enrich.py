@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.columns import change, change_percent
+from tickwright.functions.columns import change, change_percent, utc_day_of_epoch_ms
 
 
 def attach_previous_close(rows: DataFrame, closes: DataFrame) -> DataFrame:
@@ -46,3 +46,19 @@ def finish(rows: DataFrame, missing: float | None = 0.0, extra: list[str] | None
         change("price", "previous_close").alias("price_change"),
         change_percent("price", "previous_close").alias("change_percentage"),
         "trade_type", "ts")
+
+
+def restated(updates: DataFrame, known: DataFrame) -> DataFrame:
+    """Enriched updates that went out with another previous close than they have now.
+
+    ``updates`` carry ``received_at``; ``known`` has each (day, symbol)'s good
+    closes with their request times. What went out is the latest close
+    requested by then, 0.0 without one.
+    """
+    timed = updates.where(F.col("ts").isNotNull()).withColumn("day", utc_day_of_epoch_ms("ts"))
+    by_then = F.filter("known", lambda c: c["requested_at"] <= F.col("received_at"))
+    return (timed.join(known, on=["day", "symbol"], how="left")
+            .withColumn("published_close", F.coalesce(F.array_max(by_then)["pc"], F.lit(0.0)))
+            .where(F.col("published_close") != F.col("previous_close"))
+            .select("msg_id", "pos", "symbol", "ts", "published_close", "previous_close",
+                    "price_change", "change_percentage"))

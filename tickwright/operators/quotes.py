@@ -8,7 +8,7 @@ reads one response per watched symbol; retries and late corrections mean a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright import schemas
@@ -66,6 +66,32 @@ def previous_close_stop_on_bad(quotes: DataFrame) -> DataFrame:
             .agg(F.max_by("pc", _latest(["requested_at", "quote_id"])).alias("previous_close")))
 
 
+def closes_known(quotes: DataFrame) -> DataFrame:
+    """Per (day, symbol), all good closes with their request times: a few, one a retry or correction."""
+    good = with_validation(quotes).where(F.col("reason").isNull())
+    return (good.groupBy("day", "symbol")
+            .agg(F.collect_list(F.struct("requested_at", "quote_id", "pc")).alias("known")))
+
+
+def quote_retry_report(quotes: DataFrame) -> DataFrame:
+    """Per run day and status: responses rejected for rate limits or server errors, and their retries.
+
+    A retry is a later response for the same day and symbol; a response is
+    recovered by its first good retry, and waits until that one was requested.
+    """
+    later = (Window.partitionBy("day", "symbol").orderBy("requested_at", "quote_id")
+             .rowsBetween(1, Window.unboundedFollowing))
+    good_at = F.when(F.col("reason").isNull(), F.unix_micros("requested_at"))
+    marked = with_validation(quotes).select(
+        "day", "status", F.count("*").over(later).alias("retries"),
+        ((F.min(good_at).over(later) - F.unix_micros("requested_at")) / 1e6).alias("wait"))
+    rejected = marked.where((F.col("status") == 429) | F.col("status").between(500, 599))
+    return rejected.groupBy("day", "status").agg(
+        F.count("*").alias("rejected"), F.count_if(F.col("retries") > 0).alias("retried"),
+        F.count("wait").alias("recovered"), F.avg("wait").alias("avg_wait_seconds"),
+        F.max("wait").alias("max_wait_seconds"))
+
+
 def quote_rejections(quotes: DataFrame) -> DataFrame:
     """Responses that fail validation, with the reason."""
     return (with_validation(quotes).where(F.col("reason").isNotNull())

@@ -2,7 +2,7 @@
 
 A running maximum per symbol over arrival order is naturally a window
 partitioned by symbol, but then every trade of a hot symbol is sorted in one
-task. Here arrival order is cut into blocks of consecutive ``msg_id`` values:
+task. Here arrival order is cut into blocks of about as many frames each:
 
 * inside a block, a window partitioned by (key, block) gives the running value;
 * per (key, block) an ordinary aggregate gives the block's value, and a
@@ -33,34 +33,37 @@ DEFAULT_FRAMES_PER_BLOCK = 250_000
 
 @dataclass(frozen=True)
 class ArrivalBlocks:
-    """Cuts msg_id into consecutive blocks of about ``frames_per_block`` frames."""
+    """Cuts arrival order into blocks of about as many frames each, at the given msg_ids."""
 
-    low: int
-    width: int
-    count: int
+    cuts: tuple[int, ...] = ()
+
+    @property
+    def count(self) -> int:
+        return len(self.cuts) + 1
 
     def block(self, msg_id: Column | str = "msg_id") -> Column:
+        """How many cuts lie at or below a msg_id, by binary search."""
         col = F.col(msg_id) if isinstance(msg_id, str) else msg_id
-        if self.count <= 1:
-            return F.lit(0).cast("long")
-        return F.floor(F.try_subtract(col, F.lit(self.low)) / F.lit(self.width)).cast("long")
+        if not self.cuts:
+            return F.lit(0)
+        cuts = F.lit(list(self.cuts))
+        steps = F.lit([2 ** i for i in reversed(range(len(self.cuts).bit_length()))])
+        return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+            F.get(cuts, at + step - 1) <= col, at + step).otherwise(at))
 
 
 def arrival_blocks(frames: DataFrame, frames_per_block: int = DEFAULT_FRAMES_PER_BLOCK,
                    msg_id: str = "msg_id") -> ArrivalBlocks:
-    """Measure the msg_id range of a frame table and size the blocks.
+    """Cut a frame table at approximate quantiles of its msg_ids.
 
-    One aggregate over a single column; its result is three numbers.
+    Reads a single column; what comes back is one number a block.
     """
-    row = frames.agg(F.min(msg_id).alias("lo"), F.max(msg_id).alias("hi"),
-                     F.count(msg_id).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
-        return ArrivalBlocks(0, 1, 1)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    count = max(1, -(-n // max(1, frames_per_block)))
-    width = max(1, -(-(hi - lo + 1) // count))
-    count = max(1, -(-(hi - lo + 1) // width))
-    return ArrivalBlocks(lo, width, count)
+    blocks = -(-frames.select(msg_id).count() // max(1, frames_per_block))
+    if blocks <= 1:
+        return ArrivalBlocks()
+    shares = [i / blocks for i in range(1, blocks)]
+    cuts = frames.agg(F.percentile_approx(msg_id, shares, max(10_000, 20 * blocks))).first()[0]
+    return ArrivalBlocks(tuple(sorted(set(cuts or []))))
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.columns import epoch_ms_to_timestamp, utc_day_of_epoch_ms
@@ -98,3 +98,12 @@ def daily_symbol_board(enriched: DataFrame) -> DataFrame:
             .groupBy(utc_day_of_epoch_ms("ts").alias("day"), "symbol")
             .agg(last.alias("_l"), F.count("*").alias("trades"))
             .select("day", "symbol", *[F.col(f"_l.{c}").alias(c) for c in cols], "trades"))
+
+
+def daily_movers(board: DataFrame, k: int = 10) -> DataFrame:
+    """Per day, the ``k`` symbols of the board that rose most ('up') and fell most ('down')."""
+    change = F.col("change_percentage")
+    sides = board.where(change != 0).withColumn("side", F.when(change > 0, "up").otherwise("down"))
+    order = Window.partitionBy("day", "side").orderBy(F.abs(change).desc(), "symbol")
+    return (sides.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("day", "side", "rank", "symbol", "price", "previous_close", "change_percentage"))

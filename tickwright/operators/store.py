@@ -125,3 +125,16 @@ def load_previous_closes(stored: DataFrame, closes: DataFrame, day) -> DataFrame
     merged = old.join(new, on=["day", "symbol"], how="full_outer")
     return merged.select("day", "symbol", "high", "low",
                          F.coalesce("_npc", "previous_close").alias("previous_close"))
+
+
+def store_audit(stored: DataFrame, extremes: DataFrame, closes: DataFrame) -> DataFrame:
+    """Statistics whose stored and recomputed numbers differ, or that only one side has."""
+    computed = (extremes.select("day", "symbol", F.col("high").alias("_high"), F.col("low").alias("_low"))
+                .join(closes.select("day", "symbol", F.col("previous_close").alias("_pc")),
+                      on=["day", "symbol"], how="full_outer"))
+    both = stored.join(computed, on=["day", "symbol"], how="full_outer")
+    pairs = F.array(*[
+        F.struct(F.lit(field).alias("field"), F.col(old).alias("stored"), F.col(new).alias("computed"))
+        for field, old, new in (("high", "high", "_high"), ("low", "low", "_low"), ("pc", "previous_close", "_pc"))])
+    return (both.select("day", "symbol", F.explode(pairs).alias("p")).select("day", "symbol", "p.*")
+            .where(~F.col("stored").eqNullSafe(F.col("computed"))))

@@ -42,8 +42,8 @@ class EnrichOptions:
     float32: bool = False
 
 
-def flat_trades(raw: DataFrame, float32: bool = False) -> DataFrame:
-    flat = envelopes.flatten(envelopes.decode(raw))
+def flat_trades(raw: DataFrame, float32: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    flat = envelopes.flatten(envelopes.decode(raw), keep=keep)
     if float32:
         flat = (flat.withColumn("price", F.col("price").cast("float"))
                 .withColumn("volume", F.col("volume").cast("float"))
@@ -68,7 +68,8 @@ def winners(flat: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return dedup.handle_nulls(dedup.keep_latest(present, columns=columns))
 
 
-def _enrich_rows(rows: DataFrame, quote_rows: DataFrame, options: EnrichOptions) -> DataFrame:
+def _enrich_rows(rows: DataFrame, quote_rows: DataFrame, options: EnrichOptions,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows with day, high and low: previous close, fills and changes."""
     closes = quotes.previous_close(quote_rows)
     if options.float32:
@@ -76,7 +77,7 @@ def _enrich_rows(rows: DataFrame, quote_rows: DataFrame, options: EnrichOptions)
     joined = enrich.attach_previous_close(rows, closes)
     if options.float32:
         return _finish_float32(joined)
-    return enrich.finish(joined, missing=options.missing, extra=["msg_id", "pos"])
+    return enrich.finish(joined, missing=options.missing, extra=["msg_id", "pos", *keep])
 
 
 def enrich_trades(rows: DataFrame, flat: DataFrame, quote_rows: DataFrame,
@@ -141,23 +142,33 @@ def enriched_trades(raw: DataFrame, quote_rows: DataFrame, blocks: ArrivalBlocks
 
 
 def enriched_changelog(raw: DataFrame, quote_rows: DataFrame, blocks: ArrivalBlocks,
-                       options: EnrichOptions = EnrichOptions()) -> DataFrame:
+                       options: EnrichOptions = EnrichOptions(),
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Every update keep-latest dedup emits, null-filtered and enriched.
 
+    ``keep`` names frame columns (such as ``received_at``) to carry along with
+    the default extremes.
+
     One decode: running extremes for every trade, then the update log over
     them, keeping the values of each emitted trade.
     """
-    flat = flat_trades(raw, options.float32)
+    flat = flat_trades(raw, options.float32, keep)
     if options.extremes == "literal":
         log = dedup.dedup_changelog(flat, blocks)
         present = log.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()
                             & F.col("volume").isNotNull())
         return enrich_trades(present, flat, quote_rows, blocks, options)
     running = extremes.with_running_extremes(flat, blocks)
-    log = dedup.dedup_changelog(running, blocks, columns=dedup.FLAT_COLUMNS + ["day", "high", "low"])
+    log = dedup.dedup_changelog(running, blocks, columns=dedup.FLAT_COLUMNS + ["day", "high", "low", *keep])
     present = log.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()
                         & F.col("volume").isNotNull())
-    return _enrich_rows(present, quote_rows, options)
+    return _enrich_rows(present, quote_rows, options, keep)
+
+
+def price_updates(flat: DataFrame, blocks: ArrivalBlocks) -> DataFrame:
+    """The updates of :func:`enriched_changelog` without the statistics, which a price chart leaves out."""
+    present = flat.where(F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("volume").isNotNull())
+    return dedup.dedup_changelog(present, blocks)
 
 
 def day_of(ts_col: str = "ts"):

@@ -255,6 +255,11 @@ def quote_rejections(spark: SparkSession, folder: str) -> DataFrame:
     return quotes.quote_rejections(Feed(spark, folder).quotes)
 
 
+def quote_retry_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run day and status: rejected responses, how many a retry recovered, and the wait."""
+    return quotes.quote_retry_report(Feed(spark, folder).quotes)
+
+
 def stat_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Store keys split into day, symbol and field."""
     return store.stat_keys(Feed(spark, folder).writes)
@@ -315,6 +320,13 @@ def write_previous_close_load(spark: SparkSession, folder: str, store_path: str
     return stats_store.read_store(spark, store_path).where(F.col("day") == F.lit(day).cast("date"))
 
 
+def store_audit(spark: SparkSession, folder: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Stored highs, lows and closes that differ from those of the feed and the quotes."""
+    feed = Feed(spark, folder)
+    return store.store_audit(store.store_snapshot(feed.writes, as_of), extremes.daily_extremes(feed.flat()),
+                             quotes.previous_close(feed.quotes))
+
+
 def stats_to_kv(spark: SparkSession, folder: str) -> DataFrame:
     """The merged statistics in the key-value layout."""
     return store.stats_to_kv(stats_upsert(spark, folder))
@@ -399,6 +411,11 @@ def daily_symbol_board(spark: SparkSession, folder: str) -> DataFrame:
         pipeline.enriched_with_arrival(feed.raw, feed.quotes, feed.blocks))
 
 
+def daily_movers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per day, the symbols that rose and fell most against their previous close."""
+    return serving.daily_movers(daily_symbol_board(spark, folder), k)
+
+
 def latest_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed table: per symbol, the enriched row that arrived last."""
     feed = Feed(spark, folder)
@@ -455,14 +472,29 @@ def enriched_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.enriched_changelog(feed.raw, feed.quotes, feed.blocks)
 
 
+def restate_previous_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched updates that went out before their previous close was loaded or corrected."""
+    feed = Feed(spark, folder)
+    updates = pipeline.enriched_changelog(feed.raw, feed.quotes, feed.blocks, keep=("received_at",))
+    return enrich.restated(updates, quotes.closes_known(feed.quotes))
+
+
+def write_restated_closes(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the corrections of :func:`restate_previous_closes`; a rerun replaces them."""
+    path = path or job_dir(spark, "restated")
+    restate_previous_closes(spark, folder).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def upsert_records(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed topic's records: JSON key and JSON value per enriched update."""
     return serving.upsert_records(enriched_changelog(spark, folder))
 
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The chart's price history from the enriched updates."""
-    return serving.price_history(enriched_changelog(spark, folder))
+    """The chart's price history: every update with a time."""
+    feed = Feed(spark, folder)
+    return serving.price_history(pipeline.price_updates(feed.flat(), feed.blocks))
 
 
 def write_price_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -476,7 +508,7 @@ def write_price_history(spark: SparkSession, folder: str, path: str | None = Non
     feed = Feed(spark, folder)
     run = feed.raw.agg(F.max("msg_id")).first()[0]
     path = path or job_dir(spark, "history")
-    changes = pipeline.enriched_changelog(feed.raw, feed.quotes, feed.blocks)
+    changes = pipeline.price_updates(feed.flat(), feed.blocks)
     if writers.list_dirs(spark, path):
         done = spark.read.parquet(path).agg(F.max("run")).first()[0]
         changes = changes.where(F.col("msg_id") > F.lit(done))
@@ -487,13 +519,21 @@ def write_price_history(spark: SparkSession, folder: str, path: str | None = Non
 
 def price_series(spark: SparkSession, folder: str,
                  symbols: Sequence[str] = ("ORVN",)) -> DataFrame:
-    """Price over time for chosen symbols, one column per symbol."""
-    return serving.price_series(price_history(spark, folder), symbols)
+    """Price over time for chosen symbols, one column per symbol.
+
+    Only their trades are deduplicated; the symbol is part of the dedup key.
+    """
+    feed = Feed(spark, folder)
+    chosen = feed.flat().where(F.col("symbol").isin(list(symbols)))
+    return serving.price_series(
+        serving.price_history(pipeline.price_updates(chosen, feed.blocks)), symbols)
 
 
 def symbol_gauges(spark: SparkSession, folder: str) -> DataFrame:
     """Last price and last volume per symbol as gauge rows."""
-    return serving.symbol_gauges(latest_per_symbol(spark, folder))
+    kept = pipeline.winners(Feed(spark, folder).flat())
+    last = F.max_by(F.struct("price", "volume"), F.struct("msg_id", "pos"))
+    return serving.symbol_gauges(kept.groupBy("symbol").agg(last.alias("l")).select("symbol", "l.*"))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,12 +50,12 @@ def write_topic(df: DataFrame, target: str, kafka_bootstrap: str | None = None,
     For a folder the records are written as Parquet, in ``ordered_by`` order
     when given, replacing earlier output of the same run.
     """
+    out = df.orderBy(ordered_by) if ordered_by else df
     if kafka_bootstrap:
         cols = [c for c in ("key", "value") if c in df.columns]
-        (df.selectExpr(*[f"CAST({c} AS STRING) AS {c}" for c in cols]).write.format("kafka")
+        (out.selectExpr(*[f"CAST({c} AS STRING) AS {c}" for c in cols]).write.format("kafka")
          .option("kafka.bootstrap.servers", kafka_bootstrap).option("topic", target).save())
         return
-    out = df.orderBy(ordered_by) if ordered_by else df
     out.write.mode("overwrite").parquet(target)
 
 

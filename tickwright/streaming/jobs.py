@@ -9,22 +9,20 @@ all available input (``continuous=True`` keeps it running); the query
 functions of (spark, folder) run a job to completion in a fresh folder under
 the checkpoint root and return its result table.
 
-Layout of the main job, following the number of stateful steps:
-
-1. frames -> copies dropped -> trades -> running daily extremes, keyed by
-   (day, symbol) in a state function -> append-only trade log;
-2. trade log -> keep-latest dedup (a built-in update-mode aggregate held in
-   the RocksDB state store) -> per batch: enrichment with the previous closes
-   as loaded so far, keyed-table snapshot, topic records, gauges, history.
-
-A micro-batch folds several updates of one dedup key into its latest one,
-as any update-mode aggregate does; the keyed table and gauges do not depend
-on it, the update log and history list one update per key and batch.
+The main job is one query, so its micro-batches may have any size: frames,
+copies dropped -> trades -> running daily extremes, kept per (day, symbol) ->
+every update of the keep-latest dedup (keys in buckets, one entry a key in the
+RocksDB state store) -> per batch: enrichment with the previous closes as
+loaded so far, topic records, history, keyed-table snapshot, gauges.
+
+Every update is passed on once, whatever the sizes of the micro-batches, so
+records and history equal what the batch jobs return.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +33,17 @@ from tickwright.functions.columns import utc_day_of_epoch_ms
 from tickwright.operators import dedup, enrich, envelopes, extremes, quotes, serving, store
 from tickwright.operators.scan import Running, arrival_blocks, running_by_arrival
 from tickwright.schemas import ENRICHED_COLUMNS
-from tickwright.session import job_dir, ship_package, shuffle_partitions_for
+from tickwright.session import job_dir, shuffle_partitions_for
 from tickwright.sinks import stats_store, writers
 from tickwright.sources import stream as sources
 from tickwright.sources import tables
-from tickwright.streaming.state import EXTREMES_OUT, EXTREMES_STATE, running_extremes_state
+from tickwright.streaming.state import (
+    EXTREMES_OUT, EXTREMES_STATE, NEW_EXTREMES_OUT, NO_TIME, UpdateLog, new_extremes_state,
+    running_extremes_state,
+)
+
+ENRICHED_TYPES = {"symbol": "string", "trade_type": "string", "ts": "bigint"}
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _start(writer, continuous: bool, spark: SparkSession | None = None,
@@ -47,19 +51,23 @@ def _start(writer, continuous: bool, spark: SparkSession | None = None,
     """Start a query; ``partitions`` sets its shuffle and state partitions.
 
     A stream takes the session's settings when it starts and fixes its state
-    partitions in its checkpoint, so the session setting is only changed
-    around the start.
+    partitions and state store in its checkpoint, so the session's settings
+    are only changed around the start.
     """
     trigger = ({"processingTime": "10 seconds"} if continuous else {"availableNow": True})
-    wanted = partitions
-    if spark is None or not wanted:
+    if spark is None:
         return writer.trigger(**trigger).start()
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    wanted = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         return writer.trigger(**trigger).start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _finish(query: StreamingQuery, continuous: bool) -> StreamingQuery:
@@ -89,15 +97,27 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, extra: list[str] | Non
     writers.write_partitioned(out, path, (extra or []) + ["batch_id"])
 
 
-def _raw(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+def _kafka_address(address: str) -> tuple[str, str]:
+    """Servers and topic of ``kafka://host:port[,host:port]/topic``."""
+    servers, _, topic = address.removeprefix("kafka://").partition("/")
+    return servers, topic
+
+
+def _raw(spark: SparkSession, source: str, max_files: int | None,
+         started: datetime | str | None = None) -> DataFrame:
     """The raw stream: ``kafka://host:port[,host:port]/topic`` or a landed path.
 
-    For Kafka, ``max_files`` caps the records per micro-batch instead.
+    For Kafka, ``max_files`` caps the records per micro-batch instead. Frames
+    received before ``started`` are skipped.
     """
     if source.startswith("kafka://"):
-        servers, _, topic = source[len("kafka://"):].partition("/")
-        return sources.raw_kafka_stream(spark, servers, topic, max_offsets_per_trigger=max_files)
-    return sources.raw_file_stream(spark, source, max_files)
+        stream = sources.raw_kafka_stream(spark, *_kafka_address(source), started=started,
+                                          max_offsets_per_trigger=max_files)
+    else:
+        stream = sources.raw_file_stream(spark, source, max_files)
+    if started is None:
+        return stream
+    return stream.where(F.unix_micros("received_at") >= F.lit(store.epoch_micros(started)))
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -229,18 +249,10 @@ def feed_ingest(spark: SparkSession, folder: str, work_dir: str | None = None) -
 def trades_with_extremes(flat: DataFrame) -> DataFrame:
     """Streaming trades with their running daily high and low.
 
-    Trades with a symbol and a time go through the state function keyed by
-    (day, symbol); the others carry null extremes.
+    Trades without a symbol or a time carry null extremes.
     """
-    ship_package(flat.sparkSession)
-    timed = flat.withColumn("day", utc_day_of_epoch_ms("ts"))
-    keyed = timed.where(F.col("symbol").isNotNull() & F.col("day").isNotNull())
-    other = (timed.where(F.col("symbol").isNull() | F.col("day").isNull())
-             .withColumn("high", F.lit(None).cast("double"))
-             .withColumn("low", F.lit(None).cast("double")))
-    running = keyed.groupBy("day", "symbol").applyInPandasWithState(
+    return flat.withColumn("day", utc_day_of_epoch_ms("ts")).groupBy("day", "symbol").applyInPandasWithState(
         running_extremes_state, EXTREMES_OUT, EXTREMES_STATE, "append", GroupStateTimeout.NoTimeout)
-    return running.unionByName(other.select(*[f.name for f in EXTREMES_OUT.fields]))
 
 
 def run_extremes(spark: SparkSession, source: str, root: str, max_files: int | None = None,
@@ -267,44 +279,74 @@ def stream_extremes(spark: SparkSession, folder: str, work_dir: str | None = Non
                  F.count("*").alias("trades")))
 
 
+def run_new_extremes(spark: SparkSession, source: str, root: str, max_files: int | None = None,
+                     continuous: bool = False, partitions: int | None = None) -> StreamingQuery:
+    """Append a row for every frame that sets a symbol's new daily high or low."""
+    frames = sources.unique_frames(_raw(spark, source, max_files))
+    priced = (envelopes.flatten(envelopes.decode(frames))
+              .select("msg_id", utc_day_of_epoch_ms("ts").alias("day"), "symbol", "price").dropna())
+    news = priced.groupBy("day", "symbol").applyInPandasWithState(
+        new_extremes_state, NEW_EXTREMES_OUT, EXTREMES_STATE, "append", GroupStateTimeout.NoTimeout)
+    writer = (news.writeStream.format("parquet")
+              .option("checkpointLocation", os.path.join(root, "checkpoint"))
+              .option("path", os.path.join(root, "new_extremes")))
+    return _finish(_start(writer, continuous, spark, partitions), continuous)
+
+
+def new_extremes_stream(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Every new daily high and low as it happened, for price alerts."""
+    root = _root(spark, "new_extremes_stream", work_dir)
+    run_new_extremes(spark, _raw_path(folder), root, partitions=_partitions(spark, folder))
+    return spark.read.parquet(os.path.join(root, "new_extremes"))
+
+
 # Keep-latest dedup on a stream
 
 
-def latest_per_key_stream(flat: DataFrame) -> DataFrame:
-    """Update-mode keep-latest dedup: emits each touched key's current winner."""
-    return dedup.keep_latest(flat, columns=list(flat.columns))
+BUCKETS_PER_PARTITION = 4
+
+
+def dedup_updates(trades: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The stream of updates that keep-latest dedup emits, each once.
+
+    Keys are spread by hash over a fixed number of buckets (``partitions``
+    must stay the same for one checkpoint, as the state's partitions must).
+    """
+    spark = trades.sparkSession
+    buckets = BUCKETS_PER_PARTITION * (partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Adding 0.0 turns -0.0 into 0.0, which Spark groups together.
+    key = F.to_json(F.struct("symbol", (F.col("price") + 0.0).alias("price"),
+                             (F.col("volume") + 0.0).alias("volume")))
+    # A time column without nulls reaches Python as whole numbers.
+    timed = trades.withColumn("time", F.coalesce("ts", F.lit(NO_TIME))).drop("ts")
+    keyed = (timed.withColumn("dedup_key", key)
+             .withColumn("bucket", F.pmod(F.xxhash64("dedup_key"), F.lit(buckets))))
+    updates = keyed.groupBy("bucket").transformWithStateInPandas(
+        UpdateLog(timed.columns), timed.schema, "Append", "None")
+    return updates.withColumn("ts", F.nullif("time", F.lit(NO_TIME))).select(*trades.columns)
 
 
 def run_dedup(spark: SparkSession, source: str, root: str, max_files: int | None = None,
               continuous: bool = False,
               partitions: int | None = None) -> StreamingQuery:
-    frames = _raw(spark, source, max_files)
-    flat = envelopes.flatten(envelopes.decode(frames))
-    winners = latest_per_key_stream(flat)
-    path = os.path.join(root, "updates")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, path, batch_id)
-
-    writer = (winners.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", os.path.join(root, "checkpoint")))
+    """Append every update of the keep-latest dedup to an update log."""
+    flat = envelopes.flatten(envelopes.decode(_raw(spark, source, max_files)))
+    writer = (dedup_updates(flat, partitions).writeStream.format("parquet")
+              .option("checkpointLocation", os.path.join(root, "checkpoint"))
+              .option("path", os.path.join(root, "updates")))
     return _finish(_start(writer, continuous, spark, partitions), continuous)
 
 
-def final_per_key(updates: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """The last emitted row of each key across micro-batches."""
-    row = F.struct(*[F.col(c) for c in columns])
-    return (updates.groupBy(*keys).agg(F.max_by(row, F.col("batch_id")).alias("_r"))
-            .select(*[F.col(f"_r.{c}").alias(c) for c in columns]))
+def final_per_key(updates: DataFrame) -> DataFrame:
+    """The dedup's final state: each key's last update."""
+    return dedup.dedup_latest(updates)
 
 
 def stream_dedup(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """The final dedup state after streaming the whole raw topic."""
     root = _root(spark, "stream_dedup", work_dir)
     run_dedup(spark, _raw_path(folder), root, partitions=_partitions(spark, folder))
-    updates = spark.read.parquet(os.path.join(root, "updates"))
-    cols = ["symbol", "price", "volume", "trade_type", "ts", "msg_id", "pos"]
-    return final_per_key(updates, dedup.DEDUP_KEYS, cols)
+    return final_per_key(spark.read.parquet(os.path.join(root, "updates")))
 
 
 # Bounded keep-latest dedup
@@ -386,17 +428,19 @@ def _arrival_order():
 
 def run_enriched(spark: SparkSession, source: str, quotes_path: str, board: DataFrame, root: str,
                  max_files: int | None = None, continuous: bool = False,
-                 partitions: int | None = None) -> list[StreamingQuery]:
-    """Start both queries of the main job; without ``continuous`` run them to the end.
+                 partitions: int | None = None, started: datetime | str | None = None,
+                 topic: str | None = None) -> StreamingQuery:
+    """Start the main job; without ``continuous`` run it to the end.
 
     The previous closes are re-read in every batch, so each day's load is
-    seen as soon as it lands.
+    seen as soon as it lands. With ``started``, the moment of the job's first
+    start, the job begins at the topic's latest position of that moment;
+    restarts go on from the checkpoint. ``topic``
+    (``kafka://host:port[,host:port]/topic``) also sends the records there.
     """
-    first = run_extremes(spark, source, root, max_files, continuous, partitions)
-    log = (spark.readStream.schema(EXTREMES_OUT).parquet(os.path.join(root, "trade_log"))
-           .where(F.col("symbol").isNotNull() & F.col("price").isNotNull()
-                  & F.col("volume").isNotNull()))
-    winners = dedup.keep_latest(log, columns=[f.name for f in EXTREMES_OUT.fields])
+    frames = sources.unique_frames(_raw(spark, source, max_files, started))
+    log = trades_with_extremes(envelopes.flatten(envelopes.decode(frames)))
+    present = log.where(F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("volume").isNotNull())
     keyed_base = os.path.join(root, "keyed")
     latest_base = os.path.join(root, "latest")
     records_path = os.path.join(root, "records")
@@ -408,7 +452,12 @@ def run_enriched(spark: SparkSession, source: str, quotes_path: str, board: Data
         closes = quotes.previous_close(session.read.parquet(quotes_path))
         updates = enrich.finish(enrich.attach_previous_close(batch, closes),
                                 extra=["msg_id", "pos"]).persist()
-        _write_batch(serving.upsert_records(updates), records_path, batch_id)
+        records = serving.upsert_records(updates)
+        _write_batch(records, records_path, batch_id)
+        if topic:
+            servers, name = _kafka_address(topic)
+            writers.write_topic(records.withColumnsRenamed({"record_key": "key", "record_value": "value"}),
+                                name, servers, ordered_by="msg_id")
         _write_batch(serving.price_history(updates), history_path, batch_id, ["day"])
         cols = ENRICHED_COLUMNS + ["msg_id", "pos"]
         # Micro-batch ids run without gaps, so the state before this batch is
@@ -427,17 +476,17 @@ def run_enriched(spark: SparkSession, source: str, quotes_path: str, board: Data
         writers.publish_snapshot(serving.symbol_gauges(latest), gauges_base, batch_id)
         updates.unpersist()
 
-    writer = (winners.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", os.path.join(root, "checkpoint_enrich")))
-    second = _finish(_start(writer, continuous, spark, partitions), continuous)
-    return [first, second]
+    writer = (dedup_updates(present, partitions).writeStream.foreachBatch(write)
+              .option("checkpointLocation", os.path.join(root, "checkpoint")))
+    return _finish(_start(writer, continuous, spark, partitions), continuous)
 
 
-def _run_main(spark: SparkSession, folder: str, name: str, work_dir: str | None) -> str:
+def _run_main(spark: SparkSession, folder: str, name: str, work_dir: str | None,
+              started: datetime | str | None = None) -> str:
     root = _root(spark, name, work_dir)
     run_enriched(spark, _raw_path(folder), tables.table_path(folder, tables.QUOTE_RESPONSES),
                  tables.read_latest_board(spark, folder), root,
-                 partitions=_partitions(spark, folder))
+                 partitions=_partitions(spark, folder), started=started)
     return root
 
 
@@ -463,3 +512,16 @@ def stream_price_history(spark: SparkSession, folder: str, work_dir: str | None
     """The price history appended by the main streaming job, stored by day."""
     root = _run_main(spark, folder, "stream_price_history", work_dir)
     return spark.read.parquet(os.path.join(root, "history")).select("__time", "day", "symbol", "price")
+
+
+def read_records(records: DataFrame) -> DataFrame:
+    """The processed topic's records as typed rows, one a record."""
+    fields = ", ".join(f"{c} {ENRICHED_TYPES.get(c, 'double')}" for c in ENRICHED_COLUMNS)
+    return records.select(F.from_json("record_value", fields).alias("r")).select("r.*")
+
+
+def enriched_topic_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
+                          started: datetime | str = "2026-02-09T00:00:00") -> DataFrame:
+    """The processed topic, read back, of the main job first started at ``started``."""
+    root = _run_main(spark, folder, "enriched_topic_stream", work_dir, started)
+    return read_records(spark.read.parquet(os.path.join(root, "records")))
