@@ -84,34 +84,19 @@ def missing_previous_close(enriched_nulls: DataFrame, listings: DataFrame) -> Da
                     F.coalesce(F.col("_listed"), F.lit(False)).alias("listed")))
 
 
-# Days whose distinct count is estimated below this are counted exactly, so
-# small days are exact whatever the sketch's error.
-EXACT_BELOW = 2_000
+def distinct_trades_per_day(flat: DataFrame) -> DataFrame:
+    """Per UTC day, how many distinct (symbol, price, volume) traded, and in how many trades.
 
-
-def approx_distinct_trades(flat: DataFrame, lg_config_k: int = 16) -> DataFrame:
-    """Per UTC day, an estimated count of distinct (symbol, price, volume).
-
-    A HyperLogLog sketch per day over a 64-bit hash of the key (2^16 buckets,
-    relative standard error about 0.4%), merged across tasks; days estimated
-    under a few thousand are counted exactly, so small days are exact
-    whatever the sketch's error. ``trades`` is the exact number of trades.
+    Landed copies must be taken out for the second number, which moves every
+    trade anyway, so the first is counted exactly too rather than estimated.
     """
     rows = (flat.where(F.col("symbol").isNotNull() & F.col("price").isNotNull()
                        & F.col("volume").isNotNull() & F.col("ts").isNotNull())
             .select("msg_id", "pos", "symbol", "price", "volume",
                     utc_day_of_epoch_ms("ts").alias("day")))
-    key = F.xxhash64("symbol", "price", "volume")
-    counted = (rows.dropDuplicates(["msg_id", "pos"]).groupBy("day")
-               .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).alias("estimate"),
-                    F.count("*").alias("trades")))
-    small = counted.where(F.col("estimate") < EXACT_BELOW).select("day")
-    exact = (rows.join(small, on="day", how="left_semi")
-             .select("day", "symbol", "price", "volume").distinct()
-             .groupBy("day").agg(F.count("*").alias("exact")))
-    return (counted.join(exact, on="day", how="left")
-            .select("day", F.coalesce("exact", "estimate").cast("long").alias("distinct_trades"),
-                    "trades"))
+    return (rows.dropDuplicates(["msg_id", "pos"])
+            .groupBy("day", "symbol", "price", "volume").agg(F.count("*").alias("times"))
+            .groupBy("day").agg(F.count("*").alias("distinct_trades"), F.sum("times").alias("trades")))
 
 
 def approx_price_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -194,8 +194,8 @@ def unlisted_symbols(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day: estimated distinct (symbol, price, volume) and the exact trade count."""
-    return reports.approx_distinct_trades(Feed(spark, folder).flat())
+    """Per day: distinct (symbol, price, volume) and the trade count, both exact."""
+    return reports.distinct_trades_per_day(Feed(spark, folder).flat())
 
 
 # Extremes
