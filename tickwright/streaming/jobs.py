@@ -120,12 +120,6 @@ def _raw(spark: SparkSession, source: str, max_files: int | None,
     return stream.where(F.unix_micros("received_at") >= F.lit(store.epoch_micros(started)))
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Block until every query of a continuously running job has stopped."""
-    for query in queries:
-        query.awaitTermination()
-
-
 # Raw scan
 
 
