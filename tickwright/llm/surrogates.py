@@ -6,7 +6,8 @@ consonants for consonants of the same script and case, and a given name for
 one of the same gender. An entity gets the same surrogate everywhere. The
 distinct entities are checked for collisions: where two would share a
 surrogate, or one would get another's real value, the later one by name tries
-again.
+again, each time with one more letter or digit, so that there are always more
+surrogates than entities.
 """
 
 from __future__ import annotations
@@ -26,8 +27,13 @@ GIVEN = {("f", "latin"): ("Anna", "Clara", "Elena", "Irene", "Julia", "Laura", "
          ("f", "cyrillic"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Юлия"),
          ("m", "cyrillic"): ("Антон", "Борис", "Денис", "Иван", "Максим", "Олег", "Павел", "Роман")}
 #: Characters that stand for each other.
-ALIKE = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ",
+ALIKE = ("აეიოუ", "ბგდვზთკლმნპჟრსტფქღყშჩცძწჭხჯჰ", "աեէըիոօ", "բգդզթժլխծկհձղճմյնշչպջռսվտրցփք", "ԱԵԷԸԻՈՕ", "ԲԳԴԶԹԺԼԽԾԿՀՁՂՃՄՅՆՇՉՊՋՌՍՎՏՐՑՓՔ",
+         "αεηιουωάέήίόύώ", "βγδζθκλμνξπρσςτφχψ", "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+         "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ",
          "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
+#: (expression, characters) for all other letters and digits, the first that fits counts.
+OTHERS = ((r"[\p{IsCyrillic}&&\p{Lu}]", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"), (r"\p{IsCyrillic}", "бвгджзклмнпрстфхцчшщ"),
+          (r"\p{Lu}", "BCDFGHJKLMNPQRSTVWXYZ"), (r"\p{L}", "bcdfghjklmnpqrstvwxyz"), (r"\p{N}", "0123456789"))
 
 _NAME = r"\p{Lu}[\p{L}'’-]+"
 #: (kind, expression), the first that fits at a place counts.
@@ -66,9 +72,13 @@ def _drawn(digest: Column, at: Column, size: int) -> Column:
 
 
 def _like(text: Column, digest: Column) -> Column:
-    """A text of the same form: each character is drawn from those alike, others stay."""
+    """A text of the same form: each letter and digit is drawn from those alike, or of the same case; others stay."""
     def one(c: Column, i: Column) -> Column:
-        return reduce(lambda rest, chars: F.when(F.instr(F.lit(chars), c) > 0, F.substring(F.lit(chars), _drawn(digest, i, len(chars)) + 1, F.lit(1))).otherwise(rest), ALIKE, c)
+        def drawn(chars: str) -> Column:
+            return F.substring(F.lit(chars), _drawn(digest, i, len(chars)) + 1, F.lit(1))
+
+        other = reduce(lambda rest, o: F.when(c.rlike(o[0]), drawn(o[1])).otherwise(rest), reversed(OTHERS), c)
+        return reduce(lambda rest, chars: F.when(F.instr(F.lit(chars), c) > 0, drawn(chars)).otherwise(rest), ALIKE, other)
 
     return F.array_join(F.transform(F.split(text, ""), one), "")
 
@@ -79,10 +89,15 @@ def _digest(*parts: Column) -> Column:
 
 
 def _person(name: Column, key: Column, attempt: Column) -> Column:
-    """The title stays, a given name becomes one of the same gender and script, and the surname one of its form."""
+    """The title stays, a given name becomes one of the same gender and script, and the surname one of its form.
+
+    On the first try all of one surname share their new one.
+    """
     words = F.split(name, " ")
     surname = F.element_at(words, -1)
-    new = _let(_digest(key, F.lit("surname"), surname, attempt.cast("string")), lambda d: _like(surname, d))
+    letter = F.coalesce(F.nullif(F.regexp_extract(surname, r"\p{Ll}", 0), F.lit("")), F.lit("n"))
+    new = _let(_digest(key, F.lit("surname"), F.when(attempt == 0, surname).otherwise(name), attempt.cast("string")),
+               lambda d: _like(F.concat(surname, F.repeat(letter, attempt)), d))
     given, title = F.get(words, F.lit(1)), F.rtrim(F.get(words, F.lit(0)), F.lit("."))
     digest = _digest(key, F.lit("given"), given, attempt.cast("string"))
     choice = F.lit(None).cast("string")
@@ -93,25 +108,29 @@ def _person(name: Column, key: Column, attempt: Column) -> Column:
 
 
 def _surrogate(entity: Column, key: Column, attempt: Column) -> Column:
-    """The value that stands for an entity's on a certain try."""
+    """The value that stands for an entity's on a certain try, longer by a letter or digit for each try before."""
     kind, value = entity["kind"], entity["value"]
+    more = F.repeat(F.lit("0"), attempt)
 
     def made(digest: Column) -> Column:
-        octets = F.concat_ws(".", *((_drawn(digest, F.lit(i), 254) + 1).cast("string") for i in range(4)))
+        # Later tries take numbers that no real address has, of which there are more.
+        octets = F.concat_ws(".", *(F.when(attempt < 3, _drawn(digest, F.lit(i * 2), 254) + 1).otherwise(_drawn(digest, F.lit(i * 2), 744) + 256).cast("string") for i in range(4)))
         host = F.concat(F.lit("@mail"), F.regexp_extract(value, r"@\D*(\d*)", 1), F.lit(".example.org"))
         access = F.when(value.startswith("akia"), F.concat(F.lit("akia"), _like(F.substring(value, 5, 16), digest))).otherwise(F.substring(digest, 1, 40))
-        return (F.when(kind == "email", F.concat(_like(F.substring_index(value, "@", 1), digest), host)).when(kind == "key", access)
+        return (F.when(kind == "email", F.concat(_like(F.concat(F.substring_index(value, "@", 1), F.repeat(F.lit("n"), attempt)), digest), host)).when(kind == "key", access)
                 .when(kind == "address", octets).when(kind == "person", _person(value, key, attempt))
-                .when(kind == "phone", F.concat(F.substring(value, 1, 1), _like(F.substring(value, F.lit(2), F.length(value)), digest))).otherwise(_like(value, digest)))
+                .when(kind == "phone", F.concat(F.substring(value, 1, 1), _like(F.concat(F.substring(value, F.lit(2), F.length(value)), more), digest)))
+                .otherwise(_like(F.concat(value, more), digest)))
 
     return _let(_digest(key, kind, value, attempt.cast("string")), made)
 
 
 def _written(new: Column, kind: Column, found: Column) -> Column:
-    """A surrogate written as the entity was: in capitals, or with its separators between the digits."""
+    """A surrogate written as the entity was: in capitals, or with its separators between the digits, further digits last."""
     spaced = F.aggregate(F.split(found, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("next")), lambda s, c: F.when(
         c.between("0", "9"), F.struct(F.concat(s["out"], F.substring(new, s["next"], F.lit(1))).alias("out"), (s["next"] + 1).alias("next"))).otherwise(
-        F.struct(F.concat(s["out"], c).alias("out"), s["next"].alias("next"))))["out"]
+        F.struct(F.concat(s["out"], c).alias("out"), s["next"].alias("next"))),
+        lambda s: F.concat(s["out"], F.substring(new, s["next"], F.length(new))))
     return F.when(kind.isin(*DIGITS), spaced).when((found == F.upper(found)) & (found != F.lower(found)), F.upper(new)).otherwise(new)
 
 
