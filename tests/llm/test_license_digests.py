@@ -13,3 +13,12 @@ def test_texts_and_notices(spark, documents):
         1: ("MIT", [], True), 2: (None, [], False), 3: (None, ["MIT"], True), 4: (None, [], False), 5: (None, [], False), 6: (None, [], False),
         7: (None, ["CC-BY-NC-4.0", "GPL-3.0"], True), 8: ("MIT", ["MIT"], True)}
     assert license_scan(documents([])).collect() == []
+
+
+def test_common_licenses_and_every_lead(spark, documents):
+    texts = {r.license: r.text for r in known_licenses(spark).collect() if len(r.text) > 1000}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause"} <= texts.keys()
+    lines = {"This work is licensed under the MIT License": "MIT", "Released under CC BY 4.0": "CC-BY-4.0", "Distributed under the GNU GPL v3.": "GPL-3.0"}
+    found = {r.doc_id: r for r in license_scan(documents(enumerate([*texts.values(), *lines]))).collect()}
+    assert [found[i].license for i in range(len(texts))] == list(texts)
+    assert [found[len(texts) + i].notices for i in range(len(lines))] == [[x] for x in lines.values()]

@@ -15,23 +15,27 @@ from pyspark.sql import functions as F
 
 from tickwright.llm.stored import stored
 
+#: What stands before a licence's name in one-line notices.
+LEADS = tuple(f"{what}{how} under{the}" for what in ("", "This work is ", "This software is ", "This project is ", "This program is ", "This file is ", "This code is ", "This document is ")
+              for how in ("licensed", "released", "distributed", "published", "available", "made available") for the in ("", " the", " the terms of the"))
+#: Names of well-known licences.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache 2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"), "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "ISC": ("ISC License",), "MIT": ("MIT License", "MIT"), "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
+} | {f"{short}-{v}": tuple(f"{name}{at}{n}" for name in (f"GNU {long}", long, f"GNU {short}", short) for at in (", version ", " v", " ") for n in dict.fromkeys((v, v.removesuffix(".0"))))
+     for short, long, versions in (("GPL", "General Public License", ("2.0", "3.0")), ("LGPL", "Lesser General Public License", ("2.1", "3.0")), ("AGPL", "Affero General Public License", ("3.0",)))
+     for v in versions} | {
+    f"CC-{short}-{v}": tuple(f"{name} {v}{end}" for name in (f"CC {short}", f"Creative Commons {long}") for end in ("", " License", " International", " International License"))
+    for short, long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")) for v in ("3.0", "4.0")}
+#: Identifiers in SPDX lines.
+SPDX = tuple(x for name in NAMES for x in ((f"{name}-only", f"{name}-or-later", name) if "GPL" in name else (name,)))
 #: (license, notice): one-line forms in use for well-known licences.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "This work is licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Released under the Apache License, Version 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-only"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-)
+NOTICES = (*((one, f"{lead} {name}") for one, names in NAMES.items() for name in names for lead in LEADS), *((one, f"SPDX-License-Identifier: {one}") for one in SPDX))
+#: The line that ends some licences' terms; what follows it is often left out.
+END = "END OF TERMS AND CONDITIONS"
 #: (spelling, the one it counts as), in lower case.
 SPELLINGS = (("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"), ("non-commercial", "noncommercial"),
              ("organisation", "organization"), ("favour", "favor"), ("https://", "http://"), ("copyright owner", "copyright holder"))
@@ -52,7 +56,8 @@ def _one_line(text: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The library's own licence texts and notices: license and text."""
     texts = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
-    return spark.createDataFrame([*texts, *NOTICES], "license string, text string")
+    terms = [(name, text[:text.index(END)] + end) for name, text in texts if END in text for end in ("", END)]
+    return spark.createDataFrame([*texts, *terms, *NOTICES], "license string, text string")
 
 
 def license_scan(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
