@@ -43,3 +43,16 @@ def test_filter_keeps_rows_with_a_language(documents):
     kept = languages.in_known_language(docs)
     assert kept.columns == docs.columns and sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 3]
     assert languages.in_known_language(docs.limit(0)).collect() == []
+
+
+def test_other_languages_and_gibberish_are_not_accepted(spark):
+    """All texts made up for this test."""
+    rnd = random.Random(5)
+    schema = "doc_id bigint, text string, lang string"
+    model = languages.fit(spark.createDataFrame([(i, text(rnd, lang, 60), lang) for lang in SYLLABLES for i in range(60)] + [(0, "uvo iwu avo", "dd")], schema))
+    drawn = lambda letters: " ".join("".join(rnd.choices(letters, k=6)) for _ in range(60))
+    others = ["Это предложение написано на другом языке. " * 5, "这句话是用另一种语言写的。" * 9, drawn("bcdfghjklmnpqrstvwxz"), drawn("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
+              " ".join("".join(rnd.choices(["ka", "lla", "ssi", "y"], k=3)) for _ in range(60))]
+    own = [text(rnd, lang, 40) for lang in SYLLABLES for _ in range(20)]
+    found = languages.identified(spark.createDataFrame([(i, x, None) for i, x in enumerate(others + own)], schema), model, ["doc_id"]).collect()
+    assert [r.doc_id for r in found if not r.accepted] == list(range(len(others)))

@@ -4,7 +4,8 @@ The text's likelihood comes from byte trigrams, fitted on labelled rows. A
 first guess from the text alone is counted over the whole corpus, by declared
 language and by host, so that each becomes evidence as good as it has proved:
 a host's mixture is smoothed with that of all hosts with its address suffix,
-and that with the mixture of the corpus.
+and that with the mixture of the corpus. A text is accepted only if the known
+languages explain it about as well as they do its language's own texts.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from tickwright.llm import words as w
 from tickwright.llm.stored import stored
 from tickwright.session import ship_package
 
-#: Labelled rows that a model is fitted on, about; a hash of the text chooses them.
-FIT_ROWS = 4_000
+#: Labelled texts that a model is fitted on, about; a hash of the text chooses them.
+FIT_TEXTS = 4_000
 #: Hashed trigrams in a model.
 GRAMS = 1 << 16
 #: Rows that a smoothed mixture weighs as much as what it is smoothed with.
@@ -31,6 +32,10 @@ WEIGHT = 20.0
 TEMPER = 0.2
 #: Posterior that a text needs for its language to be accepted.
 SURE = 0.5
+#: Standard deviations that a text may fit its language worse than that language's own texts.
+APART = 4.0
+#: Log probability a letter that a text needs in any case, just over that of trigrams drawn at random.
+CHANCE = 0.1 - float(np.log(GRAMS))
 
 
 def _grams(batch: pa.RecordBatch, column: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,15 +48,24 @@ def _grams(batch: pa.RecordBatch, column: int) -> tuple[np.ndarray, np.ndarray]:
     return np.where(x == 32, GRAMS, grams).astype(np.int64), bounds
 
 
-def fit(labelled: DataFrame, rows: int = FIT_ROWS) -> tuple[list[str], np.ndarray]:
-    """The languages among labelled rows (text, lang), and each trigram's log probability in them.
+def _chosen(labelled: DataFrame, texts: int) -> DataFrame:
+    """About ``texts`` labelled rows."""
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
+    share = min(1.0, texts / max(labelled.count(), 1))
+    return stored(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1), "labelled-texts")
+
+
+def fit(labelled: DataFrame, texts: int = FIT_TEXTS) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The languages of labelled rows (text, lang), each trigram's log probability in them, and how well their own texts fit.
 
-    About ``rows`` rows are used, chosen by a hash of their text.
+    About ``texts`` rows are used, chosen by a hash of their text. How a text
+    fits is its mean log probability a letter under the others of its
+    language: the last table has its mean and variance over the texts, and the
+    variance inside them.
     """
-    ship_package(labelled.sparkSession)
-    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    share = min(1.0, rows / max(labelled.select("lang").count(), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    spark = labelled.sparkSession
+    ship_package(spark)
+    chosen = _chosen(labelled, texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.blocks(batches):
@@ -65,27 +79,53 @@ def fit(labelled: DataFrame, rows: int = FIT_ROWS) -> tuple[list[str], np.ndarra
 
     counts = chosen.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     names, lang = np.unique(np.array(counts.column(0).to_pylist(), dtype=object).astype(str), return_inverse=True)
-    table = np.full((GRAMS + 1, len(names)), 0.5)
-    if len(names):
-        table[counts.column(1).to_numpy(), lang] += counts.column(2).to_numpy()
-    table = np.log(table / table[:GRAMS].sum(axis=0, keepdims=True))
-    table[GRAMS] = 0.0
-    return [str(x) for x in names], table.astype(np.float32)
+    names = [str(x) for x in names]
+    seen = np.full((len(names), GRAMS), 0.5)
+    if names:
+        seen[lang, counts.column(1).to_numpy()] += counts.column(2).to_numpy()
+    shared = spark.sparkContext.broadcast((names, seen))
+
+    def fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, seen = shared.value
+        totals = dict(zip(names, zip(seen, seen.sum(axis=1), strict=True), strict=True))
+        for batch in w.blocks(batches):
+            grams, bounds = _grams(batch, 1)
+            rows = []
+            for k, lang in enumerate(batch.column(0).to_pylist()):
+                own, times = np.unique(grams[bounds[k]:bounds[k + 1]], return_counts=True)
+                own, times = own[own < GRAMS], times[own < GRAMS]
+                if len(own):
+                    of, total = totals[lang]
+                    logs = np.log((of[own] - times) / (total - times.sum()))
+                    mean = np.average(logs, weights=times)
+                    rows.append((lang, mean, np.average((logs - mean) ** 2, weights=times)))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.string(), pa.float64(), pa.float64()))], ["lang", "mean", "inside"])
+
+    usual = chosen.mapInArrow(fits, "lang string, mean double, inside double").groupBy("lang").agg(F.avg("mean"), F.var_pop("mean"), F.avg("inside")).collect()
+    table = np.zeros((len(names), GRAMS + 1), np.float32)
+    table[:, :GRAMS] = np.log(seen / seen.sum(axis=1, keepdims=True))
+    return names, table, np.array([r[1:] for r in sorted(usual)]).reshape(len(names), 3)
 
 
 def _likelihoods(shared):
-    """A mapping function: (evidence, text) to the text's log likelihood in each language, and its letters."""
+    """A mapping function: (evidence, text) to the text's log likelihood in each language, that with the best language for each trigram, and its letters."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
         for batch in w.blocks(batches, 1 << 20):
             grams, bounds = _grams(batch, 1)
-            sums = np.zeros((len(grams) + 1, table.shape[1]))
-            np.cumsum(table[grams], axis=0, dtype=np.float64, out=sums[1:])
+            scores, mixed = np.zeros((batch.num_rows, len(table))), np.zeros(batch.num_rows)
+            sums = np.zeros(len(grams) + 1)
+            for k, logs in enumerate([*table, table.max(axis=0, initial=-np.inf)] if len(table) else []):
+                np.cumsum(logs[grams], dtype=np.float64, out=sums[1:])
+                score = (sums[bounds[1:]] - sums[bounds[:-1]]) * TEMPER
+                if k < len(table):
+                    scores[:, k] = score
+                else:
+                    mixed = score
             letters = np.concatenate([[0], np.cumsum(grams != GRAMS)])
-            scores = (sums[bounds[1:]] - sums[bounds[:-1]]) * TEMPER
-            lists = pa.ListArray.from_arrays(np.arange(0, scores.size + 1, max(table.shape[1], 1), dtype=np.int32)[:batch.num_rows + 1], pa.array(scores.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(letters[bounds[1:]] - letters[bounds[:-1]], pa.int64())], ["row", "scores", "letters"])
+            lists = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * len(table), pa.array(scores.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(mixed), pa.array(letters[bounds[1:]] - letters[bounds[:-1]], pa.int64())], ["row", "scores", "mixed", "letters"])
 
     return rows
 
@@ -111,7 +151,17 @@ def _smoothed(counts: Column, prior: Column) -> Column:
     return F.when(counts.isNull(), prior).otherwise(F.zip_with(counts, prior, lambda n, p: (n + WEIGHT * p) / (_total(counts) + WEIGHT)))
 
 
-def identified(documents: DataFrame, model: tuple[list[str], np.ndarray], keys: list[str],
+def _fits(at: Column, usual: np.ndarray) -> Column:
+    """Whether a text fits the language at a place as that language's own texts do.
+
+    Passages in other known languages fit too, and a short text may vary more.
+    """
+    mean, between, inside = (F.get(F.array(*(F.lit(float(x)) for x in column)).cast("array<double>"), at) for column in usual.T)
+    weight = F.col("letters") * TEMPER
+    return (F.col("mixed") / weight >= mean - APART * F.sqrt(between + inside / weight)) & (F.get("scores", at) / weight >= CHANCE)
+
+
+def identified(documents: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], keys: list[str],
                host: Column | None = None, suffix: Column | None = None, declared: Column | None = None) -> DataFrame:
     """The language of each row of ``documents`` (with text): ``keys``, language, probability and accepted.
 
@@ -119,18 +169,20 @@ def identified(documents: DataFrame, model: tuple[list[str], np.ndarray], keys:
     language that the markup names) are further evidence; null says nothing.
     A row's own guess is left out of the host's mixture. A text without
     letters, or null, has no language and isn't accepted; nor is one whose
-    language is less than ``SURE`` probable. Other columns are ignored.
+    language is less than ``SURE`` probable among those of the model, or that
+    fits it too badly, as other languages and gibberish do. Other columns are
+    ignored.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    names, table = model
+    names, table, usual = model
     size = len(names)
     further = {"host": host, "suffix": suffix, "declared": declared}
     evidence = F.struct(F.struct(*keys).alias("keys"), *((F.lit(None) if c is None else c).cast("string").alias(name) for name, c in further.items()))
     rows = documents.select(evidence.alias("row"), "text")
-    schema = StructType([rows.schema["row"], StructField("scores", ArrayType(DoubleType())), StructField("letters", LongType())])
+    schema = StructType([rows.schema["row"], StructField("scores", ArrayType(DoubleType())), StructField("mixed", DoubleType()), StructField("letters", LongType())])
     rows = rows.mapInArrow(_likelihoods(spark.sparkContext.broadcast(table)), schema)
-    rows = stored(rows.select("row.*", "scores", "letters", _normal(F.col("scores")).alias("guess")), "language-scores")
+    rows = stored(rows.select("row.*", "scores", "mixed", "letters", _normal(F.col("scores")).alias("guess")), "language-scores")
 
     seen = rows.where("letters > 0")
     whole = seen.agg(*(F.sum(F.get("guess", F.lit(k))) for k in range(size))).first() if size else []
@@ -146,9 +198,10 @@ def identified(documents: DataFrame, model: tuple[list[str], np.ndarray], keys:
     rows = rows.withColumn("posterior", F.zip_with("scores", prior, lambda s, p: s + F.log(p)))
     rows = rows.withColumn("posterior", _normal(F.col("posterior")))
     best = F.array_max("posterior")
+    at = (F.array_position("posterior", best) - 1).cast("int")
     known = (F.col("letters") > 0) & best.isNotNull()
-    return rows.select("keys.*", F.when(known, F.get(F.array(*map(F.lit, names)).cast("array<string>"), (F.array_position("posterior", best) - 1).cast("int"))).alias("language"),
-                       F.when(known, best).alias("probability"), F.coalesce(known & (best >= SURE), F.lit(False)).alias("accepted"))
+    return rows.select("keys.*", F.when(known, F.get(F.array(*map(F.lit, names)).cast("array<string>"), at)).alias("language"),
+                       F.when(known, best).alias("probability"), F.coalesce(known & (best >= SURE) & _fits(at, usual), F.lit(False)).alias("accepted"))
 
 
 def document_languages(documents: DataFrame) -> DataFrame:
