@@ -56,3 +56,13 @@ def test_other_languages_and_gibberish_are_not_accepted(spark):
     own = [text(rnd, lang, 40) for lang in SYLLABLES for _ in range(20)]
     found = languages.identified(spark.createDataFrame([(i, x, None) for i, x in enumerate(others + own)], schema), model, ["doc_id"]).collect()
     assert [r.doc_id for r in found if not r.accepted] == list(range(len(others)))
+
+
+def test_rare_languages_and_copies(spark):
+    """One text of a language is enough to know it, and copies count once."""
+    rnd = random.Random(6)
+    rows = [(text(rnd, "aa", 20), "aa") for _ in range(300)] + [("copy of a text", "aa")] * 300 + [(text(rnd, "cc", 20), "cc")]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    assert languages.fit(labelled, 20)[0] == ["aa", "cc"]
+    chosen = languages._chosen(labelled, 20).collect()
+    assert len({r.text for r in chosen}) == len(chosen) < 60

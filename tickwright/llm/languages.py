@@ -22,8 +22,8 @@ from tickwright.llm import words as w
 from tickwright.llm.stored import stored
 from tickwright.session import ship_package
 
-#: Labelled texts that a model is fitted on, about; a hash of the text chooses them.
-FIT_TEXTS = 4_000
+#: Distinct texts of each language that a model is fitted on, about; a hash of the text chooses them.
+FIT_TEXTS = 1_000
 #: Hashed trigrams in a model.
 GRAMS = 1 << 16
 #: Rows that a smoothed mixture weighs as much as what it is smoothed with.
@@ -49,17 +49,19 @@ def _grams(batch: pa.RecordBatch, column: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _chosen(labelled: DataFrame, texts: int) -> DataFrame:
-    """About ``texts`` labelled rows."""
-    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    share = min(1.0, texts / max(labelled.count(), 1))
-    return stored(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1), "labelled-texts")
+    """About ``texts`` distinct texts of each language, or all it has."""
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = labelled.select("lang", "hash").distinct().groupBy("lang").count()
+    share = F.least(F.lit(1.0), F.lit(texts) / F.col("count"))
+    some = labelled.join(F.broadcast(sizes.select("lang", share.alias("share"))), "lang").where(F.pmod("hash", F.lit(1 << 40)) < F.col("share") * (1 << 40))
+    return stored(some.groupBy("lang", "hash").agg(F.max("text").alias("text")).select("lang", "text"), "labelled-texts")
 
 
 def fit(labelled: DataFrame, texts: int = FIT_TEXTS) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The languages of labelled rows (text, lang), each trigram's log probability in them, and how well their own texts fit.
 
-    About ``texts`` rows are used, chosen by a hash of their text. How a text
-    fits is its mean log probability a letter under the others of its
+    All languages take part, each with about ``texts`` distinct texts. How a
+    text fits is its mean log probability a letter under the others of its
     language: the last table has its mean and variance over the texts, and the
     variance inside them.
     """
