@@ -1,6 +1,6 @@
 import pytest
 
-from tickwright.llm.page_text import extracted_pages
+from tickwright.llm.page_text import extracted_pages, templates
 
 # Pages made up for this test.
 TEXT = "A &amp; B&nbsp;&lt;tag&gt;<br>next   line</p><p>second <b>bold</b>er"
@@ -25,3 +25,9 @@ def test_main_text(found):
     assert texts[11] == "Story 1\nMore"
     assert [texts[i] for i in (20, 21, 22, 23)] == ["", "", "just text < 5", "one\ntwo"]
     assert all(r.n_chars == len(r.text) for r in found)
+
+
+def test_tags_of_single_pages_are_no_part_of_the_template(spark):
+    rows = [("a.com", i, f"<body><div id='top'>Hello</div><article id='post-{i}'>Story {i}</article></body>") for i in range(50)]
+    found = templates(spark.createDataFrame(rows, "host string, page bigint, html string")).first()
+    assert sorted(tag for tags in found.classes for tag in tags) == ["body", "div top"] and found.fixed == ["div top"]

@@ -124,7 +124,8 @@ def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def templates(pages: DataFrame) -> DataFrame:
     """Each host's template: its valid classes of tags in page order, and the tags whose slots never change.
 
-    ``pages`` has host, page (a hash) and html.
+    ``pages`` has host, page (a hash) and html. Tags on fewer than ``SAME_ON``
+    pages, such as those with an id of their own page, are no part of it.
     """
     tags = pages.mapInArrow(_tag_counts, "host string, page bigint, tag string, times bigint, own string, at bigint")
     product = (F.col("times") * F.pmod("page", F.lit((1 << 31) - 1))).cast("decimal(38,0)")
@@ -132,9 +133,9 @@ def templates(pages: DataFrame) -> DataFrame:
     tags = tags.groupBy("host", "tag").agg(
         F.sum(product).alias("vector"), F.max("times").alias("most"), F.count("*").alias("pages"), F.avg("at").alias("at"),
         ((F.min(own) == F.max(own)) & (F.max(F.length("own")) > 0)).alias("same"))
-    classes = tags.where("most = 1").groupBy("host", "vector").agg(
+    classes = tags.where((F.col("most") == 1) & (F.col("pages") >= SAME_ON)).groupBy("host", "vector").agg(
         F.min("at").alias("at"), F.transform(F.sort_array(F.collect_list(F.struct("at", "tag"))), lambda x: x["tag"]).alias("tags"),
-        F.collect_set(F.when(F.col("same") & (F.col("pages") >= SAME_ON), F.col("tag"))).alias("fixed"))
+        F.collect_set(F.when(F.col("same"), F.col("tag"))).alias("fixed"))
     ordered = F.sort_array(F.collect_list(F.struct("at", "tags", "fixed")))
     return classes.groupBy("host").agg(ordered.alias("classes")).select(
         "host", F.transform("classes", lambda c: c["tags"]).alias("classes"), F.flatten(F.transform("classes", lambda c: c["fixed"])).alias("fixed"))
