@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import byte_pairs, decontaminate, exact_dedup, languages, license_digests, ngram_join, page_text, sharding, surrogates, url_rules
+from tickwright.llm import (
+    byte_pairs, collocations, decontaminate, exact_dedup, languages, license_digests, ngram_join, page_text, sharding, simhash, surrogates, url_rules,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +71,13 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def anonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates in place of personal data."""
     return surrogates.with_surrogates(_table(spark, folder, "documents"), key="corpus").select("doc_id", "n_replaced", "text")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language of the documents whose words most belong together."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def close_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document over three-word shingles, and its class of close ones."""
+    return simhash.similar_fingerprints(_table(spark, folder, "documents"), length=3)
