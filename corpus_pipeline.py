@@ -30,11 +30,12 @@ def outside_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Adds each document's byte-pair ids, their number, and whether they decode to its text."""
-    ranks = byte_pairs.ranks_file()
-    rows = byte_pairs.with_decoded(byte_pairs.with_ids(docs, ranks), ranks)
-    same = F.coalesce(F.encode("text", "utf-8"), F.lit("").cast("binary")) == F.col("decoded")
-    return rows.select(*(c for c in docs.columns if c not in ("ids", "n_tokens", "restored")), "ids", F.size("ids").alias("n_tokens"), same.alias("restored"))
+    """Adds each document's byte-pair ids, their number, and whether they decode to its text.
+
+    Columns ids, n_tokens and restored are replaced; a null text has no ids.
+    """
+    rows = byte_pairs.with_checked_ids(docs, byte_pairs.ranks_file())
+    return rows.select(*(c for c in docs.columns if c not in ("ids", "n_tokens", "restored")), "ids", F.size("ids").alias("n_tokens"), "restored")
 
 
 STAGES = [

@@ -34,6 +34,13 @@ def test_windows_against_plain_python(spark, documents, monkeypatch):
         assert sorted((r.doc_id, r.n_words, r.n_hit, r.n_items, r.contaminated) for r in found) == sorted((i, *expected(t)) for i, t in TEXTS)
 
 
+def test_own_columns_stay(spark):
+    table = spark.createDataFrame([(1, "one two three four", 5, "x"), (2, "other", 6, None)], "doc_id bigint, text string, n_words int, items_hit string")
+    benchmark = spark.createDataFrame(ITEMS, "item_id bigint, text string")
+    assert [tuple(r) for r in decontaminate.without_contaminated(table, benchmark).collect()] == [(2, "other", 6, None)]
+    assert [tuple(r) for r in decontaminate.without_passages(table, benchmark).collect()] == [(1, " four", 5, "x"), (2, "other", 6, None)]
+
+
 def test_cutting_and_dropping(spark, documents):
     benchmark = spark.createDataFrame(ITEMS, "item_id bigint, text string")
     docs = documents(TEXTS)

@@ -17,7 +17,7 @@ from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, StructField, StructType
 
 from tickwright.llm import words as w
 from tickwright.session import ship_package
@@ -105,6 +105,27 @@ def with_ids(documents: DataFrame, ranks: bytes, part: int = PART) -> DataFrame:
     return documents.drop("ids").mapInArrow(rows, typed)
 
 
+def with_checked_ids(documents: DataFrame, ranks: bytes, part: int = PART) -> DataFrame:
+    """``documents`` with ``ids`` as :func:`with_ids` adds them, and ``restored``: whether they decode to the text.
+
+    One Python step does both. Columns of those names are replaced.
+    """
+    spark = documents.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(ranks)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = _encoding(shared.value)
+        for batch in w.blocks(batches, 1 << 20):
+            texts = [t.as_py() or "" for t in batch.column(batch.schema.names.index("text"))]
+            ids = [encode(encoding.encode_ordinary, t, part) for t in texts]
+            same = [decode(encoding.decode_bytes, x, part) == t.encode() for t, x in zip(texts, ids, strict=True)]
+            yield _replace(_replace(batch, "ids", pa.array(ids, pa.list_(pa.int32()))), "restored", pa.array(same, pa.bool_()))
+
+    rest = documents.drop("ids", "restored")
+    return rest.mapInArrow(rows, StructType([*rest.schema, StructField("ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]))
+
+
 def with_decoded(tokens: DataFrame, ranks: bytes, part: int = PART) -> DataFrame:
     """``tokens`` with ``decoded`` (binary), the bytes that its column ids stands for; none for null ids."""
     spark = tokens.sparkSession

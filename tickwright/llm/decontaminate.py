@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm import words as w
+from tickwright.llm.stored import stored
 from tickwright.session import ship_package
 
 #: Windows in one broadcast set; with their words some 100 MB at most for words of usual length.
@@ -134,6 +135,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, length: int =
         "words_hit": F.array().cast("array<struct<first:bigint,last:bigint,start:bigint,stop:bigint>>"),
         "items_hit": F.array().cast("array<string>")})
     for k in range(sets):
+        if k:  # a task never holds two sets
+            out = stored(out, "scanned")
         part = windows.where(F.pmod("hash", F.lit(sets)) == k).collect()
         out = out.mapInArrow(_scan(spark.sparkContext.broadcast(_WindowSet(part)), "text"), out.schema)
     return out
@@ -152,17 +155,24 @@ def contamination(documents: DataFrame, benchmark: DataFrame, length: int = 10)
                         F.sha2(F.concat_ws(",", named), 256).alias("items_sha256"), (F.size("words_hit") > 0).alias("contaminated"))
 
 
+def _with_own_columns(documents: DataFrame, benchmark: DataFrame, length: int) -> tuple[DataFrame, dict[str, str]]:
+    """:func:`benchmark_passages` with the documents' own columns of its names under other names, and those names."""
+    clashing = {c: f"own {c}" for c in ("n_words", "words_hit", "items_hit") if c in documents.columns}
+    return benchmark_passages(documents.withColumnsRenamed(clashing), benchmark, length), {v: k for k, v in clashing.items()}
+
+
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """The documents in which no benchmark window occurs, with their own columns."""
-    return benchmark_passages(documents, benchmark, length).where(F.size("words_hit") == 0).select(documents.columns)
+    found, own = _with_own_columns(documents, benchmark, length)
+    return found.where(F.size("words_hit") == 0).drop("n_words", "words_hit", "items_hit").withColumnsRenamed(own).select(documents.columns)
 
 
 def without_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """All documents, with every run of words that lies in a benchmark window cut out of the text."""
-    found = benchmark_passages(documents, benchmark, length)
+    found, own = _with_own_columns(documents, benchmark, length)
     data = F.encode("text", "utf-8")
     cut = F.aggregate("words_hit", F.struct(F.lit("").cast("binary").alias("kept"), F.lit(0).cast("bigint").alias("at")), lambda s, r: F.struct(
         F.concat(s["kept"], F.substring(data, (s["at"] + 1).cast("int"), (r["start"] - s["at"]).cast("int"))).alias("kept"), r["stop"].alias("at")))
     rest = F.concat(cut["kept"], F.substring(data, (cut["at"] + 1).cast("int"), F.octet_length("text")))
-    return found.withColumn("text", F.when(F.size("words_hit") > 0, F.decode(rest, "utf-8")).otherwise(F.col("text"))).select(documents.columns)
+    return found.withColumn("text", F.when(F.size("words_hit") > 0, F.decode(rest, "utf-8")).otherwise(F.col("text"))).drop("n_words", "words_hit", "items_hit").withColumnsRenamed(own).select(documents.columns)
 

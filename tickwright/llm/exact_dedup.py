@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm import fuse_filter
-from tickwright.llm.stored import stored
+from tickwright.llm.stored import stored, stored_list
 from tickwright.session import ship_package
 
 #: Digests in a bucket on average.
@@ -99,9 +99,9 @@ def halves(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
     """One row of each text, that with the largest doc_id, with its own columns."""
-    marked = equal_texts(*halves(documents))
-    stay = marked.where("kept").groupBy("doc_id", "text_sha256").agg(F.count("*").alias("times"))
-    key = [F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")), F.sha2(F.coalesce("d.text", F.lit("")), 256) == F.col("s.text_sha256")]
-    once = documents.alias("d").join(stay.where("times = 1").alias("s"), key, "left_semi")
-    more = documents.alias("d").join(stay.where("times > 1").alias("s"), key, "left_semi")
+    marked = equal_texts(*halves(documents)).groupBy("doc_id", F.left("text_sha256", F.lit(16)).alias("text")).agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
+    marked = stored(marked.where("not kept or times > 1"), "copies")
+    key = [F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")), F.left(F.sha2(F.coalesce("d.text", F.lit("")), 256), F.lit(16)) == F.col("s.text")]
+    once = documents.alias("d").join(stored_list(marked.select("doc_id", "text"), "dropped-copies").alias("s"), key, "left_anti")
+    more = documents.alias("d").join(stored_list(marked.where("kept").select("doc_id", "text"), "repeated-rows").alias("s"), key, "left_semi")
     return once.unionByName(more.withColumn("digest of text", F.sha2(F.coalesce("text", F.lit("")), 256)).dropDuplicates(["doc_id", "digest of text"]).drop("digest of text"))

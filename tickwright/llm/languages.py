@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from tickwright.llm import words as w
-from tickwright.llm.stored import stored
+from tickwright.llm.stored import stored, stored_list
 from tickwright.session import ship_package
 
 #: Distinct texts of each language that a model is fitted on, about; a hash of the text chooses them.
@@ -226,5 +226,6 @@ def page_languages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
 def in_known_language(documents: DataFrame) -> DataFrame:
     """The documents whose language is accepted, with their own columns."""
     marked = document_languages(documents.withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("text"))))
-    return documents.join(marked.where("not accepted").select("doc_id.*").distinct().alias("r"),
+    rejected = stored_list(marked.where("not accepted").select("doc_id.*").distinct(), "rejected")
+    return documents.join(rejected.alias("r"),
                           documents["doc_id"].eqNullSafe(F.col("r.doc_id")) & (F.xxhash64(documents["text"]) == F.col("r.text")), "left_anti")

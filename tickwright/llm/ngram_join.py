@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from tickwright.llm import words as w
 from tickwright.llm.components import components
-from tickwright.llm.stored import stored
+from tickwright.llm.stored import stored, stored_list
 from tickwright.session import ship_package
 
 #: Sets up to this size have all their n-grams counted.
@@ -238,4 +238,4 @@ def without_similar(documents: DataFrame, length: int = 5, percent: int = 80) ->
     """One document of each class, that with the lowest doc_id, with its own columns; rows without doc_id all stay."""
     classes = similar_documents(documents, length, percent).where("doc_id is not null")
     others = classes.groupBy("doc_id").agg(F.min("component_id").alias("lowest"), F.max("component_id").alias("highest")).where("highest < doc_id")
-    return documents.join(others.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    return documents.join(stored_list(others.select("doc_id"), "near-copies"), "doc_id", "left_anti").select(documents.columns)
