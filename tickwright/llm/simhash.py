@@ -119,6 +119,8 @@ def _crowd_links(crowd: DataFrame) -> DataFrame:
 
 def fingerprint_links(nodes: DataFrame) -> DataFrame:
     """Links (u, v) that connect all distinct fingerprints (node) at most ``RADIUS`` bits apart."""
+    # A few bytes of fingerprints become many variants, so they are dealt out first.
+    nodes = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
     variants = nodes.select("node", F.explode(_middle_variants(F.col("node"))).alias("variant"))
     shared = stored(variants.groupBy("variant").agg(F.count("*").alias("nodes"), F.min("node").alias("u"), F.max("node").alias("v")).where("nodes > 1"), "variants")
     some = variants.join(shared.where(f"nodes between 3 and {CROWD}").select("variant"), "variant")
