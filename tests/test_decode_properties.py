@@ -34,7 +34,7 @@ MISSING = object()
 @st.composite
 def trades(draw):
     if draw(st.integers(0, 9)) == 0:
-        return None
+        return draw(st.sampled_from([None, 3, 1.5, True, "x", '{"p": 1}', [], [{"p": 1}], {}]))
     out = {}
     for name, values in (("s", symbols), ("p", prices), ("t", times), ("v", prices)):
         value = draw(st.one_of(st.just(MISSING), values))
@@ -51,7 +51,9 @@ def trades(draw):
 def frames(draw):
     kind = draw(st.integers(0, 19))
     if kind == 0:
-        return draw(st.sampled_from([None, "", "not json", "[1,2]", '{"data":[{"p":1', '{"type":"ping"}']))
+        return draw(st.sampled_from([
+            None, "", "not json", "[1,2]", '{"data":[{"p":1', '{"type":"ping"}', '{"type":"trade"}] junk', '{"type":"trade"}}', '{"type":"trade"},{}',
+            '{"type":"trade"},1]', '{"type":"trade"} {"type":"trade"}', '"text"', "5"]))
     body = {}
     type_ = draw(st.sampled_from(["trade", "ping", "PING", None, MISSING, "error"]))
     if type_ is not MISSING:

@@ -94,3 +94,14 @@ def test_strings_and_trailing_text_are_told_apart(spark):
     assert found[0].has_type
     flat = envelopes.flat_trades(raw).orderBy("msg_id", "pos").collect()
     assert [(r.msg_id, r.symbol, r.price) for r in flat] == [(0, "A", 1.0), (1, None, 1.0), (1, None, 2.0), (1, "B", 3.0)]
+
+
+def test_elements_are_read_one_by_one(spark):
+    """Made-up frames: elements that are no objects lose only themselves."""
+    values = ['{"data":[{"s":"A","p":"1.50","t":1770056564053.9,"v":2},3,"x",null],"type":"trade"}', '{"data":[[1],{"s":7,"p":1e2,"t":"5"}],"type":"trade"}']
+    dec = envelopes.decode(raw_df(spark, values))
+    flat = envelopes.flatten(dec).orderBy("msg_id", "pos").collect()
+    assert [(r.pos, r.symbol, r.price, r.volume, r.ts) for r in flat] == [
+        (0, "A", 1.5, 2.0, 1770056564053), (1, None, None, None, None), (2, None, None, None, None), (3, None, None, None, None),
+        (0, None, None, None, None), (1, None, 100.0, None, 5)]
+    assert [r.reason for r in dec.select(envelopes.strict_reason(dec).alias("reason")).collect()] == ["bad_trade", "bad_trade"]

@@ -166,3 +166,11 @@ def test_snapshot_time_is_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == 1.0
+
+
+def test_quote_bodies_must_be_one_json_object(spark):
+    """Made-up bodies: text after the object, single quotes, other JSON."""
+    bodies = ['{"pc":1} junk', "{'pc':2}", '{"pc":3}]', '[{"pc":4}]', '{"pc":5}{"pc":6}', "7", ' {"pc":"8"} ']
+    day = datetime(2026, 2, 3, 14, 20)
+    q = quotes_df(spark, [(i, day, day.date(), "A", 1, 200, b) for i, b in enumerate(bodies)])
+    assert [r.reason for r in quotes.with_validation(q).orderBy("quote_id").collect()] == ["bad_body"] * 6 + [None]

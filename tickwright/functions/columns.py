@@ -35,6 +35,19 @@ def number_text(text: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
 
 
+JSON_END = "end of text"
+
+
+def one_json_value(text: Column | str) -> Column:
+    """Whether text is one JSON value with nothing after it, not even a closing bracket.
+
+    The text becomes a member of an object in front of a last member; anything
+    that ends the value, the object or the JSON early hides that member.
+    """
+    members = F.json_object_keys(F.concat(F.lit('{"text":'), _col(text), F.lit(f',"{JSON_END}":0}}')))
+    return F.coalesce(members == F.array(F.lit("text"), F.lit(JSON_END)), F.lit(False))
+
+
 def json_number(text: Column | str) -> Column:
     """A JSON trade field read as text: a number, or a string holding one."""
     return number_text(text)

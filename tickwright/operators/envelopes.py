@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright import schemas
-from tickwright.functions.columns import json_epoch_ms, json_number
+from tickwright.functions.columns import json_epoch_ms, json_number, one_json_value
 
 MALFORMED = "malformed"
 NO_TYPE = "no_type"
@@ -50,6 +50,17 @@ def typed_data(data: Column) -> Column:
     return F.transform(data, _typed_trade)
 
 
+def _trades_one_by_one(value: Column) -> Column:
+    """The trade array read element by element; what is not an object becomes null."""
+    elements = F.from_json(value, schemas.ENVELOPE_ELEMENTS, STRICT)["data"]
+
+    def member(e: Column, name: str, kind: str) -> Column:
+        return F.try_variant_get(e, f"$.{name}", kind).alias(name)
+
+    return F.transform(elements, lambda e: F.when(F.schema_of_variant(e).startswith("OBJECT"), F.struct(
+        member(e, "p", "string"), member(e, "s", "variant"), member(e, "t", "string"), member(e, "v", "string"))))
+
+
 def decode(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoded envelope to every raw row.
 
@@ -59,13 +70,14 @@ def decode(raw: DataFrame, value_col: str = "value") -> DataFrame:
     ``has_type`` (the object has a type member, even a null one). Trade
     fields stay text until ``flatten`` types them.
     The member list is read only for frames whose type came out null, to tell
-    a null type from a missing one. What follows an object shows when its
-    text is counted as the only element of an array.
+    a null type from a missing one. An element that is no object makes the
+    whole array unreadable as trades, so the array is read again element by
+    element where it came out null.
     """
     value = F.col(value_col)
     env = F.from_json(value, schemas.ENVELOPE_TEXT, STRICT)
     keys = F.map_keys(F.from_json(value, "map<string,string>", STRICT))
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+    alone = one_json_value(value)
     parsed = raw.select("*", env.alias("_env"), _string(env["type"]).alias("_type"), alone.alias("_alone"))
     type_known = F.col("_type").isNotNull()
     listed = parsed.select("*", F.when(~type_known, keys).alias("_keys"))
@@ -75,7 +87,7 @@ def decode(raw: DataFrame, value_col: str = "value") -> DataFrame:
         *raw.columns,
         corrupt.alias("corrupt"),
         F.when(~corrupt, F.col("_type")).alias("type"),
-        F.when(~corrupt, F.col("_env.data")).alias("data"),
+        F.when(~corrupt, F.when(F.col("_env.data").isNotNull(), F.col("_env.data")).otherwise(_trades_one_by_one(value))).alias("data"),
         has_type.alias("has_type"))
 
 
@@ -101,10 +113,10 @@ def strict_reason(decoded: DataFrame, value_col: str = "value") -> Column:
     After the lenient reasons, a frame is also rejected when data is absent,
     null, not an array or empty ('no_data'), or when any element is not an
     object or has a price that is not a JSON number ('bad_trade'; a quoted
-    number counts as bad).
+    number counts as bad). An element that is no object leaves the typed array null.
     """
     typed = F.from_json(F.col(value_col), schemas.ENVELOPE_TYPED_PRICES)["data"]
-    bad_trade = F.exists(typed, lambda e: e.isNull() | e["p"].isNull())
+    bad_trade = F.coalesce(F.exists(typed, lambda e: e.isNull() | e["p"].isNull()), F.lit(True))
     return (admission_reason(decoded)
             .when(F.coalesce(F.size("data"), F.lit(0)) <= 0, F.lit(NO_DATA))
             .when(bad_trade, F.lit(BAD_TRADE)))

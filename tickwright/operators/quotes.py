@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright import schemas
-from tickwright.functions.columns import number_text
+from tickwright.functions.columns import number_text, one_json_value
+from tickwright.operators.envelopes import STRICT
 
 
 def with_validation(quotes: DataFrame) -> DataFrame:
@@ -22,8 +23,8 @@ def with_validation(quotes: DataFrame) -> DataFrame:
     'no_pc' (missing or null), 'zero_pc', 'bad_pc' (text that is no number).
     """
     body = F.col("body")
-    pc_text = F.from_json(body, schemas.QUOTE_BODY_TEXT)["pc"]
-    is_object = F.json_object_keys(body).isNotNull()
+    pc_text = F.from_json(body, schemas.QUOTE_BODY_TEXT, STRICT)["pc"]
+    is_object = one_json_value(body) & F.from_json(body, "map<string,string>", STRICT).isNotNull()
     out = (quotes.withColumn("_pc_text", pc_text)
            .withColumn("pc", number_text("_pc_text")))
     reason = (F.when(F.col("status") != 200, F.lit("status"))

@@ -26,6 +26,9 @@ ENVELOPE_TEXT = T.StructType([
     T.StructField("type", T.VariantType(), True),
 ])
 
+# The same array with elements of any kind.
+ENVELOPE_ELEMENTS = T.StructType([T.StructField("data", T.ArrayType(T.VariantType()), True)])
+
 # Typed view of the same envelope: a price that is not a JSON number reads as
 # null here, which is how strict admission spots quoted prices.
 ENVELOPE_TYPED_PRICES = T.StructType([
