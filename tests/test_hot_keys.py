@@ -6,8 +6,8 @@ import pandas as pd
 
 from tests.compare import assert_frames_equal
 from tests.frames import frame, raw_df, trade
-from tickwright.operators import dedup, extremes, reports
-from tickwright.operators.scan import arrival_blocks
+from tickwright.operators import dedup, extremes, reports, scan
+from tickwright.operators.scan import ArrivalBlocks, arrival_blocks
 from tickwright.plans import pipeline
 
 DAY = 1_770_076_800_000
@@ -61,3 +61,21 @@ def test_hot_symbol_changelog_and_out_of_order(spark):
                         dedup.dedup_changelog(flat, one).toPandas())
     assert_frames_equal(reports.out_of_order_trades(flat, many).toPandas(),
                         reports.out_of_order_trades(flat, one).toPandas())
+
+
+def test_plans_stay_small_for_many_blocks(spark, monkeypatch):
+    """With few quantiles, evenly spaced blocks between them give the same rows."""
+    monkeypatch.setattr(scan, "MAX_QUANTILES", 4)
+    raw = raw_df(spark, hot_frames(800, seed=5))
+    blocks = arrival_blocks(raw, frames_per_block=20)
+    assert len(blocks.cuts) <= 5 and blocks.count >= 40
+    flat = pipeline.flat_trades(raw)
+    assert_frames_equal(extremes.running_extremes(flat, blocks).toPandas(), extremes.running_extremes(flat, ArrivalBlocks()).toPandas())
+    assert_frames_equal(dedup.dedup_changelog(flat, blocks).toPandas(), dedup.dedup_changelog(flat, ArrivalBlocks()).toPandas())
+
+
+def test_block_numbers_never_fall(spark):
+    blocks = ArrivalBlocks((-5, 0, 7, 2**62), 1000)
+    ids = sorted([-2**63, -6, -5, -4, -1, 0, 1, 6, 7, 8, 2**61, 2**62 - 1, 2**62, 2**63 - 1])
+    found = [r.b for r in spark.createDataFrame([(i,) for i in ids], "msg_id bigint").select(blocks.block().alias("b")).collect()]
+    assert found == sorted(found) and found[0] == 0 and found[-1] == blocks.count - 1

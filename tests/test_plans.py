@@ -41,3 +41,9 @@ def test_store_scan_prunes_columns(spark, sf0001):
 def test_watchlist_filter_before_shuffle(spark, sf0001):
     text = plan_text(queries.watchlist_enriched(spark, sf0001))
     assert "LeftSemi" in text
+
+
+def test_update_log_shuffles_its_trades_once(spark, sf0001):
+    """Beside the spread of a small scan over the cores."""
+    text = plan_text(queries.dedup_changelog(spark, sf0001)).split("(1)")[0]
+    assert text.count("Exchange") - text.count("ReusedExchange") == 2

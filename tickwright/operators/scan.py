@@ -2,7 +2,9 @@
 
 A running maximum per symbol over arrival order is naturally a window
 partitioned by symbol, but then every trade of a hot symbol is sorted in one
-task. Here arrival order is cut into blocks of about as many frames each:
+task. Here arrival order is cut into blocks of about as many frames each (at a
+bounded number of quantiles, and in equal steps between them, so that a plan is
+as small for millions of blocks as for a few hundred):
 
 * inside a block, a window partitioned by (key, block) gives the running value;
 * per (key, block) an ordinary aggregate gives the block's value, and a
@@ -25,45 +27,66 @@ from pyspark.sql import functions as F
 
 KEY = "_key"
 BLOCK = "_block"
+SLOT = "_slot"
 
 # Frames per arrival block: large enough that most keys live in one block,
 # small enough that a hot key's block fits comfortably in one task.
 DEFAULT_FRAMES_PER_BLOCK = 250_000
+# Quantiles looked up for the cuts; more blocks than these are evenly spaced between two.
+MAX_QUANTILES = 512
 
 
 @dataclass(frozen=True)
 class ArrivalBlocks:
-    """Cuts arrival order into blocks of about as many frames each, at the given msg_ids."""
+    """Cuts arrival order into blocks of about as many frames each.
+
+    ``cuts`` are msg_ids; the frames from one to the next are cut into
+    ``each`` blocks of equal id ranges. Ids below the first cut and from the
+    last one on are a block each.
+    """
 
     cuts: tuple[int, ...] = ()
+    each: int = 1
 
     @property
     def count(self) -> int:
-        return len(self.cuts) + 1
+        return (len(self.cuts) - 1) * self.each + 2 if self.cuts else 1
 
     def block(self, msg_id: Column | str = "msg_id") -> Column:
-        """How many cuts lie at or below a msg_id, by binary search."""
+        """The number of a msg_id's block, which never falls as ids rise.
+
+        Binary search finds the last cut at or below the id, its share of the
+        way to the next cut the step from there.
+        """
         col = F.col(msg_id) if isinstance(msg_id, str) else msg_id
         if not self.cuts:
             return F.lit(0)
         cuts = F.lit(list(self.cuts))
         steps = F.lit([2 ** i for i in reversed(range(len(self.cuts).bit_length()))])
-        return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        at = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
             F.get(cuts, at + step - 1) <= col, at + step).otherwise(at))
+        if self.each == 1:
+            return at
+        low, high = F.get(cuts, at - 1), F.get(cuts, at)
+        share = (col - low).cast("double") / (high - low).cast("double")
+        step = F.least(F.coalesce(F.floor(share * self.each), F.lit(0)), F.lit(self.each - 1))
+        return F.when(at == 0, F.lit(0)).otherwise((at - 1) * self.each + 1 + step)
 
 
 def arrival_blocks(frames: DataFrame, frames_per_block: int = DEFAULT_FRAMES_PER_BLOCK,
                    msg_id: str = "msg_id") -> ArrivalBlocks:
     """Cut a frame table at approximate quantiles of its msg_ids.
 
-    Reads a single column; what comes back is one number a block.
+    Reads a single column; about ``MAX_QUANTILES`` numbers come back at most.
     """
     blocks = -(-frames.select(msg_id).count() // max(1, frames_per_block))
     if blocks <= 1:
         return ArrivalBlocks()
-    shares = [i / blocks for i in range(1, blocks)]
-    cuts = frames.agg(F.percentile_approx(msg_id, shares, max(10_000, 20 * blocks))).first()[0]
-    return ArrivalBlocks(tuple(sorted(set(cuts or []))))
+    parts = min(blocks, MAX_QUANTILES)
+    ends = 0 if parts < blocks else 1
+    shares = [i / parts for i in range(ends, parts + 1 - ends)]
+    cuts = frames.agg(F.percentile_approx(msg_id, shares, max(10_000, 20 * parts))).first()[0]
+    return ArrivalBlocks(tuple(sorted(set(cuts or []))), -(-blocks // parts))
 
 
 @dataclass(frozen=True)
@@ -116,8 +139,12 @@ def running_by_arrival(df: DataFrame, keys: list[str], order: list[str],
     data = df.withColumn(KEY, key_struct).withColumn(BLOCK, blocks.block(msg_id))
     parts = [KEY, BLOCK] if blocks.count > 1 else [KEY]
     if distinct_on:
-        # One shuffle serves both the copy removal and the window below.
-        data = data.repartition(*parts).dropDuplicates(parts + distinct_on)
+        # One shuffle serves both the copy removal and the window below. It goes by a
+        # hash, since floating-point keys take another form in aggregates and windows.
+        values = [F.col(k) + 0.0 if data.schema[k].dataType.typeName() in ("double", "float") else F.col(k) for k in keys]
+        parts = [SLOT, *parts]
+        data = (data.withColumn(SLOT, F.xxhash64(*values, F.col(BLOCK))).repartition(SLOT)
+                .dropDuplicates(parts + distinct_on))
     if ties_included:
         inner_w = (Window.partitionBy(*parts).orderBy(*order)
                    .rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -128,7 +155,7 @@ def running_by_arrival(df: DataFrame, keys: list[str], order: list[str],
     inner = data.select("*", *[
         _AGG[a.func](a.column).over(inner_w).alias(a.name) for a in aggregates])
     if blocks.count <= 1:
-        return inner.drop(KEY, BLOCK)
+        return inner.drop(KEY, BLOCK, SLOT)
 
     # Each block's own value, read off the window's output so that the
     # summary shares the window's shuffle and the rows are computed once.
@@ -140,6 +167,6 @@ def running_by_arrival(df: DataFrame, keys: list[str], order: list[str],
         merge[a.func](f"_b_{a.name}").over(prior_w).alias(f"_p_{a.name}") for a in aggregates])
     joined = inner.join(prior, on=parts, how="left")
     return joined.select(
-        *[c for c in inner.columns if c not in {KEY, BLOCK} | {a.name for a in aggregates}],
+        *[c for c in inner.columns if c not in {KEY, BLOCK, SLOT} | {a.name for a in aggregates}],
         *[_combine(a.func, F.col(a.name), F.col(f"_p_{a.name}")).alias(a.name)
           for a in aggregates])
