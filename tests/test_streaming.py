@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_frames_equal
 from tickwright.operators import extremes, store
 from tickwright.plans import pipeline, queries
-from tickwright.sinks import writers
+from tickwright.sinks import stats_store, writers
 from tickwright.sources import stream as sources
 from tickwright.sources import tables
 from tickwright.streaming import jobs
@@ -148,14 +148,74 @@ def test_kafka_options_and_arrival_order(spark):
     assert len({r["msg_id"] for r in rows}) == 4
 
 
+def test_offsets_keep_their_order_within_a_partition(spark):
+    """Made-up records: many of one millisecond, around the powers of two, and one a millisecond later."""
+    offsets = [0, 1, 255, 256, 4095, 4096, 32767, 32768, 32769, 2**40]
+    rows = [(3, o, 1_790_000_000_000, str(i)) for i, o in enumerate(offsets)] + [(3, 2**40 + 1, 1_790_000_000_001, "10")]
+    records = spark.createDataFrame(rows, "partition int, offset long, ms long, value string").withColumn("timestamp", F.timestamp_millis("ms"))
+    found = sources.frames_of_records(records).orderBy("msg_id").collect()
+    assert [r.value for r in found] == [str(i) for i in range(11)] and len({r.msg_id for r in found}) == 11
+
+
+def test_topics_get_frames_and_records_in_order(spark, sf0001, monkeypatch):
+    """Both jobs hand their records to a topic: frames by arrival, keyed ones by arrival within each key."""
+    sent = []
+    save = writers.write_topic
+
+    def to_folder(df, target, kafka_bootstrap=None, ordered_by=None):
+        folder = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
+        sent.append((target, kafka_bootstrap, folder))
+        save(df, folder, None, ordered_by)
+
+    monkeypatch.setattr(writers, "write_topic", to_folder)
+    source, root = tables.table_path(sf0001, tables.RAW_MESSAGES), tempfile.mkdtemp(prefix="job-", dir="/tmp")
+    jobs.run_feed_ingest(spark, source, tables.read_store_writes(spark, sf0001), root + "/feed", topic="kafka://one:1,two:2/raw")
+    jobs.run_enriched(spark, source, tables.table_path(sf0001, tables.QUOTE_RESPONSES), tables.read_latest_board(spark, sf0001),
+                      root + "/main", topic="kafka://one:1/enriched")
+    assert [s[:2] for s in sent] == [("raw", "one:1,two:2"), ("enriched", "one:1")]
+    assert spark.read.parquet(sent[0][2]).count() == queries.admitted_messages(spark, sf0001).count()
+    for name in sorted(os.listdir(sent[1][2])):
+        if name.endswith(".parquet"):
+            rows = pq.read_table(os.path.join(sent[1][2], name)).to_pandas()
+            assert rows.groupby("key")["msg_id"].apply(lambda ids: ids.is_monotonic_increasing).all()
+    latest = queries.latest_per_symbol(spark, sf0001).toPandas()
+    read = jobs.read_records(spark.read.parquet(root + "/main/records")).toPandas()
+    assert_frames_equal(read.groupby("symbol").tail(1)[latest.columns], latest)
+
+
+def test_replaced_snapshots_go(spark, tmp_path):
+    (tmp_path / "v=000000000000").mkdir()  # not written by this run
+    table = writers.RecentSnapshots(str(tmp_path), keep=2)
+    for version in (1, 2, 3, 3, 4):
+        table.publish(spark.range(version), version)
+    assert sorted(os.listdir(tmp_path)) == [f"v={v:012d}" for v in (0, 3, 4)]
+    assert writers.read_latest_snapshot(spark, str(tmp_path)).count() == 4
+
+
+def test_crashed_merge_leaves_the_store(spark, tmp_path, monkeypatch):
+    """Made-up statistics: a merge that fails before its manifest loses no day, and the next one succeeds."""
+    path = str(tmp_path / "store")
+    rows = lambda *r: spark.createDataFrame(r, "day string, symbol string, high double, low double").withColumn("day", F.to_date("day"))
+    read = lambda: sorted((r.day.day, r.symbol, r.high, r.low) for r in stats_store.read_store(spark, path).collect())
+    stats_store.merge_into_store(spark, path, rows(("2026-02-02", "A", 5.0, 4.0), ("2026-02-03", "A", 7.0, 6.0)))
+    before = read()
+    publish = writers.publish_snapshot
+    monkeypatch.setattr(writers, "publish_snapshot", lambda *a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        stats_store.merge_into_store(spark, path, rows(("2026-02-03", "A", 9.0, 1.0)))
+    assert read() == before == [(2, "A", 5.0, 4.0), (3, "A", 7.0, 6.0)]
+    monkeypatch.setattr(writers, "publish_snapshot", publish)
+    stats_store.merge_into_store(spark, path, rows(("2026-02-03", "A", 8.0, 6.5), ("2026-02-03", "B", 1.0, 1.0)))
+    assert read() == [(2, "A", 5.0, 4.0), (3, "A", 8.0, 6.0), (3, "B", 1.0, 1.0)]
+
+
 def test_feed_ingest_store_and_topic(spark, sf0001, landed):
     writes = tables.read_store_writes(spark, sf0001)
     root = run_in_two_steps(landed, lambda s, r: jobs.run_feed_ingest(spark, s, writes, r, max_files=1))
     topic = spark.read.parquet(os.path.join(root, "raw_topic")).select("msg_id", "value").toPandas()
     want = queries.admitted_messages(spark, sf0001).toPandas()
     assert_frames_equal(topic, want)
-    got = spark.read.parquet(os.path.join(root, "store")).select(
-        "day", "symbol", "high", "low", "previous_close").toPandas()
+    got = stats_store.read_store(spark, os.path.join(root, "store")).toPandas()
     stored = store.store_snapshot(writes)
     empty = stored.select("day", "symbol", "previous_close").limit(0)
     ext = extremes.daily_extremes(pipeline.flat_trades(tables.read_raw_messages(spark, sf0001)))

@@ -545,12 +545,16 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # Publishing and SQL access
 
 
-def publish_raw(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def publish_raw(spark: SparkSession, folder: str, target: str | None = None, topic: str | None = None) -> DataFrame:
     """Write admitted frames whole, in msg_id order, to the raw topic folder.
 
-    Returns what was written. Writing again replaces the same set.
+    Returns what was written. Writing again replaces the same set. ``topic``
+    (``kafka://host:port[,host:port]/topic``) also sends the frames there.
     """
     target = target or job_dir(spark, "publish_raw")
+    if topic:
+        servers, name = writers.kafka_address(topic)
+        writers.write_topic(admitted_messages(spark, folder), name, servers, ordered_by="msg_id")
     writers.write_topic(admitted_messages(spark, folder), target, ordered_by="msg_id")
     return spark.read.parquet(target).select("msg_id", "value")
 

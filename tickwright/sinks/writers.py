@@ -43,14 +43,33 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def kafka_address(address: str) -> tuple[str, str]:
+    """Servers and topic of ``kafka://host:port[,host:port]/topic``."""
+    servers, _, topic = address.removeprefix("kafka://").partition("/")
+    return servers, topic
+
+
+def in_arrival_order(records: DataFrame, key: str) -> DataFrame:
+    """Keyed records (with msg_id and pos) dealt out by key, each key's in the order of arrival.
+
+    One task holds all records of a key and passes them on one after the
+    other, so a topic that deals records out by key keeps this order.
+    """
+    return records.repartition(key).sortWithinPartitions(key, "msg_id", "pos")
+
+
 def write_topic(df: DataFrame, target: str, kafka_bootstrap: str | None = None,
                 ordered_by: str | None = None) -> None:
     """Write ``value`` (and ``key`` if present) records to a Kafka topic or a folder.
 
-    For a folder the records are written as Parquet, in ``ordered_by`` order
-    when given, replacing earlier output of the same run.
+    Records with a key and an arrival (msg_id, pos) go out in the order of
+    arrival within each key; others in ``ordered_by`` order when given. A
+    folder gets them as Parquet, replacing earlier output of the same run.
     """
-    out = df.orderBy(ordered_by) if ordered_by else df
+    if {"key", "msg_id", "pos"} <= set(df.columns):
+        out = in_arrival_order(df, "key")
+    else:
+        out = df.orderBy(ordered_by) if ordered_by else df
     if kafka_bootstrap:
         cols = [c for c in ("key", "value") if c in df.columns]
         (out.selectExpr(*[f"CAST({c} AS STRING) AS {c}" for c in cols]).write.format("kafka")
@@ -89,6 +108,26 @@ def publish_snapshot(df: DataFrame, base: str, version: int) -> str:
     return target
 
 
+class RecentSnapshots:
+    """Publishes a keyed table's snapshots and removes those it has replaced.
+
+    Only folders that this object has written are removed, and the last
+    ``keep`` of them stay: a repeated micro-batch reads the one before it, and
+    readers may still be at an older one.
+    """
+
+    def __init__(self, base: str, keep: int = 3) -> None:
+        self.base, self.keep, self._written = base, keep, []
+
+    def publish(self, df: DataFrame, version: int) -> str:
+        path = publish_snapshot(df, self.base, version)
+        self._written = [p for p in self._written if p != path] + [path]
+        while len(self._written) > self.keep:
+            fs, old = _fs(df.sparkSession, self._written.pop(0))
+            fs.delete(old, True)
+        return path
+
+
 def latest_snapshot_path(spark: SparkSession, base: str) -> str | None:
     versions = sorted(d for d in list_dirs(spark, base) if d.startswith("v="))
     for name in reversed(versions):

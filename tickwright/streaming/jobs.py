@@ -11,7 +11,7 @@ the checkpoint root and return its result table.
 
 The main job is one query, so its micro-batches may have any size: frames,
 copies dropped -> trades -> running daily extremes, kept per (day, symbol) ->
-every update of the keep-latest dedup (keys in buckets, one entry a key in the
+every update of the keep-latest dedup (keys in buckets, some a store entry in the
 RocksDB state store) -> per batch: enrichment with the previous closes as
 loaded so far, topic records, history, keyed-table snapshot, gauges.
 
@@ -97,12 +97,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, extra: list[str] | Non
     writers.write_partitioned(out, path, (extra or []) + ["batch_id"])
 
 
-def _kafka_address(address: str) -> tuple[str, str]:
-    """Servers and topic of ``kafka://host:port[,host:port]/topic``."""
-    servers, _, topic = address.removeprefix("kafka://").partition("/")
-    return servers, topic
-
-
 def _raw(spark: SparkSession, source: str, max_files: int | None,
          started: datetime | str | None = None) -> DataFrame:
     """The raw stream: ``kafka://host:port[,host:port]/topic`` or a landed path.
@@ -111,7 +105,7 @@ def _raw(spark: SparkSession, source: str, max_files: int | None,
     received before ``started`` are skipped.
     """
     if source.startswith("kafka://"):
-        stream = sources.raw_kafka_stream(spark, *_kafka_address(source), started=started,
+        stream = sources.raw_kafka_stream(spark, *writers.kafka_address(source), started=started,
                                           max_offsets_per_trigger=max_files)
     else:
         stream = sources.raw_file_stream(spark, source, max_files)
@@ -120,6 +114,13 @@ def _raw(spark: SparkSession, source: str, max_files: int | None,
     return stream.where(F.unix_micros("received_at") >= F.lit(store.epoch_micros(started)))
 
 
+def _frames(spark: SparkSession, source: str, max_files: int | None,
+            started: datetime | str | None = None) -> DataFrame:
+    """The raw stream with every frame once. Records of a topic have unique numbers, so only landed files need a check."""
+    stream = _raw(spark, source, max_files, started)
+    return stream if source.startswith("kafka://") else sources.unique_frames(stream)
+
+
 # Raw scan
 
 
@@ -147,7 +148,7 @@ def run_quarantine(spark: SparkSession, source: str, root: str, max_files: int |
                    continuous: bool = False,
                    partitions: int | None = None) -> StreamingQuery:
     """Route rejected frames, with their reason, to a dead-letter folder."""
-    frames = sources.unique_frames(_raw(spark, source, max_files))
+    frames = _frames(spark, source, max_files)
     rejected = (envelopes.with_admission(envelopes.decode(frames))
                 .where(~F.col("admitted"))
                 .select("msg_id", "received_at", "value", "reason"))
@@ -172,7 +173,7 @@ def run_flatten(spark: SparkSession, source: str, root: str, max_files: int | No
                 continuous: bool = False,
                 partitions: int | None = None) -> StreamingQuery:
     """Raw frames to flat trades, appended as rows and as one JSON message each."""
-    frames = sources.unique_frames(_raw(spark, source, max_files))
+    frames = _frames(spark, source, max_files)
     flat = envelopes.flatten(envelopes.decode(frames))
     trades_path = os.path.join(root, "trades")
     messages_path = os.path.join(root, "messages")
@@ -203,11 +204,15 @@ def stream_flatten(spark: SparkSession, folder: str, work_dir: str | None = None
 
 def run_feed_ingest(spark: SparkSession, source: str, writes: DataFrame, root: str,
                     max_files: int | None = None, continuous: bool = False,
-                    partitions: int | None = None) -> StreamingQuery:
-    """The feed job: admit frames, publish them, quarantine rejects, keep daily highs/lows."""
+                    partitions: int | None = None, topic: str | None = None) -> StreamingQuery:
+    """The feed job: admit frames, publish them, quarantine rejects, keep daily highs/lows.
+
+    ``topic`` (``kafka://host:port[,host:port]/topic``) also sends the
+    admitted frames there; a micro-batch that is run again sends them again.
+    """
     store_path = os.path.join(root, "store")
     stats_store.init_store(spark, writes, store_path)
-    frames = sources.unique_frames(_raw(spark, source, max_files))
+    frames = _frames(spark, source, max_files)
     decoded = envelopes.with_admission(envelopes.decode(frames))
     published = os.path.join(root, "raw_topic")
     dead_letter = os.path.join(root, "dead_letter")
@@ -217,6 +222,9 @@ def run_feed_ingest(spark: SparkSession, source: str, writes: DataFrame, root: s
         batch.persist()
         admitted = batch.where(F.col("admitted"))
         _write_batch(admitted.select("msg_id", "value").orderBy("msg_id"), published, batch_id)
+        if topic:
+            servers, name = writers.kafka_address(topic)
+            writers.write_topic(admitted.select("msg_id", "value"), name, servers, ordered_by="msg_id")
         _write_batch(batch.where(~F.col("admitted"))
                      .select("msg_id", "received_at", "value", "reason"), dead_letter, batch_id)
         trades = envelopes.flatten(batch)
@@ -253,7 +261,7 @@ def run_extremes(spark: SparkSession, source: str, root: str, max_files: int | N
                  continuous: bool = False,
                  partitions: int | None = None) -> StreamingQuery:
     """Append every trade with its running daily high and low to a trade log."""
-    frames = sources.unique_frames(_raw(spark, source, max_files))
+    frames = _frames(spark, source, max_files)
     log = trades_with_extremes(envelopes.flatten(envelopes.decode(frames)))
     writer = (log.writeStream.format("parquet")
               .option("checkpointLocation", os.path.join(root, "checkpoint_extremes"))
@@ -276,7 +284,7 @@ def stream_extremes(spark: SparkSession, folder: str, work_dir: str | None = Non
 def run_new_extremes(spark: SparkSession, source: str, root: str, max_files: int | None = None,
                      continuous: bool = False, partitions: int | None = None) -> StreamingQuery:
     """Append a row for every frame that sets a symbol's new daily high or low."""
-    frames = sources.unique_frames(_raw(spark, source, max_files))
+    frames = _frames(spark, source, max_files)
     priced = (envelopes.flatten(envelopes.decode(frames))
               .select("msg_id", utc_day_of_epoch_ms("ts").alias("day"), "symbol", "price").dropna())
     news = priced.groupBy("day", "symbol").applyInPandasWithState(
@@ -298,13 +306,18 @@ def new_extremes_stream(spark: SparkSession, folder: str, work_dir: str | None =
 
 
 BUCKETS_PER_PARTITION = 4
+# Entries of a bucket in the state store. A key costs less the more share an entry, but a
+# batch rewrites all keys of the entries it touches: for some 100 keys each, over the
+# stream's whole life, this serves 100,000 keys a bucket.
+SLOTS = 1024
 
 
-def dedup_updates(trades: DataFrame, partitions: int | None = None) -> DataFrame:
+def dedup_updates(trades: DataFrame, partitions: int | None = None, slots: int = SLOTS) -> DataFrame:
     """The stream of updates that keep-latest dedup emits, each once.
 
-    Keys are spread by hash over a fixed number of buckets (``partitions``
-    must stay the same for one checkpoint, as the state's partitions must).
+    Keys are spread by hash over a fixed number of buckets and slots in them
+    (``partitions`` and ``slots`` must stay the same for one checkpoint, as
+    the state's partitions must).
     """
     spark = trades.sparkSession
     buckets = BUCKETS_PER_PARTITION * (partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -314,7 +327,8 @@ def dedup_updates(trades: DataFrame, partitions: int | None = None) -> DataFrame
     # A time column without nulls reaches Python as whole numbers.
     timed = trades.withColumn("time", F.coalesce("ts", F.lit(NO_TIME))).drop("ts")
     keyed = (timed.withColumn("dedup_key", key)
-             .withColumn("bucket", F.pmod(F.xxhash64("dedup_key"), F.lit(buckets))))
+             .withColumn("bucket", F.pmod(F.xxhash64("dedup_key"), F.lit(buckets)))
+             .withColumn("slot", F.pmod(F.hash("dedup_key"), F.lit(slots))))
     updates = keyed.groupBy("bucket").transformWithStateInPandas(
         UpdateLog(timed.columns), timed.schema, "Append", "None")
     return updates.withColumn("ts", F.nullif("time", F.lit(NO_TIME))).select(*trades.columns)
@@ -432,14 +446,14 @@ def run_enriched(spark: SparkSession, source: str, quotes_path: str, board: Data
     restarts go on from the checkpoint. ``topic``
     (``kafka://host:port[,host:port]/topic``) also sends the records there.
     """
-    frames = sources.unique_frames(_raw(spark, source, max_files, started))
+    frames = _frames(spark, source, max_files, started)
     log = trades_with_extremes(envelopes.flatten(envelopes.decode(frames)))
     present = log.where(F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("volume").isNotNull())
-    keyed_base = os.path.join(root, "keyed")
-    latest_base = os.path.join(root, "latest")
+    keyed = writers.RecentSnapshots(os.path.join(root, "keyed"))
+    latest_rows = writers.RecentSnapshots(os.path.join(root, "latest"))
     records_path = os.path.join(root, "records")
     history_path = os.path.join(root, "history")
-    gauges_base = os.path.join(root, "gauges")
+    gauges = writers.RecentSnapshots(os.path.join(root, "gauges"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -447,27 +461,25 @@ def run_enriched(spark: SparkSession, source: str, quotes_path: str, board: Data
         updates = enrich.finish(enrich.attach_previous_close(batch, closes),
                                 extra=["msg_id", "pos"]).persist()
         records = serving.upsert_records(updates)
-        _write_batch(records, records_path, batch_id)
+        writers.in_arrival_order(records, "record_key").write.mode("overwrite").parquet(
+            os.path.join(records_path, f"batch_id={batch_id}"))
         if topic:
-            servers, name = _kafka_address(topic)
-            writers.write_topic(records.withColumnsRenamed({"record_key": "key", "record_value": "value"}),
-                                name, servers, ordered_by="msg_id")
+            servers, name = writers.kafka_address(topic)
+            writers.write_topic(records.withColumnsRenamed({"record_key": "key", "record_value": "value"}), name, servers)
         _write_batch(serving.price_history(updates), history_path, batch_id, ["day"])
         cols = ENRICHED_COLUMNS + ["msg_id", "pos"]
         # Micro-batch ids run without gaps, so the state before this batch is
         # the previous batch's snapshot; reading it directly keeps each batch
         # independent of how many came before.
-        previous = writers.read_snapshot(session, latest_base, batch_id - 1)
+        previous = writers.read_snapshot(session, latest_rows.base, batch_id - 1)
         fresh = updates.select(*cols)
         pool = fresh if previous is None else previous.select(*cols).unionByName(fresh)
         row = F.struct(*[F.col(c) for c in cols])
         latest = (pool.groupBy("symbol").agg(F.max_by(row, _arrival_order()).alias("_r"))
                   .select("_r.*"))
-        latest_path = writers.publish_snapshot(latest.checkpoint(eager=True), latest_base, batch_id)
-        latest = session.read.parquet(latest_path)
-        keyed = serving.upsert_keyed(board, latest)
-        writers.publish_snapshot(keyed, keyed_base, batch_id)
-        writers.publish_snapshot(serving.symbol_gauges(latest), gauges_base, batch_id)
+        latest = session.read.schema(latest.schema).parquet(latest_rows.publish(latest, batch_id))
+        keyed.publish(serving.upsert_keyed(board, latest), batch_id)
+        gauges.publish(serving.symbol_gauges(latest), batch_id)
         updates.unpersist()
 
     writer = (dedup_updates(present, partitions).writeStream.foreachBatch(write)
@@ -509,9 +521,9 @@ def stream_price_history(spark: SparkSession, folder: str, work_dir: str | None
 
 
 def read_records(records: DataFrame) -> DataFrame:
-    """The processed topic's records as typed rows, one a record."""
+    """The processed topic's records as typed rows, one a record, each symbol's in the order of arrival."""
     fields = ", ".join(f"{c} {ENRICHED_TYPES.get(c, 'double')}" for c in ENRICHED_COLUMNS)
-    return records.select(F.from_json("record_value", fields).alias("r")).select("r.*")
+    return writers.in_arrival_order(records, "record_key").select(F.from_json("record_value", fields).alias("r")).select("r.*")
 
 
 def enriched_topic_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
