@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 import time
+from datetime import date, timedelta
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from tickwright.plans import pipeline, queries
 from tickwright.sinks import stats_store, writers
 from tickwright.sources import stream as sources
 from tickwright.sources import tables
-from tickwright.streaming import jobs
+from tickwright.streaming import jobs, state
 
 PARTS = 4
 
@@ -297,3 +298,24 @@ def test_late_frames_stay_and_late_copies_go(spark, tmp_path):
     assert sorted(r.msg_id for r in spark.read.parquet(os.path.join(root, "trades")).collect()) == [1, 2, 3, 4]
     jobs.run_extremes(spark, source, root + "2", max_files=1)
     assert sorted(r.msg_id for r in spark.read.parquet(os.path.join(root + "2", "trade_log")).collect()) == [1, 2, 3, 4]
+
+
+def test_extremes_state_stays_bounded():
+    """Made-up trades over 100 days, with one late by three days: only the last days stay, and the late one counts."""
+    class Kept:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    kept, first = Kept(), date(2026, 1, 1)
+    row = lambda i, day, price: {"msg_id": i, "pos": 0, "symbol": "A", "day": day, "price": price, "volume": 1.0, "trade_type": "trade", "ts": 0}
+    for i in range(100):
+        batch = [row(10 * i, first + timedelta(i), 5.0), row(10 * i + 1, first + timedelta(i), None), row(10 * i + 2, None, 9.0)]
+        if i == 90:
+            batch.append(row(10 * i + 3, first + timedelta(87), 4.0))
+        out = pd.concat(state.running_extremes_state(("A",), iter([pd.DataFrame(batch)]), kept))
+        assert out["high"].tolist()[:2] == [5.0, 5.0] and pd.isna(out["high"].iloc[2])
+        if i == 90:
+            assert (out["high"].iloc[3], out["low"].iloc[3]) == (5.0, 4.0)
+        assert len(kept.get[0]) <= state.KEEP_DAYS * state.DAY.itemsize

@@ -10,7 +10,7 @@ functions of (spark, folder) run a job to completion in a fresh folder under
 the checkpoint root and return its result table.
 
 The main job is one query, so its micro-batches may have any size: frames,
-copies dropped -> trades -> running daily extremes, kept per (day, symbol) ->
+copies dropped -> trades -> running daily extremes, kept per symbol ->
 every update of the keep-latest dedup (keys in buckets, some a store entry in the
 RocksDB state store) -> per batch: enrichment with the previous closes as
 loaded so far, topic records, history, keyed-table snapshot, gauges.
@@ -251,9 +251,11 @@ def feed_ingest(spark: SparkSession, folder: str, work_dir: str | None = None) -
 def trades_with_extremes(flat: DataFrame) -> DataFrame:
     """Streaming trades with their running daily high and low.
 
-    Trades without a symbol or a time carry null extremes.
+    Trades without a symbol or a time carry null extremes. The state holds the
+    days on which a symbol traded last (``state.KEEP_DAYS`` of them), so it is
+    bounded by the number of symbols.
     """
-    return flat.withColumn("day", utc_day_of_epoch_ms("ts")).groupBy("day", "symbol").applyInPandasWithState(
+    return flat.withColumn("day", utc_day_of_epoch_ms("ts")).groupBy("symbol").applyInPandasWithState(
         running_extremes_state, EXTREMES_OUT, EXTREMES_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -287,7 +289,7 @@ def run_new_extremes(spark: SparkSession, source: str, root: str, max_files: int
     frames = _frames(spark, source, max_files)
     priced = (envelopes.flatten(envelopes.decode(frames))
               .select("msg_id", utc_day_of_epoch_ms("ts").alias("day"), "symbol", "price").dropna())
-    news = priced.groupBy("day", "symbol").applyInPandasWithState(
+    news = priced.groupBy("symbol").applyInPandasWithState(
         new_extremes_state, NEW_EXTREMES_OUT, EXTREMES_STATE, "append", GroupStateTimeout.NoTimeout)
     writer = (news.writeStream.format("parquet")
               .option("checkpointLocation", os.path.join(root, "checkpoint"))
