@@ -1,6 +1,6 @@
 import pytest
 
-from tickwright.llm.page_text import extracted_pages, templates
+from tickwright.llm.page_text import extracted_pages, main_text, templates
 
 # Pages made up for this test.
 TEXT = "A &amp; B&nbsp;&lt;tag&gt;<br>next   line</p><p>second <b>bold</b>er"
@@ -31,3 +31,16 @@ def test_tags_of_single_pages_are_no_part_of_the_template(spark):
     rows = [("a.com", i, f"<body><div id='top'>Hello</div><article id='post-{i}'>Story {i}</article></body>") for i in range(50)]
     found = templates(spark.createDataFrame(rows, "host string, page bigint, html string")).first()
     assert sorted(tag for tags in found.classes for tag in tags) == ["body", "div top"] and found.fixed == ["div top"]
+
+
+def test_the_template_finds_the_story(spark):
+    """The story stands beside an article element with a teaser; one page has a long teaser and a short story."""
+    page = "<body><h1>News</h1><div id='story'><p>{0}</p></div><article class='teaser'><p>Read on: {1}</p></article></body>"
+    rows = [(i, f"http://e.com/{i}", page.format(f"Story {i} " + "and so on " * (30 if i else 1), "more " * (2 if i else 20))) for i in range(5)]
+    found = {r.page_id: r.text for r in extracted_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert all(found[i].split("\n")[-1] == f"Story {i} " + " ".join(["and so on"] * (30 if i else 1)) and "Read on" not in found[i] for i in range(5))
+
+
+def test_one_word_of_a_name_is_not_enough():
+    page = "<article><p>a</p><div class='share-price'>b</div><div class='share-buttons'>c</div><div id='related-work'>d</div><div class='x related'>e</div></article>"
+    assert main_text(page, set(), True) == "a\nb\nd"

@@ -7,8 +7,10 @@ ever held in one place. Tags with one vector that come at most once a page
 form a valid class; nested by page order, the classes are the template, and
 what lies between their tags are its slots. Slots that hold the same text on
 every page belong to the template too. Of the other slots those of menus,
-notices and the like are left out by their tags' names, and the article's
-slots are preferred where a page has one.
+notices and the like are left out by their tags' names. The rest are the
+article elements' slots and those beside them; whichever hold more text over
+all pages of the host are its content. So a teaser in an article element does
+not stand for the story next to it.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,12 +30,17 @@ from tickwright.session import ship_package
 
 #: Elements whose content is never text.
 RAW = "script|style|noscript|template|textarea|title|svg|iframe"
+#: Elements made for main text.
+ARTICLES = ("article", "main")
 #: Elements without main text, wherever they stand.
 LEFT_OUT = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select"}
 #: Words in the class, id or role of an element without main text.
 LEFT_OUT_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies", "consent",
                   "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsor",
                   "sponsored", "subscribe", "widget"}
+#: Words that say nothing of what such an element holds.
+PLACES = {"area", "bar", "block", "body", "bottom", "box", "buttons", "container", "content", "form", "global", "group", "icons", "inner", "items", "left", "link", "links",
+          "list", "main", "module", "outer", "page", "panel", "post", "posts", "right", "row", "section", "site", "slot", "text", "top", "unit", "wrap", "wrapper"}
 #: Elements that only mark words inside a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp",
           "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -92,19 +100,34 @@ def blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         yield path, block
 
 
+def _names_no_text(name: str) -> bool:
+    """Whether a class, id or role says that its element has no main text: ``share-box``, but not ``share-price``."""
+    words = {x for x in re.split(r"[^a-z]+", name) if x}
+    return not LEFT_OUT_NAMES.isdisjoint(words) and words <= LEFT_OUT_NAMES | PLACES
+
+
+@lru_cache(1 << 14)
 def _left_out(path: tuple[str, ...]) -> bool:
     """Whether an element around a block has no main text; a header counts outside an article only."""
     inside = False
-    for name in path:
-        tag, *names = re.split(r"[^a-z0-9]+", name)
-        inside |= tag in ("article", "main")
-        if tag in LEFT_OUT or tag not in ("html", "body", "article", "main") and not LEFT_OUT_NAMES.isdisjoint(names) or tag == "header" and not inside:
+    for element in path:
+        tag, *names = element.split(" ")
+        inside |= tag in ARTICLES
+        if tag in LEFT_OUT or tag not in ("html", "body", *ARTICLES) and any(map(_names_no_text, names)) or tag == "header" and not inside:
             return True
     return False
 
 
+def _in_article(path: tuple[str, ...]) -> bool:
+    return any(element.split(" ")[0] in ARTICLES for element in path)
+
+
 def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and element name, how often it comes, a hash of the text directly in it, and its place."""
+    """For each page and element name, how often it comes, the text directly in it, and its place.
+
+    A further row without a name has the lengths of the text in article
+    elements and of that beside them.
+    """
     for batch in w.blocks(batches, text="html"):
         rows = []
         for host, page, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -112,54 +135,61 @@ def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at, (kind, tag, value) in enumerate(_pieces(text or "")):
                 if kind == "open" and tag not in INLINE and tag not in EMPTY:
                     seen.setdefault(f"{tag} {value}".strip(), [0, "", at])[0] += 1
+            inside = beside = 0
             for path, block in blocks_of(text or ""):
                 for name in path[-1:]:
                     if name in seen and seen[name][0] == 1:
                         seen[name][1] += block + "\n"
+                if not _left_out(path):
+                    if _in_article(path):
+                        inside += len(block)
+                    else:
+                        beside += len(block)
+            rows.append((host, page, None, inside, "", beside))
             rows += [(host, page, name, n, own, at) for name, (n, own, at) in seen.items()]
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()))],
                                          ["host", "page", "tag", "times", "own", "at"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """Each host's template: its valid classes of tags in page order, and the tags whose slots never change.
+    """Each host's template: its valid classes of tags in page order, the tags whose slots never change, and whether articles hold its content.
 
     ``pages`` has host, page (a hash) and html. Tags on fewer than ``SAME_ON``
     pages, such as those with an id of their own page, are no part of it.
     """
-    tags = pages.mapInArrow(_tag_counts, "host string, page bigint, tag string, times bigint, own string, at bigint")
+    rows = pages.mapInArrow(_tag_counts, "host string, page bigint, tag string, times bigint, own string, at bigint")
     product = (F.col("times") * F.pmod("page", F.lit((1 << 31) - 1))).cast("decimal(38,0)")
     own = F.xxhash64("own")
-    tags = tags.groupBy("host", "tag").agg(
+    tags = stored(rows.groupBy("host", "tag").agg(
         F.sum(product).alias("vector"), F.max("times").alias("most"), F.count("*").alias("pages"), F.avg("at").alias("at"),
-        ((F.min(own) == F.max(own)) & (F.max(F.length("own")) > 0)).alias("same"))
-    classes = tags.where((F.col("most") == 1) & (F.col("pages") >= SAME_ON)).groupBy("host", "vector").agg(
+        (F.sum("times") >= F.sum("at")).alias("in_articles"),
+        ((F.min(own) == F.max(own)) & (F.max(F.length("own")) > 0)).alias("same")), "page-tags")
+    classes = tags.where(F.col("tag").isNotNull() & (F.col("most") == 1) & (F.col("pages") >= SAME_ON)).groupBy("host", "vector").agg(
         F.min("at").alias("at"), F.transform(F.sort_array(F.collect_list(F.struct("at", "tag"))), lambda x: x["tag"]).alias("tags"),
         F.collect_set(F.when(F.col("same"), F.col("tag"))).alias("fixed"))
     ordered = F.sort_array(F.collect_list(F.struct("at", "tags", "fixed")))
-    return classes.groupBy("host").agg(ordered.alias("classes")).select(
+    classes = classes.groupBy("host").agg(ordered.alias("classes")).select(
         "host", F.transform("classes", lambda c: c["tags"]).alias("classes"), F.flatten(F.transform("classes", lambda c: c["fixed"])).alias("fixed"))
+    return tags.where("tag is null").select("host", "in_articles").join(classes, "host", "left")
 
 
-def main_text(page: str, classes: list[list[str]], fixed: set[str]) -> str:
-    """The blocks of a page that fill the template's content slots, one a line."""
-    slots = {tag for tags in classes for tag in tags}
-    article = {t for t in slots if t.split(" ")[0] in ("article", "main")}
-    inside, outside = [], []
+def main_text(page: str, fixed: set[str], in_articles: bool) -> str:
+    """The blocks of a page that fill the template's content slots, one a line; all others where those are empty."""
+    inside, beside = [], []
     for path, block in blocks_of(page):
         if _left_out(path):
             continue
-        if any(name in article or name.split(" ")[0] in ("article", "main") for name in path):
+        if _in_article(path):
             inside.append(block)
-        elif not any(name in slots and name in fixed for name in path):
-            outside.append(block)
-    return "\n".join(inside or outside)
+        elif fixed.isdisjoint(path):
+            beside.append(block)
+    return "\n".join((inside or beside) if in_articles else (beside or inside))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in w.blocks(batches, text="html"):
-        ids, urls, pages, classes, fixed = (c.to_pylist() for c in batch.columns)
-        texts = [main_text(p or "", c or [], set(f or [])) for p, c, f in zip(pages, classes, fixed, strict=True)]
+        ids, urls, pages, fixed, in_articles = (c.to_pylist() for c in batch.columns)
+        texts = [main_text(p or "", set(f or []), a) for p, f, a in zip(pages, fixed, in_articles, strict=True)]
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -175,5 +205,5 @@ def extracted_pages(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)", 1))
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html", host.alias("host"))
     known = stored(templates(pages.select("host", F.xxhash64("page_id", "url").alias("page"), "html")), "templates")
-    filled = pages.join(known, "host", "left").select("page_id", "url", "html", "classes", "fixed")
+    filled = pages.join(known, "host", "left").select("page_id", "url", "html", "fixed", "in_articles")
     return filled.mapInArrow(_extract, "page_id bigint, url string, text string").withColumn("n_chars", F.char_length("text").cast("bigint"))
