@@ -2,13 +2,15 @@
 
 1. Runs of one word more at a time are counted by hash. A run takes part only
    if both runs of one word less inside it are frequent (a bit table of
-   bounded size says so), which no frequent run fails. What is left are the
-   candidates; tasks that hold one spell it.
-2. Candidates go to every task as double-array tries of bounded size. A task
-   starts at all words of its texts at once, takes all places one word further
-   at a time and counts the states reached. The sums over all tasks are each
-   phrase's exact count.
-3. Scores, phrases inside longer ones and ranks follow from these counts.
+   bounded size says so), which no frequent run fails. Tasks that hold a
+   frequent run spell it.
+2. The counts choose each language's best phrases, which are the candidates.
+   Their number does not grow with the texts.
+3. Candidates and the parts they are cut into go to every task as double-array
+   tries. A task starts at all words of its texts at once, takes all places one
+   word further at a time and counts the states reached. The sums over all
+   tasks are exact counts of the words themselves, from which the scores
+   and ranks follow.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.llm import words as w
@@ -31,13 +33,16 @@ TRIE_PHRASES = 500_000
 #: Bits of a table of frequent runs: 16 for each of them, up to this power of two.
 MOST_BITS = 28
 #: Hashes counted together in a task.
-COUNTED = 4_000_000
+COUNTED = 1_000_000
+#: Bytes of text that a task looks at together.
+BLOCK = 1 << 20
 #: Parts that each language is ranked in before their best are ranked together.
 PARTS = 64
 
 _BREAKS = np.frombuffer(b".,;:!?\x0a\x0b\x0c\x0d", dtype=np.uint8)
 #: Words end at blanks, tabs and breaks.
 _WORDS = w.word_flags(b" \t" + _BREAKS.tobytes())
+_BREAK = ~w.word_flags(_BREAKS.tobytes())
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,7 +54,7 @@ class _Words:
         self.starts, self.ends, first = w.word_places(self.data, bounds, _WORDS)
         self.hashes = w.word_hashes(self.data, self.starts, self.ends)
         self.text = np.repeat(np.arange(len(texts)), np.diff(first))
-        piece = np.cumsum(np.isin(self.data, _BREAKS))[self.starts]
+        piece = np.searchsorted(np.flatnonzero(_BREAK[self.data]), self.starts)
         self.followed = np.zeros(len(self.starts), dtype=bool)
         self.followed[:-1] = (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1])
 
@@ -106,7 +111,7 @@ def _hash_counts(shared, length: int):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [np.zeros(0, dtype=np.uint64)], 0
-        for batch in w.blocks(batches):
+        for batch in w.blocks(batches, BLOCK):
             *_, (_, _, hashes) = _runs(_Words(batch.column(0)), _salts(batch), shared.value, length)
             parts.append(hashes)
             size += len(hashes)
@@ -119,12 +124,12 @@ def _hash_counts(shared, length: int):
 
 
 def _spelled(shared):
-    """A mapping function: texts to candidates (lang, words, phrase), once a task, and to numbers of words (lang, 0, null, n)."""
+    """A mapping function: texts to runs that may be frequent (lang, words, phrase, hash), once a task, and to numbers of words (lang, 0, null, n)."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value
         seen = [np.zeros(0, dtype=np.uint64) for _ in frequent]
-        for batch in w.blocks(batches):
+        for batch in w.blocks(batches, BLOCK):
             words, langs = _Words(batch.column(0)), batch.column(1).to_pylist()
             totals = Counter()
             for lang, n in zip(langs, np.bincount(words.text, minlength=len(langs)).tolist(), strict=True):
@@ -132,11 +137,15 @@ def _spelled(shared):
             out = [(lang, 0, None, n) for lang, n in totals.items()]
             for length, at, hashes in _runs(words, _salts(batch), frequent, len(frequent)):
                 hashes, first = np.unique(hashes, return_index=True)
-                new = ~np.isin(hashes, seen[length - 1], assume_unique=True)
-                seen[length - 1] = np.concatenate([seen[length - 1], hashes[new]])
-                out += [(langs[words.text[i]], length, words.spelled(i, length), None) for i in at[first[new]].tolist()]
+                known = seen[length - 1]
+                place = np.searchsorted(known, hashes)
+                new = np.append(known, np.uint64(0))[place] != hashes if len(known) else np.ones(len(hashes), dtype=bool)
+                new |= place == len(known)
+                seen[length - 1] = np.insert(known, place[new], hashes[new])
+                out += [(langs[words.text[i]], length, words.spelled(i, length), h)
+                        for i, h in zip(at[first[new]].tolist(), hashes[new].view(np.int64).tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], kind) for k, kind in enumerate((pa.string(), pa.int32(), pa.string(), pa.int64()))],
-                                             ["lang", "words", "phrase", "n"])
+                                             ["lang", "words", "phrase", "number"])
 
     return rows
 
@@ -183,7 +192,7 @@ def _phrase_counts(shared):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = shared.value
         total = np.zeros(len(phrases.trie.base), dtype=np.int64)
-        for batch in w.blocks(batches):
+        for batch in w.blocks(batches, BLOCK):
             total += phrases.count(_Words(batch.column(0)), _salts(batch))
         each = total[phrases.trie.ends]
         yield pa.RecordBatch.from_arrays([pa.array(phrases.ids[each > 0]), pa.array(each[each > 0])], ["id", "n"])
@@ -191,35 +200,54 @@ def _phrase_counts(shared):
     return rows
 
 
-def phrase_counts(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words that occur at least ``least`` times in a language, and its number of words.
 
-    ``texts`` has text and lang, neither null. Returns (lang, words, phrase,
-    f) and (lang, n).
+    ``texts`` has text, lang and salt, none null. Returns (lang, words,
+    phrase, f) and (lang, n). Counts are those of 64-bit hashes.
     """
     spark = texts.sparkSession
-    texts = texts.select("text", "lang", F.xxhash64("lang").alias("salt"))
-    frequent = []
+    frequent, counted = [], None
     for length in range(1, longest + 1):
         counts = texts.mapInArrow(_hash_counts(spark.sparkContext.broadcast(frequent), length), "hash bigint, n bigint")
-        frequent = [*frequent, _Frequent(stored(counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash"), "frequent-runs"))]
-    spelled = stored(texts.mapInArrow(_spelled(spark.sparkContext.broadcast(frequent)), "lang string, words int, phrase string, n bigint"), "spelled-runs")
-    candidates = stored(spelled.where("words > 0").select("lang", "words", "phrase").distinct().withColumn("id", F.monotonically_increasing_id()), "candidates")
-    tries, sums = -(-candidates.count() // TRIE_PHRASES), None
-    for k in range(max(1, tries)):
-        part = candidates.where(F.pmod(F.xxhash64("id"), F.lit(max(1, tries))) == k).select("id", "phrase", F.xxhash64("lang").alias("salt")).toArrow()
+        counts = stored(counts.groupBy("hash").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "frequent-runs")
+        frequent = [*frequent, _Frequent(counts)]
+        counts = counts.withColumn("words", F.lit(length))
+        counted = counts if counted is None else counted.unionByName(counts)
+    spelled = stored(texts.mapInArrow(_spelled(spark.sparkContext.broadcast(frequent)), "lang string, words int, phrase string, number bigint"), "spelled-runs")
+    runs = spelled.where("words > 0").withColumnRenamed("number", "hash").distinct()
+    return (stored(runs.join(counted, ["words", "hash"]).select("lang", "words", "phrase", "f"), "phrases"),
+            spelled.where("words = 0").groupBy("lang").agg(F.sum("number").alias("n")))
+
+
+def exact_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """How often each of the phrases (lang, phrase; without repeats) occurs in ``texts``: lang, phrase and f.
+
+    A set of tries of up to ``TRIE_PHRASES`` phrases each takes one pass over
+    the texts a trie. A phrase that doesn't occur has no row.
+    """
+    spark = texts.sparkSession
+    phrases = stored(phrases.select("lang", "phrase", F.monotonically_increasing_id().alias("id")), "candidates")
+    tries, sums = max(1, -(-phrases.count() // TRIE_PHRASES)), spark.createDataFrame([], "id bigint, f bigint")
+    for k in range(tries):
+        part = phrases.where(F.pmod(F.xxhash64("id"), F.lit(tries)) == k).select("id", "phrase", F.xxhash64("lang").alias("salt")).toArrow()
         if part.num_rows:
             counts = texts.mapInArrow(_phrase_counts(spark.sparkContext.broadcast(_Phrases(part))), "id bigint, n bigint")
-            counts = stored(counts.groupBy("id").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "phrase-sums")
-            sums = counts if sums is None else sums.unionByName(counts)
-    if sums is None:
-        sums = spark.createDataFrame([], "id bigint, f bigint")
-    return (stored(candidates.join(sums, "id").select("lang", "words", "phrase", "f"), "phrases"),
-            spelled.where("words = 0").groupBy("lang").agg(F.sum("n").alias("n")))
+            sums = sums.unionByName(stored(counts.groupBy("id").agg(F.sum("n").alias("f")), "phrase-sums"))
+    return phrases.join(sums, "id").select("lang", "phrase", "f")
+
+
+def _score() -> Column:
+    return F.expr("cast(2000000 as decimal(10, 0)) * cast(a as decimal(20, 0)) div (cast(l as decimal(20, 0)) + cast(r as decimal(20, 0)))")
+
+
+def _ranked(rows: DataFrame, keys: list[str], top: int) -> DataFrame:
+    order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
 
 def _scored(phrases: DataFrame) -> DataFrame:
-    """Phrases of several words with the counts l and r of their parts at the lowest-scoring cut, and its score."""
+    """Phrases of several words with their parts (head, tail) at the lowest-scoring cut, and its score."""
     each = F.split("phrase", " ")
     cuts = F.transform(F.sequence(F.lit(1), F.col("words") - 1), lambda k: F.struct(
         k.alias("k"), F.array_join(F.slice(each, F.lit(1), k), " ").alias("head"), F.array_join(F.slice(each, k + 1, F.col("words") - k), " ").alias("tail")))
@@ -227,9 +255,8 @@ def _scored(phrases: DataFrame) -> DataFrame:
     parts = phrases.select("lang", "phrase", "f")
     rows = (rows.join(parts.select("lang", F.col("phrase").alias("head"), F.col("f").alias("l")), ["lang", "head"])
             .join(parts.select("lang", F.col("phrase").alias("tail"), F.col("f").alias("r")), ["lang", "tail"]))
-    score = F.expr("cast(2000000 as decimal(10, 0)) * cast(a as decimal(20, 0)) div (cast(l as decimal(20, 0)) + cast(r as decimal(20, 0)))")
-    best = F.min(F.struct(score.alias("score"), "k", "l", "r"))
-    return rows.groupBy("lang", "phrase", "a").agg(best.alias("b")).select("lang", "phrase", "a", "b.l", "b.r", "b.score")
+    best = F.min(F.struct(_score().alias("score"), "k", "head", "tail"))
+    return rows.groupBy("lang", "phrase", "a").agg(best.alias("b")).select("lang", "phrase", "a", "b.head", "b.tail", "b.score")
 
 
 def _inner(phrases: DataFrame) -> DataFrame:
@@ -258,12 +285,16 @@ def collocations(documents: DataFrame, longest: int = 4, least: int = 30, inside
     columns are ignored.
     """
     ship_package(documents.sparkSession)
-    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    phrases, totals = phrase_counts(texts, longest, least)
+    lang = F.coalesce("lang", F.lit("und"))
+    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("salt"))
+    phrases, totals = frequent_phrases(texts, longest, least)
     rows = (_scored(phrases).join(_inner(phrases), ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (100 * F.col("longer").cast("decimal(20,0)") < inside * F.col("a").cast("decimal(20,0)"))))
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
-    for keys in (["lang", "part"], ["lang"]):
-        rows = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= top)
-    return rows.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    rows = _ranked(rows.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))), ["lang", "part"], top)
+    best = stored(_ranked(rows, ["lang"], top).select("lang", "phrase", "head", "tail"), "best-phrases")
+
+    counts = exact_counts(texts, best.select("lang", F.explode(F.array("phrase", "head", "tail")).alias("phrase")).distinct())
+    for name, count in (("phrase", "a"), ("head", "l"), ("tail", "r")):
+        best = best.join(counts.select("lang", F.col("phrase").alias(name), F.col("f").alias(count)), ["lang", name])
+    return (_ranked(best.withColumn("score", _score()), ["lang"], top).join(totals, "lang")
+            .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
