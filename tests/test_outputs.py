@@ -11,6 +11,7 @@ from tickwright.functions.sql import register_user_function
 from tickwright.operators import store
 from tickwright.plans import queries
 from tickwright.session import size_shuffles
+from tickwright.sinks import stats_store
 from tickwright.sinks.writers import content_bytes
 
 
@@ -126,8 +127,7 @@ def test_previous_close_load_writes_one_day(spark, sf0001, tmp_path):
     before = queries.store_snapshot(spark, sf0001).toPandas()
     rows = queries.write_previous_close_load(spark, sf0001, path, day).toPandas()
     assert_frames_equal(rows, queries.previous_close_load(spark, sf0001, day).toPandas())
-    after = spark.read.parquet(path).where(F.col("day") != F.lit(day)).select(
-        "day", "symbol", "high", "low", "previous_close").toPandas()
+    after = stats_store.read_store(spark, path).where(F.col("day") != F.lit(day)).toPandas()
     assert_frames_equal(after, before[before["day"] != day].reset_index(drop=True))
     rerun = queries.write_previous_close_load(spark, sf0001, path, day).toPandas()
     assert_frames_equal(rerun, rows)
