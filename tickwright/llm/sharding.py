@@ -34,9 +34,9 @@ def shard_documents(documents: DataFrame, shards: int = 8, seed: int = 17) -> Da
     """The shard of every document, and its slot there.
 
     ``documents`` needs doc_id, text and source. Returns per row: doc_id,
-    source, size (UTF-8 bytes of the text plus 1), text_crc32, law (``rows``:
+    size (UTF-8 bytes of the text plus 1), text_crc32, law (``rows``:
     the shards' row counts differ by one at most), shard, slot (gapless from
-    0) and grown_shard (null: another number of shards deals all rows anew).
+    0), grown_shard (null: another number of shards deals all rows anew) and source.
     A null text counts as empty and a null source as a source of its own.
     Rows that are alike in all of this are dealt in any order.
     """
@@ -55,5 +55,6 @@ def shard_documents(documents: DataFrame, shards: int = 8, seed: int = 17) -> Da
     shard = F.expr(f"cast(position * {shards} div {max(total, 1)} as int)")
     first = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
     return (rows.withColumn("shard", shard)
-            .select("doc_id", F.when(F.col("stratum") != "\0", F.col("stratum")).alias("source"), "size", "text_crc32", F.lit("rows").alias("law"),
-                    "shard", (F.col("position") - first).cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard")))
+            .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"),
+                    "shard", (F.col("position") - first).cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+                    F.when(F.col("stratum") != "\0", F.col("stratum")).alias("source")))
