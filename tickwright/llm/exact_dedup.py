@@ -17,7 +17,7 @@ from tickwright.llm import fuse_filter
 from tickwright.llm.stored import stored, stored_list
 from tickwright.session import ship_package
 
-#: Digests in a bucket on average.
+#: Digests of both tables in a bucket, at most on average.
 BUCKET_DIGESTS = 200_000
 
 _FILTER = "bucket int, seed int, segment int, starts bigint, cells binary"
@@ -81,7 +81,7 @@ def equal_texts(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     ship_package(batch.sparkSession)
     rows = stored(digests(snapshot).withColumn("old", F.lit(True)).unionByName(digests(batch).withColumn("old", F.lit(False))), "digests")
     old, new = _groups(rows.where("old")), _groups(rows.where("not old"))
-    buckets = rows.where("old").count() // BUCKET_DIGESTS + 1
+    buckets = rows.count() // BUCKET_DIGESTS + 1
     maybe = screened(new, snapshot_filters(old, buckets), buckets)
     met = stored(new.join(maybe, "digest", "left_semi").join(old.select("digest", F.col("keep_id").alias("old_id"), F.col("group_size").alias("old_size")), "digest")
                  .select("digest", F.greatest("keep_id", "old_id").alias("keep_id"), (F.col("group_size") + F.col("old_size")).alias("group_size")), "known-texts")
