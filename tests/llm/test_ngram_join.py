@@ -17,13 +17,18 @@ def grams(text, length):
 def expected(rows, length, percent):
     sets = {i: grams(t, length) for i, t in rows}
     group = {i: i for i in sets}
+    linked = {i: set() for i in sets}
     for i in sets:
         for j in sets:
             shared = len(sets[i] & sets[j])
-            if i < j and shared and 100 * shared >= percent * len(sets[i] | sets[j]) and group[i] != group[j]:
+            if not shared or 100 * shared < percent * len(sets[i] | sets[j]):
+                continue
+            if sets[i] != sets[j]:
+                linked[i].add(frozenset(sets[j]))
+            if group[i] != group[j]:
                 a, b = sorted((group[i], group[j]))
                 group = {k: a if g == b else g for k, g in group.items()}
-    return {i: (len(s), group[i]) for i, s in sets.items()}
+    return {i: (len(s), group[i], len(linked[i])) for i, s in sets.items()}
 
 
 def made_up(seed):
@@ -50,7 +55,7 @@ def test_all_pairs(documents, monkeypatch, length, percent, crowd, grams_each):
     rows = made_up(length)
     found = ngram_join.similar_documents(documents(rows), length, percent).collect()
     assert len(found) == len(rows)
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows, length, percent)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == expected(rows, length, percent)
 
 
 def test_odd_rows(documents):

@@ -109,11 +109,11 @@ def _fingerprint(grams: np.ndarray) -> np.uint64:
     return np.bitwise_xor.reduce(w.mixed(grams + places))
 
 
-def linked_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all linked sets: (set, its group's first set), by exact counts.
+def linked_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int, int]]:
+    """For every linked set: (set, its group's first set, the sets it links with), by exact counts.
 
     Sets go by size. Each is held against the earlier ones that its size
-    allows and that aren't linked with it yet. Where ``side`` has two values,
+    allows. Where ``side`` has two values,
     only pairs across them count.
     """
     order = np.argsort([len(x) for x in sets], kind="stable")
@@ -123,6 +123,7 @@ def linked_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[
     side = side[order]
     two = len(set(side.tolist())) > 1
     group, mark = np.arange(len(order)), np.zeros(len(names), dtype=np.int32)
+    links = np.zeros(len(order), dtype=np.int64)
     for i in range(1, len(order)):
         low = int(np.searchsorted(sizes, -(-percent * sizes[i] // 100)))
         if low >= i or sizes[i] == 0:
@@ -134,28 +135,37 @@ def linked_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[
         hit = 100 * shared >= percent * (sizes[low:i] + sizes[i] - shared)
         if two:
             hit &= side[low:i] != side[i]
+        links[low:i] += hit
+        links[i] += hit.sum()
         for other in set(group[low:i][hit].tolist()):
             if other != group[i]:
                 a, b = sorted((int(group[i]), other))
                 group[group == b] = a
-    return [(int(order[i]), int(order[group[i]])) for i in range(len(order)) if group[i] != i]
+    return [(int(order[i]), int(order[group[i]]), int(links[i])) for i in np.flatnonzero(links)]
 
 
 def _links(length: int, percent: int):
-    """A group function: the texts of a block, or of a pair of blocks, to links between their nodes."""
+    """A group function: the texts of a block, or of a pair of blocks, to their linked nodes.
+
+    Each comes with a node of its class and the number of its links. A pair of
+    blocks gives only links across them.
+    """
 
     def rows(table: pa.Table) -> pa.Table:
-        sets, nodes, blocks = [], [], []
+        sets, nodes, blocks, seen = [], [], [], set()
+        across = table.column("block")[0] != table.column("other")[0]
         for batch in w.blocks(iter(table.select(["text", "node", "block"]).to_batches())):
             hashes, first = w.hashed_words(*w.text_bytes(batch.column(0)), w.SPACED)
             for i, (node, block) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)):
                 grams = w.shingles(hashes[first[i]:first[i + 1]], length)
-                if _fingerprint(grams).astype(np.int64) == node:  # not another text with the same doc_id
+                if node not in seen and _fingerprint(grams).astype(np.int64) == node:  # not another text with the same doc_id
+                    seen.add(node)
                     sets.append(grams)
                     nodes.append(node)
                     blocks.append(block)
-        found = linked_sets(sets, np.array(blocks), percent) if sets else []
-        return pa.table({"u": pa.array([nodes[a] for a, _ in found], pa.int64()), "v": pa.array([nodes[b] for _, b in found], pa.int64())})
+        found = linked_sets(sets, np.array(blocks), percent) if len(set(blocks)) == 1 + across else []
+        return pa.table({"u": pa.array([nodes[a] for a, _, _ in found], pa.int64()), "v": pa.array([nodes[b] for _, b, _ in found], pa.int64()),
+                         "links": pa.array([n for _, _, n in found], pa.int64())})
 
     return rows
 
@@ -202,8 +212,9 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
     """The class of every document under links of similar word n-gram sets.
 
     ``documents`` needs doc_id (bigint) and text. Returns one row per row of
-    it: doc_id, n_shingles (the size of its set) and component_id, the lowest
-    doc_id that its links reach, itself included. Words end at white space and
+    it: doc_id, n_shingles (the size of its set), component_id, the lowest
+    doc_id that its links reach, itself included, and n_links, how many other
+    sets its own links with (texts of equal sets count once). Words end at white space and
     ignore the case of A-Z. A text of fewer words than ``length`` has them all
     as its one n-gram. A text without words, or null, links with nothing. A
     row without doc_id links with nothing and has no component_id. Rows that
@@ -222,16 +233,18 @@ def similar_documents(documents: DataFrame, length: int = 5, percent: int = 80)
         F.greatest(F.ceil(F.sum("n") / BLOCK_GRAMS), F.ceil(F.count("*") / BLOCK_NODES)).cast("int").alias("blocks"))
     held = (held.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
             .select("root", "node", "doc_id", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
-    links = (held.join(texts, "doc_id")
-             .groupBy("root", F.least("block", "other"), F.greatest("block", "other"))
-             .applyInArrow(_links(length, percent), "u bigint, v bigint"))
+    links = stored(held.join(texts, "doc_id")
+                   .groupBy("root", F.least("block", "other"), F.greatest("block", "other"))
+                   .applyInArrow(_links(length, percent), "u bigint, v bigint, links bigint"), "links")
 
-    classes = (heads.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    classes = heads.join(components(links.select("u", "v")), "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    classes = classes.join(lowest, "root").select("node", "component_id")
+    counts = links.groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("n_links"))
+    classes = classes.join(lowest, "root").join(counts, "node", "left").select("node", "component_id", "n_links")
     rows = entries.where(f"kind = 0 or n > {SHORT}").select("doc_id", "node", F.col("n").alias("n_shingles"))
     return (rows.join(classes, "node", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links")))
 
 
 def without_similar(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
