@@ -68,9 +68,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
-def anonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with surrogates in place of personal data."""
-    return surrogates.with_surrogates(_table(spark, folder, "documents"), key="corpus").select("doc_id", "n_replaced", "text")
+def anonymous_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+    """Every document with surrogates in place of personal data. Give a secret key for texts that leave the house."""
+    return surrogates.with_surrogates(_table(spark, folder, "documents"), key).select("doc_id", "n_replaced", "text")
 
 
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
