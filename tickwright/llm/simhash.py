@@ -7,8 +7,9 @@ differ in at most three bits. Equal fingerprints are one node.
 The bits are cut into three blocks. Of at most three differing bits, at most
 two lie outside one of the blocks. So each fingerprint leaves out each block
 in turn and emits the rest with every single bit flipped, and as it is: two
-linked fingerprints emit a common variant, half-way between them. Variants are
-counted first, and most end there. Fingerprints that share one are compared.
+linked fingerprints emit a common variant, half-way between them. One shuffle
+brings equal variants together. Most have one fingerprint and end there; only
+fingerprints that share one go on and are compared.
 
 A variant of more than ``CROWD`` fingerprints makes no pairs. Its fingerprints
 emit variants of all 64 bits, each half-way to any linked one: with one bit
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.llm import words as w
@@ -122,13 +123,13 @@ def fingerprint_links(nodes: DataFrame) -> DataFrame:
     # A few bytes of fingerprints become many variants, so they are dealt out first.
     nodes = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
     variants = nodes.select("node", F.explode(_middle_variants(F.col("node"))).alias("variant"))
-    shared = stored(variants.groupBy("variant").agg(F.count("*").alias("nodes"), F.min("node").alias("u"), F.max("node").alias("v")).where("nodes > 1"), "variants")
-    some = variants.join(shared.where(f"nodes between 3 and {CROWD}").select("variant"), "variant")
-    pairs = (some.alias("x").join(some.alias("y"), (F.col("x.variant") == F.col("y.variant")) & (F.col("x.node") < F.col("y.node")))
+    shared = stored(variants.withColumn("nodes", F.count("*").over(Window.partitionBy("variant"))).where("nodes > 1"), "variants")
+    few = shared.where(f"nodes <= {CROWD}")
+    pairs = (few.alias("x").join(few.alias("y"), (F.col("x.variant") == F.col("y.variant")) & (F.col("x.node") < F.col("y.node")))
              .select(F.col("x.node").alias("u"), F.col("y.node").alias("v")))
     close = F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= RADIUS
-    crowd = variants.join(shared.where(f"nodes > {CROWD}").select("variant"), "variant").select("node").distinct()
-    return shared.where("nodes = 2").select("u", "v").unionByName(pairs).where(close).unionByName(_crowd_links(crowd)).distinct()
+    crowd = shared.where(f"nodes > {CROWD}").select("node").distinct()
+    return pairs.where(close).unionByName(_crowd_links(crowd)).distinct()
 
 
 def similar_fingerprints(documents: DataFrame, length: int = 5) -> DataFrame:
