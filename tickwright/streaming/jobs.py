@@ -22,6 +22,7 @@ records and history equal what the batch jobs return.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ from tickwright.session import job_dir, shuffle_partitions_for
 from tickwright.sinks import stats_store, writers
 from tickwright.sources import stream as sources
 from tickwright.sources import tables
+from tickwright.streaming.seen import SeenFrames
 from tickwright.streaming.state import (
     EXTREMES_OUT, EXTREMES_STATE, NEW_EXTREMES_OUT, NO_TIME, UpdateLog, new_extremes_state,
     running_extremes_state,
@@ -121,6 +123,13 @@ def _frames(spark: SparkSession, source: str, max_files: int | None,
     return stream if source.startswith("kafka://") else sources.unique_frames(stream)
 
 
+def _once(source: str, root: str) -> Callable[[DataFrame, int], DataFrame]:
+    """As :func:`_frames`, for the frames of one micro-batch and its number."""
+    if source.startswith("kafka://"):
+        return lambda frames, batch_id: frames
+    return SeenFrames(os.path.join(root, "seen")).unseen
+
+
 # Raw scan
 
 
@@ -173,20 +182,19 @@ def run_flatten(spark: SparkSession, source: str, root: str, max_files: int | No
                 continuous: bool = False,
                 partitions: int | None = None) -> StreamingQuery:
     """Raw frames to flat trades, appended as rows and as one JSON message each."""
-    frames = _frames(spark, source, max_files)
-    flat = envelopes.flatten(envelopes.decode(frames))
+    once = _once(source, root)
     trades_path = os.path.join(root, "trades")
     messages_path = os.path.join(root, "messages")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(frames: DataFrame, batch_id: int) -> None:
+        batch = envelopes.flatten(envelopes.decode(once(frames, batch_id))).persist()
         _write_batch(batch, trades_path, batch_id)
         value = F.to_json(F.struct("symbol", "price", "volume", "trade_type", "ts"),
                           {"ignoreNullFields": "false"})
         _write_batch(batch.select("msg_id", "pos", value.alias("value")), messages_path, batch_id)
         batch.unpersist()
 
-    writer = (flat.writeStream.foreachBatch(write)
+    writer = (_raw(spark, source, max_files).writeStream.foreachBatch(write)
               .option("checkpointLocation", os.path.join(root, "checkpoint")))
     return _finish(_start(writer, continuous, spark, partitions), continuous)
 
@@ -212,14 +220,13 @@ def run_feed_ingest(spark: SparkSession, source: str, writes: DataFrame, root: s
     """
     store_path = os.path.join(root, "store")
     stats_store.init_store(spark, writes, store_path)
-    frames = _frames(spark, source, max_files)
-    decoded = envelopes.with_admission(envelopes.decode(frames))
+    once = _once(source, root)
     published = os.path.join(root, "raw_topic")
     dead_letter = os.path.join(root, "dead_letter")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch.persist()
+    def write(frames: DataFrame, batch_id: int) -> None:
+        session = frames.sparkSession
+        batch = envelopes.with_admission(envelopes.decode(once(frames, batch_id))).persist()
         admitted = batch.where(F.col("admitted"))
         _write_batch(admitted.select("msg_id", "value").orderBy("msg_id"), published, batch_id)
         if topic:
@@ -232,7 +239,7 @@ def run_feed_ingest(spark: SparkSession, source: str, writes: DataFrame, root: s
                                      extremes.daily_extremes(trades).drop("trades"))
         batch.unpersist()
 
-    writer = (decoded.writeStream.foreachBatch(write)
+    writer = (_raw(spark, source, max_files).writeStream.foreachBatch(write)
               .option("checkpointLocation", os.path.join(root, "checkpoint")))
     return _finish(_start(writer, continuous, spark, partitions), continuous)
 
