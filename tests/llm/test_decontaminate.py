@@ -1,4 +1,5 @@
 import re
+from hashlib import sha256
 
 from tickwright.llm import decontaminate
 
@@ -23,7 +24,7 @@ def expected(text, length=10):
             if tuple(own[i:i + n]) in runs:
                 hit |= set(range(i, i + n))
                 items |= {str(item)} if item is not None else set()
-    return len(own), len(hit), len(items), bool(hit)
+    return len(own), len(hit), len(items), sha256(",".join(sorted(items)).encode()).hexdigest(), bool(hit)
 
 
 def test_windows_against_plain_python(spark, documents, monkeypatch):
@@ -31,7 +32,7 @@ def test_windows_against_plain_python(spark, documents, monkeypatch):
     for in_a_set in (500_000, 3):
         monkeypatch.setattr(decontaminate, "SET_WINDOWS", in_a_set)
         found = decontaminate.contamination(documents(TEXTS), benchmark).collect()
-        assert sorted((r.doc_id, r.n_words, r.n_hit, r.n_items, r.contaminated) for r in found) == sorted((i, *expected(t)) for i, t in TEXTS)
+        assert sorted((r.doc_id, r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in found) == sorted((i, *expected(t)) for i, t in TEXTS)
 
 
 def test_own_columns_stay(spark):
