@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_frames_equal
 from tickwright.operators import extremes, store
+from tickwright.operators.scan import arrival_blocks
 from tickwright.plans import pipeline, queries
 from tickwright.sinks import stats_store, writers
 from tickwright.sources import stream as sources
 from tickwright.sources import tables
-from tickwright.streaming import jobs, state
+from tickwright.streaming import day_extremes, jobs, state
 
 PARTS = 4
 
@@ -319,3 +320,16 @@ def test_extremes_state_stays_bounded():
         if i == 90:
             assert (out["high"].iloc[3], out["low"].iloc[3]) == (5.0, 4.0)
         assert len(kept.get[0]) <= state.KEEP_DAYS * state.DAY.itemsize
+
+
+def test_a_symbols_trades_of_one_batch_are_spread(spark, sf0001, tmp_path, monkeypatch):
+    """Running extremes of large micro-batches need no Python call that holds all trades of a symbol."""
+    def whole_symbol(*_):
+        raise AssertionError("all trades of a symbol in one call")
+
+    monkeypatch.setattr(jobs, "running_extremes_state", whole_symbol)
+    monkeypatch.setattr(day_extremes, "arrival_blocks", lambda trades: arrival_blocks(trades, 500))
+    source = tables.table_path(sf0001, tables.RAW_MESSAGES)
+    jobs.run_extremes(spark, source, str(tmp_path / "log"))
+    got = spark.read.parquet(str(tmp_path / "log" / "trade_log")).select("msg_id", "pos", "symbol", "day", "high", "low")
+    assert_frames_equal(got.toPandas(), queries.running_extremes(spark, sf0001).toPandas())
