@@ -333,3 +333,8 @@ def test_a_symbols_trades_of_one_batch_are_spread(spark, sf0001, tmp_path, monke
     jobs.run_extremes(spark, source, str(tmp_path / "log"))
     got = spark.read.parquet(str(tmp_path / "log" / "trade_log")).select("msg_id", "pos", "symbol", "day", "high", "low")
     assert_frames_equal(got.toPandas(), queries.running_extremes(spark, sf0001).toPandas())
+    jobs.run_enriched(spark, source, tables.table_path(sf0001, tables.QUOTE_RESPONSES),
+                      tables.read_latest_board(spark, sf0001), str(tmp_path / "main"))
+    want = queries.enriched_changelog(spark, sf0001)
+    got = jobs.read_records(spark.read.parquet(str(tmp_path / "main" / "records")))
+    assert_frames_equal(got.toPandas(), want.select(got.columns).toPandas())
