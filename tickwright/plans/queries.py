@@ -67,6 +67,9 @@ class Feed:
     def flat(self, float32: bool = False) -> DataFrame:
         return pipeline.flat_trades(self.raw, float32)
 
+    def stored_flat(self) -> DataFrame:
+        return pipeline.stored_trades(self.flat(), self.blocks)
+
 
 # Frames
 
@@ -184,7 +187,7 @@ def dedup_collapse_report(spark: SparkSession, folder: str) -> DataFrame:
 def out_of_order_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Trades that arrived after a later-timed trade of their symbol."""
     feed = Feed(spark, folder)
-    return reports.out_of_order_trades(feed.flat(), feed.blocks)
+    return reports.out_of_order_trades(feed.stored_flat(), feed.blocks)
 
 
 def unlisted_symbols(spark: SparkSession, folder: str) -> DataFrame:
