@@ -230,13 +230,13 @@ def daily_extremes_literal(spark: SparkSession, folder: str) -> DataFrame:
 def running_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Every flat trade with its symbol's high and low so far that day."""
     feed = Feed(spark, folder)
-    return extremes.running_extremes(feed.flat(), feed.blocks)
+    return extremes.running_extremes(feed.stored_flat(), feed.blocks)
 
 
 def running_extremes_literal(spark: SparkSession, folder: str) -> DataFrame:
     """Every flat trade with the producer's literal running high and low."""
     feed = Feed(spark, folder)
-    flat = feed.flat()
+    flat = feed.stored_flat()
     return extremes.running_extremes_literal(flat, envelopes.envelope_summary(flat), feed.blocks)
 
 
