@@ -6,7 +6,9 @@ import re
 
 import pytest
 
-from tickwright.plans import queries
+from tickwright.operators import extremes
+from tickwright.operators.scan import arrival_blocks
+from tickwright.plans import pipeline, queries
 
 BATCH_JOBS = ["enriched_trades", "dedup_latest", "running_extremes", "dedup_changelog",
               "latest_per_symbol", "daily_extremes", "out_of_order_trades", "stats_upsert",
@@ -47,3 +49,17 @@ def test_update_log_shuffles_its_trades_once(spark, sf0001):
     """Beside the spread of a small scan over the cores."""
     text = plan_text(queries.dedup_changelog(spark, sf0001)).split("(1)")[0]
     assert text.count("Exchange") - text.count("ReusedExchange") == 2
+
+
+def test_frames_in_many_blocks_are_decoded_once(spark, sf0001):
+    """The steps after decoding read stored trades, and have more tasks for more frames."""
+    feed = queries.Feed(spark, sf0001)
+    feed._blocks = arrival_blocks(feed.raw, frames_per_block=50)
+    for df in (pipeline.enriched_trades(feed.raw, feed.quotes, feed.blocks),
+               pipeline.enriched_changelog(feed.raw, feed.quotes, feed.blocks),
+               pipeline.price_updates(feed.flat(), feed.blocks),
+               extremes.running_extremes(feed.stored_flat(), feed.blocks)):
+        text = plan_text(df)
+        assert "raw_messages" not in text
+        tasks = [int(n) for n in re.findall(r"hashpartitioning\(_slot#\d+L?, (\d+)\)", text)]
+        assert tasks and min(tasks) >= feed.blocks.count > 8

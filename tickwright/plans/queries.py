@@ -176,7 +176,7 @@ def handle_nulls(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Each key's first trade and every later trade with a strictly newer time."""
     feed = Feed(spark, folder)
-    return dedup.dedup_changelog(feed.flat(), feed.blocks)
+    return dedup.dedup_changelog(feed.stored_flat(), feed.blocks)
 
 
 def dedup_collapse_report(spark: SparkSession, folder: str) -> DataFrame:
