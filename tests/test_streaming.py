@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_frames_equal
+from tests.frames import frame, raw_df, trade
 from tickwright.operators import extremes, store
 from tickwright.operators.scan import arrival_blocks
 from tickwright.plans import pipeline, queries
@@ -338,3 +339,14 @@ def test_a_symbols_trades_of_one_batch_are_spread(spark, sf0001, tmp_path, monke
     want = queries.enriched_changelog(spark, sf0001)
     got = jobs.read_records(spark.read.parquet(str(tmp_path / "main" / "records")))
     assert_frames_equal(got.toPandas(), want.select(got.columns).toPandas())
+
+
+def test_records_of_one_symbol_are_written_by_several_tasks(spark, sf0001, tmp_path):
+    """Made-up frames of a single symbol: its records fill several files, and are read back in the order of arrival."""
+    values = [frame([trade(s="A", p=i + 1.0, t=1_770_056_564_053 + i, v=1.0)]) for i in range(400)]
+    raw_df(spark, values).write.parquet(str(tmp_path / "raw"))
+    jobs.run_enriched(spark, str(tmp_path / "raw"), tables.table_path(sf0001, tables.QUOTE_RESPONSES),
+                      tables.read_latest_board(spark, sf0001), str(tmp_path / "job"), partitions=4)
+    records = spark.read.parquet(str(tmp_path / "job" / "records"))
+    assert records.select(F.input_file_name()).distinct().count() > 1
+    assert [r.price for r in jobs.read_records(records).collect()] == [i + 1.0 for i in range(400)]
