@@ -9,6 +9,7 @@ import pytest
 from tickwright.operators import extremes
 from tickwright.operators.scan import arrival_blocks
 from tickwright.plans import pipeline, queries
+from tickwright.streaming import jobs
 
 BATCH_JOBS = ["enriched_trades", "dedup_latest", "running_extremes", "dedup_changelog",
               "latest_per_symbol", "daily_extremes", "out_of_order_trades", "stats_upsert",
@@ -63,3 +64,11 @@ def test_frames_in_many_blocks_are_decoded_once(spark, sf0001):
         assert "raw_messages" not in text
         tasks = [int(n) for n in re.findall(r"hashpartitioning\(_slot#\d+L?, (\d+)\)", text)]
         assert tasks and min(tasks) >= feed.blocks.count > 8
+
+
+def test_records_are_read_back_by_ranges(spark):
+    """Made-up records: no task has to sort all those of a frequent symbol."""
+    records = spark.createDataFrame([(i, 0, '{"symbol":"A"}', '{"symbol":"A"}') for i in range(9)],
+                                    "msg_id long, pos int, record_key string, record_value string")
+    text = plan_text(jobs.read_records(records))
+    assert "rangepartitioning(record_key" in text and "hashpartitioning" not in text
