@@ -6,6 +6,7 @@ import pandas as pd
 
 from tests.compare import assert_frames_equal
 from tests.frames import frame, raw_df, trade
+from tests.test_plans import plan_text
 from tickwright.operators import dedup, extremes, reports, scan
 from tickwright.operators.scan import ArrivalBlocks, arrival_blocks
 from tickwright.plans import pipeline
@@ -63,6 +64,20 @@ def test_hot_symbol_changelog_and_out_of_order(spark):
                         reports.out_of_order_trades(flat, one).toPandas())
 
 
+def test_only_frequent_keys_are_cut_into_blocks(spark, monkeypatch):
+    """Most keys of the update log are rare: they need no summary of earlier blocks, which would be as large as the trades."""
+    raw = raw_df(spark, hot_frames(800, seed=3))
+    blocks, flat = arrival_blocks(raw, frames_per_block=40), pipeline.flat_trades(raw)
+    want = dedup.dedup_changelog(flat, ArrivalBlocks()).toPandas()
+    whole = dedup.dedup_changelog(flat, blocks)
+    assert "Union" not in plan_text(whole)
+    assert_frames_equal(whole.toPandas(), want)
+    monkeypatch.setattr(scan, "MANY_ROWS", 8)
+    cut = dedup.dedup_changelog(flat, blocks)
+    assert "Union" in plan_text(cut)
+    assert_frames_equal(cut.toPandas(), want)
+
+
 def test_plans_stay_small_for_many_blocks(spark, monkeypatch):
     """With few quantiles, evenly spaced blocks between them give the same rows."""
     monkeypatch.setattr(scan, "MAX_QUANTILES", 4)
