@@ -350,3 +350,16 @@ def test_records_of_one_symbol_are_written_by_several_tasks(spark, sf0001, tmp_p
     records = spark.read.parquet(str(tmp_path / "job" / "records"))
     assert records.select(F.input_file_name()).distinct().count() > 1
     assert [r.price for r in jobs.read_records(records).collect()] == [i + 1.0 for i in range(400)]
+
+
+def test_new_extremes_remember_every_day(spark, tmp_path):
+    """Made-up trades on 40 days, then a late one at the first day's price: it sets nothing new."""
+    day = 86_400_000
+    batches = [[frame([trade(s="A", p=5.0, t=1_770_000_000_000 + i * day, v=1.0)]) for i in range(40)],
+               [frame([trade(s="A", p=5.0, t=1_770_000_000_000, v=1.0), trade(s="A", p=4.0, t=1_770_000_000_000 + day, v=1.0)])]]
+    for i, values in enumerate(batches):
+        raw_df(spark, values, start_id=100 + 1000 * i).coalesce(1).write.mode("append").parquet(str(tmp_path / "raw"))
+        jobs.run_new_extremes(spark, str(tmp_path / "raw"), str(tmp_path / "job"), partitions=2)
+    found = spark.read.parquet(str(tmp_path / "job" / "new_extremes"))
+    assert found.where("msg_id < 1100 AND previous IS NULL").count() == 80
+    assert [(r.field, r.value, r.previous) for r in found.where("msg_id >= 1100").collect()] == [("low", 4.0, 5.0)]
