@@ -1,6 +1,8 @@
 """Frame decoding and admission on hand-written frames (made up for the tests,
 including the deliberately malformed texts)."""
 
+from pyspark.sql import functions as F
+
 from tests.frames import frame, raw_df, trade
 from tickwright.operators import envelopes
 
@@ -105,3 +107,30 @@ def test_elements_are_read_one_by_one(spark):
         (0, "A", 1.5, 2.0, 1770056564053), (1, None, None, None, None), (2, None, None, None, None), (3, None, None, None, None),
         (0, None, None, None, None), (1, None, 100.0, None, 5)]
     assert [r.reason for r in dec.select(envelopes.strict_reason(dec).alias("reason")).collect()] == ["bad_trade", "bad_trade"]
+
+
+FRAME = "struct<corrupt: boolean, type: string, data: array<struct<p: double, s: string, t: bigint, v: double>>, has_type: boolean>"
+
+
+def test_plain_frames_are_read_once(spark, monkeypatch):
+    """Made-up frames: those without surprises never need the lenient reading."""
+    monkeypatch.setattr(envelopes, "_read_leniently", lambda value: F.raise_error(F.concat(F.lit("read again: "), value)).cast(FRAME))
+    values = [frame([trade(s="A", p=1.5, t=7, v=2), None, trade(s="BRK-B", p=3)]), '{"type":"ping"}', frame([])]
+    flat = envelopes.flatten(envelopes.decode(raw_df(spark, values))).orderBy("pos").collect()
+    assert [(r.symbol, r.price, r.volume, r.ts) for r in flat] == [("A", 1.5, 2.0, 7), (None, None, None, None), ("BRK-B", 3.0, None, None)]
+
+
+def test_frames_that_only_look_plain_are_read_leniently(spark):
+    """Made-up frames, some deliberately corrupted: one reading must not take them for plain ones."""
+    trades = ['{"s":%s,"p":%s,"t":%s,"v":1}' % x for x in [
+        ("5", "1", "1"), ("-5", "1", "1"), ("true", "1", "1"), ("null", "1", "1"), ('{"x":1}', "1", "1"), ('["A"]', "1", "1"), ('"a"', "1", "1"),
+        ('""', "1", "1"), ('"A"', '"NaN"', "1"), ('"A"', "NaN", "1"), ('"A"', "tru", "1"), ('"A"', "1e999", "1"), ('"A"', "1", "1.5"), ('"A"', "1", "99999999999999999999"),
+        ('"A"', "-1e999", "1"), ('"A"', "1E-400", "1"), ('"A"', "0.30000000000000004", "-1"), ('"A"', "123456789012345678901234567890", "1")]]
+    values = ['{"type":"trade","data":[{"s":"A","p":2},%s]}' % t for t in trades] + [
+        '{"type":"trade"},"text":{"type":"trade"}', '{"type":"trade"}}', '{"type":"trade"}}}', '{"type":"trade","type":5}', '{"type":"trade","data":{}}', '{"type":tru,"data":[]}']
+    raw = raw_df(spark, values)
+    got = envelopes.decode(raw).select("msg_id", "corrupt", "type", "data", "has_type").orderBy("msg_id").collect()
+    want = raw.select("msg_id", envelopes._read_leniently(F.col("value")).alias("f")).select("msg_id", "f.*").orderBy("msg_id").collect()
+    assert got == want
+    assert [r.data[1].s for r in got[:8]] == [None] * 6 + ["a", ""]
+    assert [r.corrupt for r in got[-6:]] == [True, True, True, False, False, True]

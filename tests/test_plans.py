@@ -72,3 +72,8 @@ def test_records_are_read_back_by_ranges(spark):
                                     "msg_id long, pos int, record_key string, record_value string")
     text = plan_text(jobs.read_records(records))
     assert "rangepartitioning(record_key" in text and "hashpartitioning" not in text
+
+
+def test_dedup_sorts_and_shuffles_no_column_twice(spark, sf0001):
+    text = plan_text(queries.dedup_latest(spark, sf0001))
+    assert "_first_pos" in text and "symbol, symbol#" not in text

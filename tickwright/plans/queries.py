@@ -77,8 +77,7 @@ class Feed:
 def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Every frame decoded leniently: type, typed trade array, corrupt flag."""
     dec = envelopes.decode(Feed(spark, folder).raw).dropDuplicates(["msg_id"])
-    return dec.select("msg_id", "received_at", "type",
-                      envelopes.typed_data(F.col("data")).alias("data"), "corrupt")
+    return dec.select("msg_id", "received_at", "type", "data", "corrupt")
 
 
 def drop_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
