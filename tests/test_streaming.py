@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_frames_equal
 from tests.frames import frame, raw_df, trade
-from tickwright.operators import extremes, store
+from tickwright.operators import dedup, extremes, store
 from tickwright.operators.scan import arrival_blocks
 from tickwright.plans import pipeline, queries
 from tickwright.sinks import stats_store, writers
@@ -363,3 +363,20 @@ def test_new_extremes_remember_every_day(spark, tmp_path):
     found = spark.read.parquet(str(tmp_path / "job" / "new_extremes"))
     assert found.where("msg_id < 1100 AND previous IS NULL").count() == 80
     assert [(r.field, r.value, r.previous) for r in found.where("msg_id >= 1100").collect()] == [("low", 4.0, 5.0)]
+
+
+def test_bounded_dedup_computes_its_winners_once(spark, tmp_path, monkeypatch):
+    """Made-up trades: each winner's day is worked out once, though it is read for the days and for the table."""
+    made, keep_latest = spark.sparkContext.accumulator(0), dedup.keep_latest
+
+    def counted(*args):
+        def day(value):
+            made.add(1)
+            return value
+        return keep_latest(*args).withColumn("day", F.udf(day, "date")("day"))
+
+    monkeypatch.setattr(dedup, "keep_latest", counted)
+    raw_df(spark, [frame([trade(s="A", p=i, t=1_770_000_000_000, v=1)]) for i in range(1, 6)]).coalesce(1).write.parquet(str(tmp_path / "raw"))
+    jobs.run_dedup_bounded(spark, str(tmp_path / "raw"), str(tmp_path / "job"))
+    assert spark.read.parquet(str(tmp_path / "job" / "winners")).count() == 5
+    assert made.value == 5
